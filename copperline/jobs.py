@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from copperline.plans import ingest, report
+from copperline.plans import approx, audits, dashboards, ingest, outcomes, quality, report, runlog
+from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log
 from copperline.warehouse import Warehouse, use_utc
@@ -150,6 +152,236 @@ def area_biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.area_biggest_changes(report.change_map_rows(models(spark, data_dir).a6))
 
 
-def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+# ---- audits ------------------------------------------------------------------------
+def outcome_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force and month: street and outcome records and how many outcome ids are in street."""
+    m = models(spark, data_dir)
+    return audits.outcome_overlap(m.fct_crimes, m.fct_outcomes)
+
+
+def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome records whose crime id matches no held crime, per force and month."""
+    m = models(spark, data_dir)
+    return audits.orphan_outcomes(m.fct_outcomes, m.fct_crimes)
+
+
+def missing_area_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force: records without an area code and whether the gap is structural."""
+    return audits.missing_area_by_force(models(spark, data_dir).fct_crimes)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for every column of the crime facts, with zeroed coordinates."""
+    return audits.null_profile(models(spark, data_dir).fct_crimes)
+
+
+def force_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the reporting force differs from the owning force."""
+    return audits.force_agreement(models(spark, data_dir).fct_crimes)
+
+
+def duplicate_crime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime ids on more than one crime record, with how far the copies agree."""
+    return audits.duplicate_crime_ids(models(spark, data_dir).fct_crimes)
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded crimes whose own month differs from their folder month."""
+    return audits.late_rows(models(spark, data_dir).raw_crimes)
+
+
+def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How months republished in the latest snapshot changed against the previous one."""
+    m = models(spark, data_dir)
+    return audits.snapshot_revisions(m.members, m.archive.street)
+
+
+def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which datasets each force supplied per snapshot and month, with line counts."""
+    m = models(spark, data_dir)
+    a = m.archive
+    return audits.archive_completeness(
+        m.members, audits.member_line_counts(a.street, a.outcomes, a.searches)
+    )
+
+
+def search_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches whose UTC date falls outside their folder month."""
+    return audits.search_date_drift(models(spark, data_dir).fct_stop_and_search)
+
+
+def last_outcome_mix_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of crime records' latest status per force."""
+    return audits.last_outcome_mix_by_force(models(spark, data_dir).fct_crimes)
+
+
+# ---- dashboards --------------------------------------------------------------------
+def cumulative_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per month with a running total restarting each year."""
+    return dashboards.cumulative_searches(models(spark, data_dir).fct_stop_and_search)
+
+
+def search_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date searches against the same months a year earlier."""
+    return dashboards.search_ytd_card(models(spark, data_dir).fct_stop_and_search)
+
+
+def force_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date crimes per force against the same months a year earlier."""
+    return dashboards.force_ytd_card(models(spark, data_dir).a1)
+
+
+def outcome_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search outcomes by legislation, every seen pair, empty cells as zero."""
+    return dashboards.outcome_by_legislation(models(spark, data_dir).fct_stop_and_search)
+
+
+def searches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches in 24 hourly UTC buckets."""
+    return dashboards.searches_by_hour(models(spark, data_dir).fct_stop_and_search)
+
+
+def leading_types_by_month(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Top three crime types per force and month."""
+    return dashboards.leading_types_by_month(models(spark, data_dir).a1, k)
+
+
+def category_breakdown_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time crimes and share per crime type nationally."""
+    return dashboards.category_breakdown_national(models(spark, data_dir).a1)
+
+
+def category_breakdown_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time crimes and share per crime type within each force."""
+    return dashboards.category_breakdown_by_force(models(spark, data_dir).a1)
+
+
+def crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly crimes per force with a least-squares trend line."""
+    return dashboards.crime_trend(models(spark, data_dir).a1)
+
+
+def crime_forecast(spark: SparkSession, data_dir: str, horizon: int = 6, z: float = 1.96) -> DataFrame:
+    """Six-month straight-line forecast per force with a 95% prediction band."""
+    return dashboards.crime_forecast(models(spark, data_dir).a1, horizon, z)
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five crime types with the most crimes."""
+    return dashboards.top_categories(models(spark, data_dir).a2)
+
+
+def top_areas_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each force's ten areas with the most crimes in the latest year."""
+    return dashboards.top_areas_by_force(models(spark, data_dir).fct_crimes)
+
+
+def area_type_share_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime-type mix per area for the latest year."""
+    return dashboards.area_type_share_ytd(models(spark, data_dir).a1)
+
+
+def force_month_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force and month: crimes, last year's, change and national share."""
+    return dashboards.force_month_dashboard(models(spark, data_dir).a1)
+
+
+def type_month_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National crimes per type and month against a year earlier."""
+    return dashboards.type_month_vs_prior_year(models(spark, data_dir).a2)
+
+
+def map_point_hotspots(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The map points with the most crime records."""
+    return dashboards.map_point_hotspots(models(spark, data_dir).fct_crimes, k)
+
+
+def search_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and arrest share by age range, gender and officer-defined ethnicity."""
+    return dashboards.search_demographics(models(spark, data_dir).fct_stop_and_search)
+
+
+def ethnicity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-defined ethnic group against officer-defined ethnicity."""
+    return dashboards.ethnicity_agreement(models(spark, data_dir).fct_stop_and_search)
+
+
+def search_find_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of searches whose outcome was linked to the object sought."""
+    return dashboards.search_find_rate(models(spark, data_dir).fct_stop_and_search)
+
+
+def searches_by_force_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded searches per force (from the file name) and folder month."""
+    m = models(spark, data_dir)
+    return dashboards.searches_by_force_month(m.raw_searches, m.members)
+
+
+# ---- outcomes ----------------------------------------------------------------------
+def outcome_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from the crime's first month to each outcome, per force and outcome type."""
+    m = models(spark, data_dir)
+    return outcomes.outcome_lag(m.fct_outcomes, m.fct_crimes)
+
+
+def latest_outcome_per_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome history per crime id: updates, first and latest month, latest types."""
+    return outcomes.latest_outcome_per_crime(models(spark, data_dir).fct_outcomes)
+
+
+def outcome_type_mix_by_force_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of outcome types per force and month."""
+    return outcomes.outcome_type_mix_by_force_month(models(spark, data_dir).fct_outcomes)
+
+
+# ---- approximate measures ----------------------------------------------------------
+def approx_distinct_ids_by_force_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct crime ids per force and month."""
+    return approx.approx_distinct_ids_by_force_month(models(spark, data_dir).fct_crimes)
+
+
+def approx_area_month_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of monthly crimes per area, per force."""
+    return approx.approx_area_month_quantiles(models(spark, data_dir).a1)
+
+
+def approx_hotspot_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map points holding at least 0.1% of located crime records."""
+    return approx.approx_hotspot_points(models(spark, data_dir).fct_crimes)
+
+
+# ---- run log -----------------------------------------------------------------------
+def latest_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest successful load run."""
     use_utc(spark)
-    return read_run_log(spark, data_dir)
+    return runlog.latest_success(read_run_log(spark, data_dir))
+
+
+def _newest_publication(spark: SparkSession, data_dir: str) -> date | None:
+    return scalar(read_archive(spark, data_dir).files, F.max("snapshot"))
+
+
+def needs_refresh(spark: SparkSession, data_dir: str, publication_date: date | None = None) -> DataFrame:
+    """Whether a publication date (default: the archive's newest) must be loaded."""
+    use_utc(spark)
+    publication_date = publication_date or _newest_publication(spark, data_dir)
+    return runlog.needs_refresh(read_run_log(spark, data_dir), publication_date)
+
+
+def refresh_run_log(spark: SparkSession, data_dir: str, publication_date: date | None = None) -> DataFrame:
+    """The run-log row a refresh for the publication date (default: the newest) appends."""
+    m = models(spark, data_dir)
+    publication_date = publication_date or _newest_publication(spark, data_dir)
+    verdicts = m.verdicts.where(F.col("snapshot") == F.lit(publication_date))
+    return runlog.run_log_row(read_run_log(spark, data_dir), verdicts, publication_date)
+
+
+# ---- quality -----------------------------------------------------------------------
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared data-quality assertions on the fact table and marts."""
+    return quality.mart_checks(models(spark, data_dir))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build facts and marts in order with checks; dependents of failed checks are skipped."""
+    return quality.build_marts(models(spark, data_dir, fresh=True))

@@ -249,9 +249,23 @@ def kept_months(verdicts: DataFrame) -> DataFrame:
     )
 
 
+# A raw row id packs its member file id above the line number.
+LINE_BITS = 32
+
+
+def row_id(file_id: Column, line_no: Column) -> Column:
+    return file_id * F.lit(1 << LINE_BITS) + line_no
+
+
+def member_of(row_id_col: str | Column) -> Column:
+    """The member file id packed into a raw row id."""
+    c = F.col(row_id_col) if isinstance(row_id_col, str) else row_id_col
+    return F.shiftright(c, LINE_BITS)
+
+
 def _raw_projection(dataset: str, load_time: Column) -> list[Column]:
     cols: list[Column] = [
-        (F.col("file_id") * F.lit(1 << 32) + F.col("line_no")).alias("id"),
+        row_id(F.col("file_id"), F.col("line_no")).alias("id"),
         F.col("source_month"),
     ]
     if dataset == "stop_and_search":

@@ -2,7 +2,7 @@
 
 Tables are written as Parquet under a shared folder that every executor can reach.
 The folder comes from the session: `copperline.warehouse.dir` if set, else the
-cluster's `spark.checkpoint.dir`. Writing a table and reading it back cuts the
+cluster's `spark.checkpoint.dir`, else the session's `spark.sql.warehouse.dir`. Writing a table and reading it back cuts the
 lineage of a long plan, so a table read several times downstream is computed once.
 """
 
@@ -25,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/")
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or copperline.warehouse.dir) on the session"
     )
