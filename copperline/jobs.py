@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, audits, dashboards, ingest, outcomes, quality, report, runlog
+from copperline.plans import approx, audits, dashboards, ingest, outcomes, quality, refresh, report, runlog
 from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log
@@ -385,3 +385,16 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build facts and marts in order with checks; dependents of failed checks are skipped."""
     return quality.build_marts(models(spark, data_dir, fresh=True))
+
+
+# ---- monthly refresh ---------------------------------------------------------------
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every snapshot in publication order, starting from empty tables and log.
+
+    Returns what each folder month holds afterwards in the three raw tables and the
+    snapshot whose replacement it kept.
+    """
+    archive = read_archive(spark, data_dir)
+    store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
+    refresh.replay(spark, archive, store)
+    return refresh.month_holdings(store)
