@@ -4,6 +4,7 @@ from copperline.functions.columns import (
     blank_to_null,
     clamp,
     exact_mean,
+    in_year,
     is_decimal_text,
     month_start,
     months_between_whole,
@@ -22,6 +23,7 @@ __all__ = [
     "blank_to_null",
     "clamp",
     "exact_mean",
+    "in_year",
     "is_decimal_text",
     "month_start",
     "months_between_whole",

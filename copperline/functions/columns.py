@@ -6,6 +6,8 @@ code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,6 +119,13 @@ def with_thousands(c: str | Column) -> Column:
     return F.format_number(col(c).cast("long"), 0)
 
 
+def in_year(c: str | Column, year: int) -> Column:
+    """`c` falls in calendar `year`, as a date range that Parquet statistics and
+    month partitions can prune."""
+    c = col(c)
+    return (c >= F.lit(date(year, 1, 1))) & (c < F.lit(date(year + 1, 1, 1)))
+
+
 def year_month_text(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 

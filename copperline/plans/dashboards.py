@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from copperline.functions import months_between_whole, share
+from copperline.functions import in_year, months_between_whole, share
 from copperline.operators.compare import change_columns, global_top_k, share_of_total, top_k, with_prior
 from copperline.operators.joins import scalar
 from copperline.plans.ingest import member_of
@@ -229,8 +229,9 @@ def top_categories(a2: DataFrame, k: int = 5) -> DataFrame:
 def top_areas_by_force(crimes: DataFrame, k: int = 10) -> DataFrame:
     """Each force's k areas with the most crimes in the latest year."""
     year = scalar(crimes, F.max(F.year("month")))
+    in_latest = in_year("month", year) if year is not None else F.lit(False)
     per = (
-        crimes.where((F.year("month") == F.lit(year)) & F.col("lsoa_code").isNotNull())
+        crimes.where(in_latest & F.col("lsoa_code").isNotNull())
         .groupBy("falls_within", "lsoa_code")
         .agg(F.count("crime_id").alias("crimes"))
     )
@@ -241,8 +242,9 @@ def top_areas_by_force(crimes: DataFrame, k: int = 10) -> DataFrame:
 def area_type_share_ytd(a1: DataFrame) -> DataFrame:
     """Crime-type mix per area for the latest year of A1."""
     year = scalar(a1, F.max(F.year("month")))
+    in_latest = in_year("month", year) if year is not None else F.lit(False)
     per = (
-        a1.where(F.col("lsoa_code").isNotNull() & (F.year("month") == F.lit(year)))
+        a1.where(F.col("lsoa_code").isNotNull() & in_latest)
         .groupBy("lsoa_code", "crime_type")
         .agg(F.sum("crimes").cast("long").alias("crimes"))
     )

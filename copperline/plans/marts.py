@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copperline.functions import exact_mean, rounded_ratio, share, year_month_text
+from copperline.functions import exact_mean, in_year, rounded_ratio, share, year_month_text
 from copperline.operators.compare import change_columns, with_prior
 from copperline.operators.joins import scalar
 
@@ -107,8 +107,8 @@ def area_month_vs_prior_year(a4: DataFrame) -> DataFrame:
             "latitude",
         )
     mapped = a4.where(F.col("lsoa_code").isNotNull())
-    cur = mapped.where(F.year("month") == year)
-    prior = mapped.where(F.year("month") == year - 1)
+    cur = mapped.where(in_year("month", year))
+    prior = mapped.where(in_year("month", year - 1))
     joined = with_prior(cur, prior, ["lsoa_code"], "month", "crimes", "ly_crimes")
     return joined.select(
         "lsoa_code",
