@@ -47,12 +47,12 @@ def export_marts(models, url: str, properties: dict[str, str] | None = None) ->
     export_tables(
         {
             "fct_crimes": models.fct_crimes,
-            "agg_crimes_by_lsoa_force_month_category": models.a1,
-            "agg_crimes_by_month_category": models.a2,
-            "agg_crimes_by_lsoa_force_month_category_dist": models.a3,
-            "agg_crimes_by_lsoa_latlong_month": models.a4,
-            "agg_crimes_by_lsoa_monthly_vs_prior_year": models.a5,
-            "agg_crimes_by_lsoa_ytd_vs_prior_year": models.a6,
+            "crimes_by_area_force_month_type": models.a1,
+            "crimes_by_month_type": models.a2,
+            "force_share_by_month_type": models.a3,
+            "crimes_by_area_month": models.a4,
+            "area_month_vs_prior_year": models.a5,
+            "area_ytd_vs_prior_year": models.a6,
         },
         url,
         properties,
