@@ -3,12 +3,14 @@
 from copperline.functions.columns import (
     blank_to_null,
     clamp,
+    display_date,
     exact_mean,
     in_year,
     is_decimal_text,
     month_start,
     months_between_whole,
     parse_flag,
+    percent_text,
     rounded_ratio,
     share,
     to_coordinate,
@@ -22,12 +24,14 @@ from copperline.functions.columns import (
 __all__ = [
     "blank_to_null",
     "clamp",
+    "display_date",
     "exact_mean",
     "in_year",
     "is_decimal_text",
     "month_start",
     "months_between_whole",
     "parse_flag",
+    "percent_text",
     "rounded_ratio",
     "share",
     "to_coordinate",

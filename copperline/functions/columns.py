@@ -119,6 +119,16 @@ def with_thousands(c: str | Column) -> Column:
     return F.format_number(col(c).cast("long"), 0)
 
 
+def display_date(c: str | Column) -> Column:
+    """A date as day, month name and year, e.g. '24 July 2026'."""
+    return F.date_format(col(c), "dd MMMM yyyy")
+
+
+def percent_text(c: str | Column) -> Column:
+    """A fraction as a percentage with one decimal, e.g. 0.1234 gives '12.3%'."""
+    return F.format_string("%.1f%%", col(c) * 100)
+
+
 def in_year(c: str | Column, year: int) -> Column:
     """`c` falls in calendar `year`, as a date range that Parquet statistics and
     month partitions can prune."""

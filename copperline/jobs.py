@@ -357,21 +357,22 @@ def latest_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.latest_success(read_run_log(spark, data_dir))
 
 
-def _newest_publication(spark: SparkSession, data_dir: str) -> date | None:
+def newest_publication(spark: SparkSession, data_dir: str) -> date | None:
+    """The publication date of the newest snapshot in the archive."""
     return scalar(read_archive(spark, data_dir).files, F.max("snapshot"))
 
 
 def needs_refresh(spark: SparkSession, data_dir: str, publication_date: date | None = None) -> DataFrame:
     """Whether a publication date (default: the archive's newest) must be loaded."""
     use_utc(spark)
-    publication_date = publication_date or _newest_publication(spark, data_dir)
+    publication_date = publication_date or newest_publication(spark, data_dir)
     return runlog.needs_refresh(read_run_log(spark, data_dir), publication_date)
 
 
 def refresh_run_log(spark: SparkSession, data_dir: str, publication_date: date | None = None) -> DataFrame:
     """The run-log row a refresh for the publication date (default: the newest) appends."""
     m = models(spark, data_dir)
-    publication_date = publication_date or _newest_publication(spark, data_dir)
+    publication_date = publication_date or newest_publication(spark, data_dir)
     verdicts = m.verdicts.where(F.col("snapshot") == F.lit(publication_date))
     return runlog.run_log_row(read_run_log(spark, data_dir), verdicts, publication_date)
 

@@ -123,24 +123,23 @@ def force_agreement(crimes: DataFrame) -> DataFrame:
 def duplicate_crime_ids(crimes: DataFrame) -> DataFrame:
     """Crime ids on two or more rows, with how far the copies agree.
 
-    Rows are first collapsed to distinct (crime id, content) pairs with a count, so
-    exact copies combine on the map side before the shuffle on the id.
+    Repeated ids are found first from the id column alone, so the first shuffle
+    carries only ids (combined on the map side); only rows of repeated ids then
+    travel with their content, collapsed to distinct (id, content) pairs with a count.
     """
     content = [c for c in crimes.columns if c not in ("id", "crime_id")]
+    with_id = crimes.where(F.col("crime_id").isNotNull())
+    repeated = with_id.groupBy("crime_id").agg(_count_rows().alias("n")).where(F.col("n") >= 2).select("crime_id")
     variants = (
-        crimes.where(F.col("crime_id").isNotNull())
+        with_id.join(repeated, "crime_id", "left_semi")
         .groupBy("crime_id", *content)
         .agg(_count_rows().alias("n"))
     )
-    return (
-        variants.groupBy("crime_id")
-        .agg(
-            F.sum("n").cast("long").alias("rows"),
-            _count_rows().alias("distinct_rows"),
-            F.count_distinct("month").alias("months"),
-            F.count_distinct("falls_within").alias("forces"),
-        )
-        .where(F.col("rows") >= 2)
+    return variants.groupBy("crime_id").agg(
+        F.sum("n").cast("long").alias("rows"),
+        _count_rows().alias("distinct_rows"),
+        F.count_distinct("month").alias("months"),
+        F.count_distinct("falls_within").alias("forces"),
     )
 
 
