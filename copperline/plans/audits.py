@@ -51,20 +51,25 @@ def outcome_overlap(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def orphan_outcomes(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
-    """Per force and month of the outcomes: rows whose crime id matches no held crime."""
+    """Per force and month of the outcomes: rows whose crime id matches no held crime.
+
+    Outcomes are first counted per (force, month, id) on the map side, so however many
+    rows one id carries, the join on the id sees one row per force and month.
+    """
     held = (
         crimes.where(F.col("crime_id").isNotNull())
         .select(F.col("crime_id").alias("held_id"))
         .distinct()
         .withColumn("held", F.lit(True))
     )
-    flagged = outcomes.join(held, outcomes["crime_id"] == held["held_id"], "left")
+    per_id = outcomes.groupBy("falls_within", "month", "crime_id").agg(_count_rows().alias("n"))
+    flagged = per_id.join(held, per_id["crime_id"] == held["held_id"], "left")
     orphan = F.col("crime_id").isNotNull() & F.col("held").isNull()
     return flagged.groupBy("falls_within", "month").agg(
-        _count_rows().alias("outcome_rows"),
-        F.count_if(F.col("crime_id").isNull()).alias("null_id_rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("crime_id"))).alias("orphan_ids"),
+        F.sum("n").cast("long").alias("outcome_rows"),
+        F.sum(F.when(F.col("crime_id").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_id_rows"),
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_ids"),
     )
 
 

@@ -8,7 +8,7 @@ read three times by A5 and A5 twice by A6, so both are written once.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,8 @@ class CrimeModels:
         self.archive = archive
         self.warehouse = warehouse
         self.as_of = as_of
+        # One load time for every row this build loads.
+        self.load_time = datetime.now(timezone.utc)
         use_utc(spark)
 
     # ---- ingestion -------------------------------------------------------------
@@ -78,7 +80,9 @@ class CrimeModels:
     def _raw(self) -> dict[str, DataFrame]:
         out = {}
         for ds, name in RAW_TABLE_NAMES.items():
-            rows = ingest.loaded_rows(self.archive, self.loaded_files, ds)
+            rows = ingest.loaded_rows(
+                self.archive, self.loaded_files, ds, F.lit(self.load_time).cast("timestamp")
+            )
             out[ds] = self.warehouse.write(
                 rows, name, partition_by=["source_month"], schema=RAW_SCHEMAS[ds]
             )

@@ -11,23 +11,28 @@ from copperline.functions import months_between_whole, share
 def outcome_lag(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
     """Months from a crime's first recorded month to each outcome, per force and outcome type.
 
-    Crimes are reduced to one first month per id before the join, so the join
-    carries at most one row per distinct id on the crime side.
+    Both sides are reduced before the join on the id: crimes to one first month per
+    id, outcomes to a count per (force, type, month, id), so a heavily repeated id
+    travels as one row per group rather than once per outcome.
     """
     first = (
         crimes.where(F.col("crime_id").isNotNull())
         .groupBy(F.col("crime_id").alias("first_id"))
         .agg(F.min("month").alias("first_month"))
     )
-    joined = outcomes.join(first, outcomes["crime_id"] == first["first_id"], "left")
+    per_id = outcomes.groupBy("falls_within", "outcome_type", "month", "crime_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    joined = per_id.join(first, per_id["crime_id"] == first["first_id"], "left")
     lag = F.when(F.col("first_month").isNotNull(), months_between_whole(F.col("month"), F.col("first_month")))
+    matched_n = F.when(F.col("lag").isNotNull(), F.col("n")).otherwise(0)
     return (
         joined.withColumn("lag", lag)
         .groupBy("falls_within", "outcome_type")
         .agg(
-            F.count(F.lit(1)).alias("outcomes"),
-            F.count("lag").alias("matched"),
-            F.avg("lag").alias("mean_lag"),
+            F.sum("n").cast("long").alias("outcomes"),
+            F.sum(matched_n).cast("long").alias("matched"),
+            (F.sum(F.col("lag") * F.col("n")) / F.sum(F.when(F.col("lag").isNotNull(), F.col("n")))).alias("mean_lag"),
             F.max("lag").cast("int").alias("max_lag"),
         )
     )
