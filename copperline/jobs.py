@@ -193,7 +193,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How months republished in the latest snapshot changed against the previous one."""
     m = models(spark, data_dir)
-    return audits.snapshot_revisions(m.members, m.archive.street)
+    return audits.snapshot_revisions(m.archive.files, m.members, m.archive.street)
 
 
 def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,3 +399,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
     refresh.replay(spark, archive, store)
     return refresh.month_holdings(store)
+
+
+def area_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month rolling crimes per mapped area and crime type."""
+    return dashboards.area_rolling_three_months(models(spark, data_dir).a1)

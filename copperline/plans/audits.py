@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from copperline.functions import blank_to_null, share
 from copperline.operators.joins import broadcast_if_bounded, scalar
+from copperline.plans.ingest import trailing_months
 
 
 def _count_rows() -> F.Column:
@@ -209,7 +210,7 @@ def member_line_counts(street: DataFrame, outcomes: DataFrame, searches: DataFra
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def snapshot_revisions(members: DataFrame, street: DataFrame) -> DataFrame:
+def snapshot_revisions(files: DataFrame, members: DataFrame, street: DataFrame) -> DataFrame:
     """How a month republished in the latest snapshot changed against the one before.
 
     Lines are compared per folder month and force: line counts per snapshot, crime
@@ -227,16 +228,19 @@ def snapshot_revisions(members: DataFrame, street: DataFrame) -> DataFrame:
             *[F.lit(0).cast("long").alias(c) for c in ("older_lines", "latest_lines", "ids_only_older", "ids_only_latest", "ids_status_changed")],
         )
     pair = street_files.where(F.col("snapshot").isin(older, latest))
+    # Folder months of both snapshots, from every member path (one row per folder).
     both = (
-        pair.groupBy("source_month")
+        trailing_months(files)
+        .where(F.col("snapshot").isin(older, latest))
+        .groupBy("source_month")
         .agg(F.count_distinct("snapshot").alias("n"))
         .where(F.col("n") == 2)
         .select("source_month")
     )
-    files = pair.join(both, "source_month").select(
+    chosen = pair.join(both, "source_month").select(
         "file_id", "source_month", (F.col("snapshot") == F.lit(latest)).alias("is_latest")
     )
-    lines = street.join(broadcast_if_bounded(files), "file_id").select(
+    lines = street.join(broadcast_if_bounded(chosen), "file_id").select(
         "source_month",
         "is_latest",
         blank_to_null("falls_within").alias("falls_within"),

@@ -327,3 +327,23 @@ def searches_by_force_month(raw_searches: DataFrame, members: DataFrame) -> Data
         F.count_if(F.col("outcome") == ARREST).alias("arrests"),
     )
 
+
+
+def area_rolling_three_months(a1: DataFrame) -> DataFrame:
+    """Crimes per mapped area, crime type and month with the sum over that month and the
+    two before it; months without rows add nothing and are not filled in."""
+    per = (
+        a1.where(F.col("lsoa_code").isNotNull())
+        .groupBy("lsoa_code", "crime_type", "month")
+        .agg(F.sum("crimes").cast("long").alias("crimes"))
+        .withColumn("month_index", F.year("month") * 12 + F.month("month"))
+    )
+    w = Window.partitionBy("lsoa_code", "crime_type").orderBy("month_index").rangeBetween(-2, 0)
+    return per.select(
+        "lsoa_code",
+        "crime_type",
+        "month",
+        "crimes",
+        F.sum("crimes").over(w).cast("long").alias("rolling_3m"),
+        F.count(F.lit(1)).over(w).alias("months_present"),
+    )
