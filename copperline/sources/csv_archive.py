@@ -61,27 +61,41 @@ def read_csv_archive(spark: SparkSession, root: str, snapshot: date, first_file_
         "path",
         F.lit(0).cast("long").alias("size_bytes"),
     )
-    # One row per member reaches this numbering window; folders sort before their files.
-    entries = files.unionByName(folders).withColumn(
-        "file_id", (F.row_number().over(Window.orderBy("path")) + F.lit(first_file_id - 1)).cast("long")
-    )
-    entries = broadcast_if_bounded(entries)
+    entries = number_members(files.unionByName(folders), first_file_id)
     numbered = lines.join(entries.select("file_path", "first_seq", "file_id"), "file_path").select(
         "file_id", (F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"), "fields"
     )
+    return bind_by_header(entries, numbered, snapshot, F.lit(0))
+
+
+def number_members(entries: DataFrame, first_file_id: int = 1) -> DataFrame:
+    """Member ids in path order; folders sort before their files.
+
+    One row per member reaches the numbering window, and the result is broadcast
+    after its size is checked.
+    """
+    numbered = entries.withColumn(
+        "file_id", (F.row_number().over(Window.orderBy("path")) + F.lit(first_file_id - 1)).cast("long")
+    )
+    return broadcast_if_bounded(numbered)
+
+
+def bind_by_header(entries: DataFrame, numbered: DataFrame, snapshot: date, volume) -> Archive:
+    """Archive tables from member entries (file_id, path, size_bytes, file_path) and their
+    numbered lines (file_id, line_no, fields): line 1 is the header, and each column takes
+    the field at the position of its header name in that file."""
     headers = numbered.where(F.col("line_no") == 1).select("file_id", F.col("fields").alias("names"))
     members = entries.join(headers, "file_id", "left").select(
         "file_id",
         F.lit(snapshot).cast("date").alias("snapshot"),
-        F.lit(0).alias("volume"),
+        volume.cast("int").alias("volume"),
         "path",
         F.col("size_bytes").cast("long").alias("size_bytes"),
-        F.when(F.col("file_path").isNotNull(), F.array_join("names", ",")).alias("header"),
+        F.when(~F.col("path").endswith("/"), F.array_join("names", ",")).alias("header"),
     )
     kinds = classify_members(members).select("file_id", "dataset")
-    data = (
-        numbered.where(F.col("line_no") > 1)
-        .join(broadcast_if_bounded(headers.join(kinds, "file_id")), "file_id")
+    data = numbered.where(F.col("line_no") > 1).join(
+        broadcast_if_bounded(headers.join(kinds, "file_id")), "file_id"
     )
     tables = {}
     for ds, header in HEADERS.items():

@@ -52,3 +52,32 @@ def test_bind_by_name_quotes_and_blanks(spark, scratch):
     problems = ingest.header_check(ingest.classify_members(archive.files)).collect()
     got = sorted((len(r["missing"]), list(r["extra"])[:1]) for r in problems)
     assert got == [(0, ["Notes"]), (12, ["-1.5"])]
+
+
+def test_zip_members_match_extracted_folder(spark, scratch):
+    import zipfile
+
+    from copperline.sources.zip_archive import read_zip_archive
+
+    root = os.path.join(scratch, "archive")
+    members = {
+        "2026-01/2026-01-testshire-police-street.csv":
+            STREET + "\n" + 'c1,2026-01,Testshire Police,Testshire Police,-1.500000,52.500000,"On or near ""A"", B",E01000001,Area 1,Burglary,,"x\ny"\n',
+        "2026-01/2026-01-otherside-police-street.csv":
+            REORDERED + "\n" + "c3,2026-01,Otherside Police,Otherside Police,53.100000,-2.200000,Lane,E01000002,Area 2,Drugs,,,n\n",
+        "2026-01/2026-01-testshire-police-stop-and-search.csv": SEARCH + "\n",
+    }
+    for rel, text in members.items():
+        _write(root, rel, text)
+    zpath = os.path.join(scratch, "snapshot.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        z.writestr("2026-01/", "")
+        for rel, text in members.items():
+            z.writestr(rel, text)
+    from_zip = read_zip_archive(spark, zpath, date(2026, 7, 24))
+    from_folder = read_csv_archive(spark, root, date(2026, 7, 24))
+    strip = lambda df: sorted(tuple(r) for r in df.drop("file_id").collect())
+    assert strip(from_zip.street.drop("line_no")) == strip(from_folder.street.drop("line_no"))
+    assert sorted(r["line_no"] for r in from_zip.street.collect()) == [2, 2]
+    paths = {r["path"]: r["header"] for r in from_zip.files.collect()}
+    assert paths["2026-01/"] is None and paths["2026-01/2026-01-testshire-police-stop-and-search.csv"] == SEARCH
