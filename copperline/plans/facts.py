@@ -1,82 +1,22 @@
-"""Fact tables: the raw tables typed, one row per raw row, nothing dropped or merged."""
+"""Fact tables: the staged raw tables, one row per raw row, nothing dropped or merged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from copperline.functions import month_start, parse_flag, utc_date, utc_instant, utc_time
-
-SEARCH_FLAGS = (
-    "part_of_policing_operation",
-    "outcome_linked_to_object_of_search",
-    "removal_of_more_than_outer_clothing",
-)
+from copperline.plans import staging
 
 
 def fct_crimes(raw_crimes: DataFrame) -> DataFrame:
     """Every raw crime with its month as a date; NULL areas, NULL ids and repeats stay."""
-    return raw_crimes.select(
-        "id",
-        "crime_id",
-        month_start("month").alias("month"),
-        "reported_by",
-        "falls_within",
-        "longitude",
-        "latitude",
-        "location",
-        "lsoa_code",
-        "lsoa_name",
-        "crime_type",
-        "last_outcome_category",
-    )
+    return staging.stg_crimes(raw_crimes).drop("context")
 
 
 def fct_outcomes(raw_outcomes: DataFrame) -> DataFrame:
     """Every raw outcome with its month as a date; orphans stay."""
-    return raw_outcomes.select(
-        "id",
-        "crime_id",
-        month_start("month").alias("month"),
-        "reported_by",
-        "falls_within",
-        "longitude",
-        "latitude",
-        "location",
-        "lsoa_code",
-        "lsoa_name",
-        "outcome_type",
-        "ingested_at",
-    )
+    return staging.stg_outcomes(raw_outcomes)
 
 
 def fct_stop_and_search(raw_searches: DataFrame) -> DataFrame:
-    """Every raw search: folder month as a date, instant split into UTC date and time, flags typed.
-
-    The session time zone must be UTC (see `copperline.warehouse.use_utc`).
-    """
-    ts = utc_instant("date")
-    return raw_searches.select(
-        "id",
-        month_start("month").alias("month"),
-        utc_date(ts).alias("search_date"),
-        utc_time(ts).alias("search_time"),
-        "type",
-        parse_flag("part_of_policing_operation", "part_of_policing_operation").alias(
-            "part_of_policing_operation"
-        ),
-        "longitude",
-        "latitude",
-        "gender",
-        "age_range",
-        "self_defined_ethnicity",
-        "officer_defined_ethnicity",
-        "legislation",
-        "object_of_search",
-        "outcome",
-        parse_flag(
-            "outcome_linked_to_object_of_search", "outcome_linked_to_object_of_search"
-        ).alias("outcome_linked_to_object_of_search"),
-        parse_flag(
-            "removal_of_more_than_outer_clothing", "removal_of_more_than_outer_clothing"
-        ).alias("removal_of_more_than_outer_clothing"),
-    )
+    """Every raw search: folder month as a date, instant split into UTC date and time, flags typed."""
+    return staging.stg_stop_and_search(raw_searches)

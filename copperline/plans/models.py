@@ -38,11 +38,13 @@ class CrimeModels:
         archive: Archive,
         warehouse: Warehouse,
         as_of: date | None = None,
+        raw_tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.archive = archive
         self.warehouse = warehouse
         self.as_of = as_of
+        self._given_raw = raw_tables
         # One load time for every row this build loads.
         self.load_time = datetime.now(timezone.utc)
         use_utc(spark)
@@ -76,8 +78,16 @@ class CrimeModels:
     def raw(self, dataset: str) -> DataFrame:
         return self._raw[dataset]
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, archive: Archive, store, warehouse: Warehouse) -> "CrimeModels":
+        """Models over the current raw tables of a refreshed `RawStore`."""
+        raw = {ds: store.table(ds) for ds in RAW_TABLE_NAMES}
+        return cls(spark, archive, warehouse, raw_tables=raw)
+
     @cached_property
     def _raw(self) -> dict[str, DataFrame]:
+        if self._given_raw is not None:
+            return self._given_raw
         out = {}
         for ds, name in RAW_TABLE_NAMES.items():
             rows = ingest.loaded_rows(

@@ -84,3 +84,15 @@ def test_rerun_of_same_date_after_stop(spark, scratch):
     refresh.refresh(spark, archive, store, NEW)
     assert _holdings(store) == {"2026-01": (NEW, 1, 1, 1), "2026-02": (OLD, 1, 1, 1), "2026-03": (NEW, 1, 0, 1)}
     assert store.table("stop_and_search").count() == 3
+
+
+def test_marts_from_refreshed_store_match_replay(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    archive = read_archive(spark, folder)
+    store = refresh.RawStore(spark, Warehouse(spark, f"{scratch}/store"))
+    refresh.replay(spark, archive, store)
+    built = CrimeModels.from_store(spark, archive, store, Warehouse(spark, f"{scratch}/marts"))
+    replayed = CrimeModels(spark, archive, Warehouse(spark, f"{scratch}/replay"))
+    rows = lambda df: sorted(tuple(r) for r in df.fillna(0).fillna("").collect())
+    assert rows(built.a6) == rows(replayed.a6)
+    assert rows(built.a1) == rows(replayed.a1)
