@@ -51,22 +51,58 @@ CHECKS = {
 }
 
 
+ROW_CHECKS = ("not_null", "accepted_values")
+
+
+def _row_failure(check: str, cols: list[str], values) -> F.Column:
+    c = F.col(cols[0])
+    if check == "not_null":
+        return F.count_if(c.isNull())
+    return F.count_if(c.isNotNull() & ~c.isin(values))
+
+
 def run_checks(tables: dict[str, DataFrame], declared: list[tuple]) -> DataFrame:
     """One row per declared check: model, check_name, columns, failures, passed.
 
-    `declared` holds (model, check_name, [columns], accepted values or None).
+    `declared` holds (model, check_name, [columns], accepted values or None). Checks
+    that look at one row at a time (not-null, accepted values) share one aggregate
+    pass per table; uniqueness checks each need their own grouping.
     """
     parts = []
-    for model, check, cols, values in declared:
-        result = CHECKS[check](tables[model], cols, values)
-        parts.append(
-            result.select(
-                F.lit(model).alias("model"),
-                F.lit(check).alias("check_name"),
-                F.lit(",".join(cols)).alias("columns"),
-                F.col("failures").cast("long").alias("failures"),
+    for model in dict.fromkeys(m for m, *_ in declared):
+        mine = [d for d in declared if d[0] == model]
+        row_checks = [d for d in mine if d[1] in ROW_CHECKS]
+        if row_checks:
+            counts = tables[model].agg(
+                *[_row_failure(check, cols, values).alias(f"f{i}") for i, (_, check, cols, values) in enumerate(row_checks)]
+            )
+            entries = F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check_name"),
+                        F.lit(",".join(cols)).alias("columns"),
+                        F.col(f"f{i}").cast("long").alias("failures"),
+                    )
+                    for i, (_, check, cols, _) in enumerate(row_checks)
+                ]
+            )
+            parts.append(
+                counts.select(F.explode(entries).alias("e")).select(
+                    F.lit(model).alias("model"), "e.check_name", "e.columns", "e.failures"
+                )
+            )
+        for _, check, cols, values in mine:
+            if check in ROW_CHECKS:
+                continue
+            result = CHECKS[check](tables[model], cols, values)
+            parts.append(
+                result.select(
+                    F.lit(model).alias("model"),
+                    F.lit(check).alias("check_name"),
+                    F.lit(",".join(cols)).alias("columns"),
+                    F.col("failures").cast("long").alias("failures"),
+                )
             )
-        )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
