@@ -148,7 +148,7 @@ def refresh(
         .write.mode("append")
         .parquet(runs.path(VERSIONS))
     )
-    row = runlog.run_log_row(log, verdicts, publication_date, run_time)
+    row = runlog.run_log_row(log, verdicts, publication_date, run_time, max_id=run_id - 1, needed=True)
     if not store.warehouse.exists(RUN_LOG_TABLE):
         log.unionByName(row).coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
     else:

@@ -54,16 +54,21 @@ def run_log_row(
     verdicts: DataFrame,
     publication_date: date,
     checked_at: datetime | None = None,
+    max_id: int | None = None,
+    needed: bool | None = None,
 ) -> DataFrame:
     """The row a refresh for `publication_date` appends; empty when the date is already loaded.
 
     `verdicts` are the run's month verdicts (one snapshot). Status is `success` when
-    no month failed, including when no month was found to load.
+    no month failed, including when no month was found to load. A caller that has
+    already read the newest id or made the load decision passes them in.
     """
     checked_at = checked_at or datetime.now(timezone.utc)
     spark = run_log.sparkSession
-    decided = needs_refresh(run_log, publication_date).first()
-    max_id = run_log.agg(F.max("id").alias("m")).first()["m"] or 0
+    if needed is None:
+        needed = needs_refresh(run_log, publication_date).first()["needs_refresh"]
+    if max_id is None:
+        max_id = run_log.agg(F.max("id").alias("m")).first()["m"] or 0
     failed = failure_message(verdicts).first()
     row = spark.range(1).select(
         F.lit(max_id + 1).cast("long").alias("id"),
@@ -72,4 +77,4 @@ def run_log_row(
         F.lit(failed["message"] if failed["failed"] else None).cast("string").alias("error_message"),
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
     )
-    return row if decided["needs_refresh"] else row.where(F.lit(False))
+    return row if needed else row.where(F.lit(False))
