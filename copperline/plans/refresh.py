@@ -138,8 +138,9 @@ def refresh(
     files = runs.write(files, f"runs/{publication_date}/files")
     load_time = F.lit(run_time).cast("timestamp")
     key = load_key(run_id, publication_date)
+    files = broadcast_if_bounded(files)
     for dataset in RAW_TABLES:
-        rows = ingest.loaded_rows(archive, broadcast_if_bounded(files), dataset, load_time)
+        rows = ingest.loaded_rows(archive, files, dataset, load_time)
         store.write_run(rows, dataset, key)
     # Switch the passing months to this run's rows in all three tables at once.
     (
@@ -153,8 +154,8 @@ def refresh(
         log.unionByName(row).coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
     else:
         row.coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
-    status = row.first()["status"]
-    return RunResult(publication_date, run_id, status)
+    failed = verdicts.where(~F.col("ok")).limit(1).count() > 0
+    return RunResult(publication_date, run_id, "failure" if failed else "success")
 
 
 def month_holdings(store: RawStore) -> DataFrame:
