@@ -97,44 +97,44 @@ def fct_stop_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crimes_by_area_force_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A1: crimes per month, area, force and crime type."""
-    return models(spark, data_dir).a1
+    """Crimes per month, area, force and crime type."""
+    return models(spark, data_dir).area_force_month_type
 
 
 def crimes_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A2: national crimes per month and crime type."""
-    return models(spark, data_dir).a2
+    """National crimes per month and crime type."""
+    return models(spark, data_dir).month_type
 
 
 def force_share_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A3: each force's share of the national crimes per month and crime type."""
-    return models(spark, data_dir).a3
+    """Each force's share of the national crimes per month and crime type."""
+    return models(spark, data_dir).force_share
 
 
 def crimes_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A4: crimes and mean coordinate per area and month."""
-    return models(spark, data_dir).a4
+    """Crimes and mean coordinate per area and month."""
+    return models(spark, data_dir).area_month
 
 
 def area_month_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A5: latest-year area-months against the same month a year earlier."""
-    return models(spark, data_dir).a5
+    """Latest-year area-months against the same month a year earlier."""
+    return models(spark, data_dir).area_month_vs_prior
 
 
 def area_ytd_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A6: year to date per area against the same months a year earlier."""
-    return models(spark, data_dir).a6
+    """Year to date per area against the same months a year earlier."""
+    return models(spark, data_dir).area_ytd
 
 
 # ---- report ------------------------------------------------------------------------
 def change_map_rows(spark: SparkSession, data_dir: str, min_baseline: int = report.MIN_BASELINE) -> DataFrame:
     """Map rows: year-to-date change per area with enough prior-year crimes."""
-    return report.change_map_rows(models(spark, data_dir).a6, min_baseline)
+    return report.change_map_rows(models(spark, data_dir).area_ytd, min_baseline)
 
 
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas mapped, with fewer and with more crimes, and the comparison period."""
-    return report.report_headlines(report.change_map_rows(models(spark, data_dir).a6))
+    return report.report_headlines(report.change_map_rows(models(spark, data_dir).area_ytd))
 
 
 def report_figures_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten areas with the largest year-to-date rise and the ten with the largest fall."""
-    return report.area_biggest_changes(report.change_map_rows(models(spark, data_dir).a6))
+    return report.area_biggest_changes(report.change_map_rows(models(spark, data_dir).area_ytd))
 
 
 # ---- audits ------------------------------------------------------------------------
@@ -228,7 +228,7 @@ def search_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def force_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date crimes per force against the same months a year earlier."""
-    return dashboards.force_ytd_card(models(spark, data_dir).a1)
+    return dashboards.force_ytd_card(models(spark, data_dir).area_force_month_type)
 
 
 def outcome_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,32 +243,32 @@ def searches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_types_by_month(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top three crime types per force and month."""
-    return dashboards.leading_types_by_month(models(spark, data_dir).a1, k)
+    return dashboards.leading_types_by_month(models(spark, data_dir).area_force_month_type, k)
 
 
 def category_breakdown_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time crimes and share per crime type nationally."""
-    return dashboards.category_breakdown_national(models(spark, data_dir).a1)
+    return dashboards.category_breakdown_national(models(spark, data_dir).area_force_month_type)
 
 
 def category_breakdown_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time crimes and share per crime type within each force."""
-    return dashboards.category_breakdown_by_force(models(spark, data_dir).a1)
+    return dashboards.category_breakdown_by_force(models(spark, data_dir).area_force_month_type)
 
 
 def crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly crimes per force with a least-squares trend line."""
-    return dashboards.crime_trend(models(spark, data_dir).a1)
+    return dashboards.crime_trend(models(spark, data_dir).area_force_month_type)
 
 
 def crime_forecast(spark: SparkSession, data_dir: str, horizon: int = 6, z: float = 1.96) -> DataFrame:
     """Six-month straight-line forecast per force with a 95% prediction band."""
-    return dashboards.crime_forecast(models(spark, data_dir).a1, horizon, z)
+    return dashboards.crime_forecast(models(spark, data_dir).area_force_month_type, horizon, z)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five crime types with the most crimes."""
-    return dashboards.top_categories(models(spark, data_dir).a2)
+    return dashboards.top_categories(models(spark, data_dir).month_type)
 
 
 def top_areas_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,17 +278,17 @@ def top_areas_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_type_share_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crime-type mix per area for the latest year."""
-    return dashboards.area_type_share_ytd(models(spark, data_dir).a1)
+    return dashboards.area_type_share_ytd(models(spark, data_dir).area_force_month_type)
 
 
 def force_month_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per force and month: crimes, last year's, change and national share."""
-    return dashboards.force_month_dashboard(models(spark, data_dir).a1)
+    return dashboards.force_month_dashboard(models(spark, data_dir).area_force_month_type)
 
 
 def type_month_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """National crimes per type and month against a year earlier."""
-    return dashboards.type_month_vs_prior_year(models(spark, data_dir).a2)
+    return dashboards.type_month_vs_prior_year(models(spark, data_dir).month_type)
 
 
 def map_point_hotspots(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -342,7 +342,7 @@ def approx_distinct_ids_by_force_month(spark: SparkSession, data_dir: str) -> Da
 
 def approx_area_month_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of monthly crimes per area, per force."""
-    return approx.approx_area_month_quantiles(models(spark, data_dir).a1)
+    return approx.approx_area_month_quantiles(models(spark, data_dir).area_force_month_type)
 
 
 def approx_hotspot_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,4 +403,4 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling crimes per mapped area and crime type."""
-    return dashboards.area_rolling_three_months(models(spark, data_dir).a1)
+    return dashboards.area_rolling_three_months(models(spark, data_dir).area_force_month_type)

@@ -26,10 +26,10 @@ def approx_distinct_ids_by_force_month(crimes: DataFrame) -> DataFrame:
     )
 
 
-def approx_area_month_quantiles(a1: DataFrame) -> DataFrame:
+def approx_area_month_quantiles(area_types: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of monthly crimes per area, per force."""
     per_area_month = (
-        a1.where(F.col("lsoa_code").isNotNull())
+        area_types.where(F.col("lsoa_code").isNotNull())
         .groupBy("falls_within", "lsoa_code", "month")
         .agg(F.sum("crimes").cast("double").alias("crimes"))
     )

@@ -62,12 +62,12 @@ def search_ytd_card(searches: DataFrame) -> DataFrame:
     )
 
 
-def force_ytd_card(a1: DataFrame) -> DataFrame:
+def force_ytd_card(area_types: DataFrame) -> DataFrame:
     """Year-to-date crimes per force against the same months of the previous year."""
-    latest = scalar(a1, F.max("month"))
+    latest = scalar(area_types, F.max("month"))
     bounds = _ytd_bounds(latest)
     if bounds is None:
-        return a1.where(F.lit(False)).select(
+        return area_types.where(F.lit(False)).select(
             "falls_within",
             *[F.lit(0).cast("long").alias(c) for c in ("cy", "ly", "change")],
             F.lit(None).cast("double").alias("change_pct"),
@@ -76,7 +76,7 @@ def force_ytd_card(a1: DataFrame) -> DataFrame:
     m = F.col("month")
     cur, prior = m.between(F.lit(start), F.lit(end)), m.between(F.lit(p_start), F.lit(p_end))
     per_force = (
-        a1.where(cur | prior)
+        area_types.where(cur | prior)
         .groupBy("falls_within")
         .agg(
             F.sum(F.when(cur, F.col("crimes")).otherwise(0)).cast("long").alias("cy"),
@@ -124,42 +124,42 @@ def searches_by_hour(searches: DataFrame) -> DataFrame:
     )
 
 
-def _by_force_month_type(a1: DataFrame) -> DataFrame:
-    return a1.groupBy("falls_within", "month", "crime_type").agg(
+def _by_force_month_type(area_types: DataFrame) -> DataFrame:
+    return area_types.groupBy("falls_within", "month", "crime_type").agg(
         F.sum("crimes").cast("long").alias("crimes")
     )
 
 
-def leading_types_by_month(a1: DataFrame, k: int = 3) -> DataFrame:
+def leading_types_by_month(area_types: DataFrame, k: int = 3) -> DataFrame:
     """Top k crime types per force and month by crimes, ties by type."""
-    per = _by_force_month_type(a1).where(F.col("crimes") > 0)
+    per = _by_force_month_type(area_types).where(F.col("crimes") > 0)
     ranked = top_k(per, ["falls_within", "month"], [F.col("crimes").desc(), F.col("crime_type").asc()], k)
     return ranked.select("falls_within", "month", "crime_type", "crimes", F.col("rank").cast("int"))
 
 
-def category_breakdown_national(a1: DataFrame) -> DataFrame:
+def category_breakdown_national(area_types: DataFrame) -> DataFrame:
     """All-time crimes and share per crime type nationally."""
-    per = a1.groupBy("crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
+    per = area_types.groupBy("crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
     return share_of_total(per, "crimes", [])
 
 
-def category_breakdown_by_force(a1: DataFrame) -> DataFrame:
+def category_breakdown_by_force(area_types: DataFrame) -> DataFrame:
     """All-time crimes and share per crime type within each force."""
-    per = a1.groupBy("falls_within", "crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
+    per = area_types.groupBy("falls_within", "crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
     return share_of_total(per, "crimes", ["falls_within"])
 
 
-def _force_months(a1: DataFrame) -> tuple[DataFrame, date | None]:
-    first = scalar(a1, F.min("month"))
-    per = a1.groupBy("falls_within", "month").agg(F.sum("crimes").cast("long").alias("crimes"))
+def _force_months(area_types: DataFrame) -> tuple[DataFrame, date | None]:
+    first = scalar(area_types, F.min("month"))
+    per = area_types.groupBy("falls_within", "month").agg(F.sum("crimes").cast("long").alias("crimes"))
     if first is None:
         return per.withColumn("x", F.lit(0)), None
     return per.withColumn("x", months_between_whole(F.col("month"), F.lit(first)).cast("double")), first
 
 
-def crime_trend(a1: DataFrame) -> DataFrame:
+def crime_trend(area_types: DataFrame) -> DataFrame:
     """Monthly crimes per force with an ordinary least-squares straight line over months."""
-    per, _ = _force_months(a1)
+    per, _ = _force_months(area_types)
     w = Window.partitionBy("falls_within")
     y = F.col("crimes").cast("double")
     slope = F.regr_slope(y, F.col("x")).over(w)
@@ -173,14 +173,14 @@ def crime_trend(a1: DataFrame) -> DataFrame:
     )
 
 
-def crime_forecast(a1: DataFrame, horizon: int = 6, z: float = 1.96) -> DataFrame:
+def crime_forecast(area_types: DataFrame, horizon: int = 6, z: float = 1.96) -> DataFrame:
     """Straight-line forecast per force for `horizon` months after the latest month, with a band.
 
     Band: forecast -/+ z * s * sqrt(1 + 1/n + (x - xbar)^2 / Sxx), s^2 the residual
     variance with n - 2 degrees of freedom.
     """
-    per, first = _force_months(a1)
-    latest = scalar(a1, F.max("month"))
+    per, first = _force_months(area_types)
+    latest = scalar(area_types, F.max("month"))
     y = F.col("crimes").cast("double")
     fits = per.groupBy("falls_within").agg(
         F.count(F.lit(1)).alias("n"),
@@ -219,9 +219,9 @@ def crime_forecast(a1: DataFrame, horizon: int = 6, z: float = 1.96) -> DataFram
     )
 
 
-def top_categories(a2: DataFrame, k: int = 5) -> DataFrame:
+def top_categories(month_types: DataFrame, k: int = 5) -> DataFrame:
     """The k crime types with the most crimes over all months."""
-    per = a2.groupBy("crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
+    per = month_types.groupBy("crime_type").agg(F.sum("crimes").cast("long").alias("crimes"))
     ranked = global_top_k(per, [F.col("crimes").desc(), F.col("crime_type").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "crime_type", "crimes")
 
@@ -239,21 +239,21 @@ def top_areas_by_force(crimes: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("falls_within", F.col("rank").cast("int"), "lsoa_code", "crimes")
 
 
-def area_type_share_ytd(a1: DataFrame) -> DataFrame:
-    """Crime-type mix per area for the latest year of A1."""
-    year = scalar(a1, F.max(F.year("month")))
+def area_type_share_ytd(area_types: DataFrame) -> DataFrame:
+    """Crime-type mix per area for the latest year of the area-type counts."""
+    year = scalar(area_types, F.max(F.year("month")))
     in_latest = in_year("month", year) if year is not None else F.lit(False)
     per = (
-        a1.where(F.col("lsoa_code").isNotNull() & in_latest)
+        area_types.where(F.col("lsoa_code").isNotNull() & in_latest)
         .groupBy("lsoa_code", "crime_type")
         .agg(F.sum("crimes").cast("long").alias("crimes"))
     )
     return share_of_total(per, "crimes", ["lsoa_code"])
 
 
-def force_month_dashboard(a1: DataFrame) -> DataFrame:
+def force_month_dashboard(area_types: DataFrame) -> DataFrame:
     """Per force and month: crimes, the same month last year, change and national share."""
-    per = a1.groupBy("falls_within", "month").agg(F.sum("crimes").cast("long").alias("crimes"))
+    per = area_types.groupBy("falls_within", "month").agg(F.sum("crimes").cast("long").alias("crimes"))
     joined = with_prior(per, per, ["falls_within"], "month", "crimes", "ly_crimes")
     national = F.sum("crimes").over(Window.partitionBy("month"))
     return joined.select(
@@ -266,9 +266,9 @@ def force_month_dashboard(a1: DataFrame) -> DataFrame:
     )
 
 
-def type_month_vs_prior_year(a2: DataFrame) -> DataFrame:
+def type_month_vs_prior_year(month_types: DataFrame) -> DataFrame:
     """National crimes per type and month against the same month a year earlier."""
-    joined = with_prior(a2, a2, ["crime_type"], "month", "crimes", "ly_crimes")
+    joined = with_prior(month_types, month_types, ["crime_type"], "month", "crimes", "ly_crimes")
     return joined.select(
         "month", "crime_type", "crimes", "ly_crimes", *change_columns("crimes", "ly_crimes", "change", "change_pct")
     )
@@ -329,11 +329,11 @@ def searches_by_force_month(raw_searches: DataFrame, members: DataFrame) -> Data
 
 
 
-def area_rolling_three_months(a1: DataFrame) -> DataFrame:
+def area_rolling_three_months(area_types: DataFrame) -> DataFrame:
     """Crimes per mapped area, crime type and month with the sum over that month and the
     two before it; months without rows add nothing and are not filled in."""
     per = (
-        a1.where(F.col("lsoa_code").isNotNull())
+        area_types.where(F.col("lsoa_code").isNotNull())
         .groupBy("lsoa_code", "crime_type", "month")
         .agg(F.sum("crimes").cast("long").alias("crimes"))
         .withColumn("month_index", F.year("month") * 12 + F.month("month"))

@@ -1,15 +1,16 @@
 """The six aggregate marts over the crime fact table.
 
-A1  crimes per month, area code and name, force and crime type
-A2  national crimes per month and type, rolled up from A1
-A3  each force's share of the national crimes per month and type
-A4  crimes and mean map coordinate per area and month
-A5  each mapped area-month of the latest year against the same month a year earlier
-A6  year to date per mapped area against the same months a year earlier
+crimes_by_area_force_month_type  crimes per month, area code and name, force and type
+crimes_by_month_type             national crimes per month and type, rolled up
+force_share_by_month_type        each force's share of the national crimes per month and type
+crimes_by_area_month             crimes and mean map coordinate per area and month
+area_month_vs_prior_year         mapped area-months of the latest year against a year earlier
+area_ytd_vs_prior_year           year to date per mapped area against the same months a year earlier
 
 Counts use `count(crime_id)`: a row with no crime id belongs to its group but is not
-counted. Coarse marts are built from finer ones (A2 and A3 from A1, A5 from A4, A6
-from A5), so the fact table is aggregated only twice. Every aggregation is partial
+counted. Coarse marts are built from finer ones (national and force totals from the
+area-type counts, the yearly comparisons from the area-month counts), so the fact
+table is aggregated only twice. Every aggregation is partial
 on the map side, so a hot key (the NULL area) costs one combined row per task.
 """
 
@@ -26,29 +27,29 @@ A1_KEYS = ["month", "lsoa_code", "lsoa_name", "falls_within", "crime_type"]
 
 
 def crimes_by_area_force_month_type(fct: DataFrame) -> DataFrame:
-    """A1: crimes per (month, area code, area name, force, crime type), NULL a value."""
+    """Crimes per (month, area code, area name, force, crime type), NULL a value."""
     return fct.groupBy(*A1_KEYS).agg(F.count("crime_id").alias("crimes")).select(
         "crimes", *A1_KEYS
     )
 
 
-def crimes_by_month_type(a1: DataFrame) -> DataFrame:
-    """A2: national crimes per (month, crime type), summed from A1."""
-    return a1.groupBy("month", "crime_type").agg(
+def crimes_by_month_type(area_types: DataFrame) -> DataFrame:
+    """National crimes per (month, crime type), summed from the area-type counts."""
+    return area_types.groupBy("month", "crime_type").agg(
         F.sum("crimes").cast("long").alias("crimes")
     ).select("crimes", "month", "crime_type")
 
 
-def force_share_by_month_type(a1: DataFrame, a2: DataFrame) -> DataFrame:
-    """A3: each force's share of the national crimes per month and crime type.
+def force_share_by_month_type(area_types: DataFrame, month_types: DataFrame) -> DataFrame:
+    """Each force's share of the national crimes per month and crime type.
 
-    A1 is first collapsed to force grain, which is small (months x types x forces);
+    The area-type counts are first collapsed to force grain, which is small (months x types x forces);
     the national total for the same month and type is then looked up null-safely.
     """
-    forces = a1.groupBy("month", "crime_type", "falls_within").agg(
+    forces = area_types.groupBy("month", "crime_type", "falls_within").agg(
         F.sum("crimes").cast("long").alias("falls_within_crimes")
     )
-    national = a2.select(
+    national = month_types.select(
         F.col("month").alias("n_month"),
         F.col("crime_type").alias("n_type"),
         F.col("crimes").alias("total"),
@@ -71,7 +72,7 @@ def force_share_by_month_type(a1: DataFrame, a2: DataFrame) -> DataFrame:
 
 
 def crimes_by_area_month(fct: DataFrame) -> DataFrame:
-    """A4: crimes and exact mean coordinate (4 decimals) per (area code, month).
+    """Crimes and exact mean coordinate (4 decimals) per (area code, month).
 
     The mean covers every row with a coordinate, id-less and zeroed ones included,
     while the count covers rows with a crime id.
@@ -88,15 +89,15 @@ def latest_year(df: DataFrame, month: str = "month") -> int | None:
     return scalar(df, F.max(F.year(month)))
 
 
-def area_month_vs_prior_year(a4: DataFrame) -> DataFrame:
-    """A5: mapped area-months of the latest year against the same month a year earlier.
+def area_month_vs_prior_year(area_months: DataFrame) -> DataFrame:
+    """Mapped area-months of the latest year against the same month a year earlier.
 
-    The latest year comes from every A4 row, NULL area included, and becomes a
+    The latest year comes from every area-month row, NULL area included, and becomes a
     literal filter. Both sides of the self-join are cut to one year before the join.
     """
-    year = latest_year(a4)
+    year = latest_year(area_months)
     if year is None:
-        return a4.where(F.lit(False)).select(
+        return area_months.where(F.lit(False)).select(
             "lsoa_code",
             "month",
             F.col("crimes").alias("cy_crimes"),
@@ -106,7 +107,7 @@ def area_month_vs_prior_year(a4: DataFrame) -> DataFrame:
             "longitude",
             "latitude",
         )
-    mapped = a4.where(F.col("lsoa_code").isNotNull())
+    mapped = area_months.where(F.col("lsoa_code").isNotNull())
     cur = mapped.where(in_year("month", year))
     prior = mapped.where(in_year("month", year - 1))
     joined = with_prior(cur, prior, ["lsoa_code"], "month", "crimes", "ly_crimes")
@@ -121,9 +122,9 @@ def area_month_vs_prior_year(a4: DataFrame) -> DataFrame:
     )
 
 
-def comparison_period(a5: DataFrame) -> str | None:
-    """'F - L vs F' - L'' from the first and last A5 month over all rows."""
-    bounds = a5.agg(
+def comparison_period(month_vs_prior: DataFrame) -> str | None:
+    """'F - L vs F' - L'' from the first and last compared month over all rows."""
+    bounds = month_vs_prior.agg(
         year_month_text(F.min("month")).alias("f"),
         year_month_text(F.max("month")).alias("l"),
         year_month_text(F.add_months(F.min("month"), -12)).alias("pf"),
@@ -134,15 +135,15 @@ def comparison_period(a5: DataFrame) -> str | None:
     return f"{bounds['f']} - {bounds['l']} vs {bounds['pf']} - {bounds['pl']}"
 
 
-def area_ytd_vs_prior_year(a5: DataFrame) -> DataFrame:
-    """A6: year to date per mapped area against the same months a year earlier.
+def area_ytd_vs_prior_year(month_vs_prior: DataFrame) -> DataFrame:
+    """Year to date per mapped area against the same months a year earlier.
 
-    Sums A5, so a prior-year month with no current row is not counted. The change
-    is recomputed from the sums; the coordinate is the plain mean of A5's rounded
+    Sums the monthly comparison, so a prior-year month with no current row is not counted. The change
+    is recomputed from the sums; the coordinate is the plain mean of the monthly rounded
     values, rounded again. The period label is global and is attached as a literal.
     """
-    period = comparison_period(a5)
-    sums = a5.groupBy("lsoa_code").agg(
+    period = comparison_period(month_vs_prior)
+    sums = month_vs_prior.groupBy("lsoa_code").agg(
         F.sum("cy_crimes").cast("long").alias("cy_crimes"),
         F.sum("ly_crimes").cast("long").alias("ly_crimes"),
         exact_mean("longitude", as_decimal="decimal(10,4)").alias("longitude"),

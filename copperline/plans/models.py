@@ -2,8 +2,9 @@
 
 `CrimeModels` replays the loads of an archive's snapshots in publication order and
 materialises each model the first time it is asked for. Each table is rebuilt in
-full and read back, which cuts the lineage of the plans built on top of it: A4 is
-read three times by A5 and A5 twice by A6, so both are written once.
+full and read back, which cuts the lineage of the plans built on top of it: the
+area-month counts are read three times by the monthly comparison and that twice by
+the year-to-date one, so both are written once.
 """
 
 from __future__ import annotations
@@ -129,29 +130,29 @@ class CrimeModels:
 
     # ---- marts -----------------------------------------------------------------
     @cached_property
-    def a1(self) -> DataFrame:
+    def area_force_month_type(self) -> DataFrame:
         return self.warehouse.write(
             marts.crimes_by_area_force_month_type(self.fct_crimes), "crimes_by_area_force_month_type"
         )
 
     @cached_property
-    def a2(self) -> DataFrame:
-        return self.warehouse.write(marts.crimes_by_month_type(self.a1), "crimes_by_month_type")
+    def month_type(self) -> DataFrame:
+        return self.warehouse.write(marts.crimes_by_month_type(self.area_force_month_type), "crimes_by_month_type")
 
     @cached_property
-    def a3(self) -> DataFrame:
+    def force_share(self) -> DataFrame:
         return self.warehouse.write(
-            marts.force_share_by_month_type(self.a1, self.a2), "force_share_by_month_type"
+            marts.force_share_by_month_type(self.area_force_month_type, self.month_type), "force_share_by_month_type"
         )
 
     @cached_property
-    def a4(self) -> DataFrame:
+    def area_month(self) -> DataFrame:
         return self.warehouse.write(marts.crimes_by_area_month(self.fct_crimes), "crimes_by_area_month")
 
     @cached_property
-    def a5(self) -> DataFrame:
-        return self.warehouse.write(marts.area_month_vs_prior_year(self.a4), "area_month_vs_prior_year")
+    def area_month_vs_prior(self) -> DataFrame:
+        return self.warehouse.write(marts.area_month_vs_prior_year(self.area_month), "area_month_vs_prior_year")
 
     @cached_property
-    def a6(self) -> DataFrame:
-        return self.warehouse.write(marts.area_ytd_vs_prior_year(self.a5), "area_ytd_vs_prior_year")
+    def area_ytd(self) -> DataFrame:
+        return self.warehouse.write(marts.area_ytd_vs_prior_year(self.area_month_vs_prior), "area_ytd_vs_prior_year")

@@ -14,33 +14,33 @@ from copperline.operators.checks import ChecksFailed, run_checks
 from copperline.plans.models import CrimeModels
 from copperline.schemas import CRIME_TYPES
 
-A1 = "crimes_by_area_force_month_type"
-A2 = "crimes_by_month_type"
-A3 = "force_share_by_month_type"
-A4 = "crimes_by_area_month"
-A5 = "area_month_vs_prior_year"
-A6 = "area_ytd_vs_prior_year"
+BY_AREA_TYPE = "crimes_by_area_force_month_type"
+BY_MONTH_TYPE = "crimes_by_month_type"
+FORCE_SHARE = "force_share_by_month_type"
+BY_AREA_MONTH = "crimes_by_area_month"
+MONTH_VS_PRIOR = "area_month_vs_prior_year"
+YEAR_TO_DATE = "area_ytd_vs_prior_year"
 
 # (model, check, columns, accepted values) for every declared assertion.
 DECLARED_CHECKS: list[tuple] = [
     ("fct_crimes", "unique", ["id"], None),
     ("fct_crimes", "not_null", ["id"], None),
-    (A1, "unique_combination", ["month", "falls_within", "lsoa_code", "crime_type", "lsoa_name"], None),
-    (A1, "not_null", ["crime_type"], None),
-    (A1, "accepted_values", ["crime_type"], CRIME_TYPES),
-    (A1, "not_null", ["month"], None),
-    (A2, "unique_combination", ["month", "crime_type"], None),
-    (A2, "not_null", ["crime_type"], None),
-    (A2, "accepted_values", ["crime_type"], CRIME_TYPES),
-    (A2, "not_null", ["month"], None),
-    (A4, "unique_combination", ["lsoa_code", "month"], None),
-    (A4, "not_null", ["month"], None),
-    (A5, "unique_combination", ["lsoa_code", "month"], None),
-    (A5, "not_null", ["month"], None),
-    (A6, "unique_combination", ["lsoa_code"], None),
-    (A6, "not_null", ["lsoa_code"], None),
-    (A6, "not_null", ["longitude"], None),
-    (A6, "not_null", ["latitude"], None),
+    (BY_AREA_TYPE, "unique_combination", ["month", "falls_within", "lsoa_code", "crime_type", "lsoa_name"], None),
+    (BY_AREA_TYPE, "not_null", ["crime_type"], None),
+    (BY_AREA_TYPE, "accepted_values", ["crime_type"], CRIME_TYPES),
+    (BY_AREA_TYPE, "not_null", ["month"], None),
+    (BY_MONTH_TYPE, "unique_combination", ["month", "crime_type"], None),
+    (BY_MONTH_TYPE, "not_null", ["crime_type"], None),
+    (BY_MONTH_TYPE, "accepted_values", ["crime_type"], CRIME_TYPES),
+    (BY_MONTH_TYPE, "not_null", ["month"], None),
+    (BY_AREA_MONTH, "unique_combination", ["lsoa_code", "month"], None),
+    (BY_AREA_MONTH, "not_null", ["month"], None),
+    (MONTH_VS_PRIOR, "unique_combination", ["lsoa_code", "month"], None),
+    (MONTH_VS_PRIOR, "not_null", ["month"], None),
+    (YEAR_TO_DATE, "unique_combination", ["lsoa_code"], None),
+    (YEAR_TO_DATE, "not_null", ["lsoa_code"], None),
+    (YEAR_TO_DATE, "not_null", ["longitude"], None),
+    (YEAR_TO_DATE, "not_null", ["latitude"], None),
 ]
 
 # Models in build order with the models each reads.
@@ -48,24 +48,24 @@ BUILD_ORDER: list[tuple[str, list[str]]] = [
     ("fct_crimes", []),
     ("fct_outcomes", []),
     ("fct_stop_and_search", []),
-    (A1, ["fct_crimes"]),
-    (A2, [A1]),
-    (A3, [A1, A2]),
-    (A4, ["fct_crimes"]),
-    (A5, [A4]),
-    (A6, [A5]),
+    (BY_AREA_TYPE, ["fct_crimes"]),
+    (BY_MONTH_TYPE, [BY_AREA_TYPE]),
+    (FORCE_SHARE, [BY_AREA_TYPE, BY_MONTH_TYPE]),
+    (BY_AREA_MONTH, ["fct_crimes"]),
+    (MONTH_VS_PRIOR, [BY_AREA_MONTH]),
+    (YEAR_TO_DATE, [MONTH_VS_PRIOR]),
 ]
 
 _MODEL_ATTR = {
     "fct_crimes": "fct_crimes",
     "fct_outcomes": "fct_outcomes",
     "fct_stop_and_search": "fct_stop_and_search",
-    A1: "a1",
-    A2: "a2",
-    A3: "a3",
-    A4: "a4",
-    A5: "a5",
-    A6: "a6",
+    BY_AREA_TYPE: "area_force_month_type",
+    BY_MONTH_TYPE: "month_type",
+    FORCE_SHARE: "force_share",
+    BY_AREA_MONTH: "area_month",
+    MONTH_VS_PRIOR: "area_month_vs_prior",
+    YEAR_TO_DATE: "area_ytd",
 }
 
 

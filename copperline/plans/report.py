@@ -1,6 +1,6 @@
 """The year-to-date change report: map rows, headline figures and coverage.
 
-The report is drawn from A6; only these small result tables would ever reach a
+The report is drawn from the year-to-date comparison; only these small result tables would ever reach a
 renderer, never the facts.
 """
 
@@ -23,9 +23,9 @@ COVERAGE_MISSING = "Missing LSOA code"
 COVERAGE_MAPPED = "Mapped"
 
 
-def change_map_rows(a6: DataFrame, min_baseline: int = MIN_BASELINE) -> DataFrame:
-    """A6 areas with at least `min_baseline` prior-year crimes; change clamped for colour."""
-    return a6.where(F.col("ly_crimes") >= min_baseline).select(
+def change_map_rows(ytd: DataFrame, min_baseline: int = MIN_BASELINE) -> DataFrame:
+    """Year-to-date areas with at least `min_baseline` prior-year crimes; change clamped for colour."""
+    return ytd.where(F.col("ly_crimes") >= min_baseline).select(
         "lsoa_code",
         "cy_crimes",
         "ly_crimes",

@@ -47,12 +47,12 @@ def export_marts(models, url: str, properties: dict[str, str] | None = None) ->
     export_tables(
         {
             "fct_crimes": models.fct_crimes,
-            "crimes_by_area_force_month_type": models.a1,
-            "crimes_by_month_type": models.a2,
-            "force_share_by_month_type": models.a3,
-            "crimes_by_area_month": models.a4,
-            "area_month_vs_prior_year": models.a5,
-            "area_ytd_vs_prior_year": models.a6,
+            "crimes_by_area_force_month_type": models.area_force_month_type,
+            "crimes_by_month_type": models.month_type,
+            "force_share_by_month_type": models.force_share,
+            "crimes_by_area_month": models.area_month,
+            "area_month_vs_prior_year": models.area_month_vs_prior,
+            "area_ytd_vs_prior_year": models.area_ytd,
         },
         url,
         properties,

@@ -44,23 +44,23 @@ def fct(spark):
 
 
 def test_a1_a2_totals(fct):
-    a1 = marts.crimes_by_area_force_month_type(fct)
-    a2 = marts.crimes_by_month_type(a1)
-    assert a1.count() == 10 and a2.count() == 7
-    assert sum(r["crimes"] for r in a1.collect()) == 9
-    assert sum(r["crimes"] for r in a2.collect()) == 9
+    area_types = marts.crimes_by_area_force_month_type(fct)
+    month_types = marts.crimes_by_month_type(area_types)
+    assert area_types.count() == 10 and month_types.count() == 7
+    assert sum(r["crimes"] for r in area_types.collect()) == 9
+    assert sum(r["crimes"] for r in month_types.collect()) == 9
 
 
 def test_a3_shares(fct):
-    a1 = marts.crimes_by_area_force_month_type(fct)
-    a3 = marts.force_share_by_month_type(a1, marts.crimes_by_month_type(a1)).collect()
-    assert len(a3) == 9
-    jan = {r["falls_within"]: (r["total_crimes"], r["crime_proportion"]) for r in a3
+    area_types = marts.crimes_by_area_force_month_type(fct)
+    shares = marts.force_share_by_month_type(area_types, marts.crimes_by_month_type(area_types)).collect()
+    assert len(shares) == 9
+    jan = {r["falls_within"]: (r["total_crimes"], r["crime_proportion"]) for r in shares
            if r["month"] == date(2026, 1, 1) and r["crime_type"] == "Burglary"}
     assert jan == {"North": (4, 0.25), "South": (4, 0.5), PSNI: (4, 0.25)}
-    asb = [r for r in a3 if r["crime_type"] == ASB]
+    asb = [r for r in shares if r["crime_type"] == ASB]
     assert len(asb) == 2 and all(r["total_crimes"] == 0 and r["crime_proportion"] == 0 for r in asb)
-    others = [r for r in a3 if r["crime_type"] != ASB and not (r["month"] == date(2026, 1, 1) and r["crime_type"] == "Burglary")]
+    others = [r for r in shares if r["crime_type"] != ASB and not (r["month"] == date(2026, 1, 1) and r["crime_type"] == "Burglary")]
     assert len(others) == 4 and all(r["crime_proportion"] == 1.0 for r in others)
 
 
@@ -80,9 +80,9 @@ def test_a4_rounding_and_null_area(fct):
 
 
 def test_a5_missing_is_not_zero(fct):
-    a5 = marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct))
+    month_vs_prior = marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct))
     got = {(r["lsoa_code"], r["month"].isoformat()): (r["cy_crimes"], r["ly_crimes"], r["crime_change"], r["crime_change_pct"])
-           for r in a5.collect()}
+           for r in month_vs_prior.collect()}
     assert got == {
         ("A", "2026-01-01"): (1, 2, -1, -0.5),
         ("A", "2026-03-01"): (1, None, None, None),
@@ -92,22 +92,22 @@ def test_a5_missing_is_not_zero(fct):
 
 
 def test_a6_year_to_date(fct):
-    a6 = marts.area_ytd_vs_prior_year(marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct))).collect()
+    ytd = marts.area_ytd_vs_prior_year(marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct))).collect()
     got = {r["lsoa_code"]: (r["cy_crimes"], r["ly_crimes"], r["crime_change"], r["crime_change_pct"], r["longitude"], r["latitude"])
-           for r in a6}
+           for r in ytd}
     assert got == {
         "A": (2, 2, 0, 0.0, -1.0003, 52.0003),
         "B": (1, 0, 1, None, -2.0, 53.0),
         "C": (1, None, None, None, -3.0, 54.0),
     }
-    assert {r["comparison_period"] for r in a6} == {"2026-01 - 2026-03 vs 2025-01 - 2025-03"}
+    assert {r["comparison_period"] for r in ytd} == {"2026-01 - 2026-03 vs 2025-01 - 2025-03"}
 
 
 def test_report_and_coverage(fct):
-    a6 = marts.area_ytd_vs_prior_year(marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct)))
-    assert report.change_map_rows(a6).count() == 0
-    assert report.report_headlines(report.change_map_rows(a6)).count() == 0
-    head = report.report_headlines(report.change_map_rows(a6, min_baseline=1)).collect()
+    ytd = marts.area_ytd_vs_prior_year(marts.area_month_vs_prior_year(marts.crimes_by_area_month(fct)))
+    assert report.change_map_rows(ytd).count() == 0
+    assert report.report_headlines(report.change_map_rows(ytd)).count() == 0
+    head = report.report_headlines(report.change_map_rows(ytd, min_baseline=1)).collect()
     assert [(r["areas_mapped"], r["areas_fewer"], r["areas_more"]) for r in head] == [(1, 0, 0)]
     cov = {r["category"]: r["crimes"] for r in report.coverage_split(fct, structural_force=PSNI).collect()}
     assert cov == {"Mapped": 9, "Northern Ireland (no LSOA geography)": 1, "Missing LSOA code": 1}
@@ -115,9 +115,9 @@ def test_report_and_coverage(fct):
 
 def test_latest_year_comes_from_unmapped_rows_too(spark):
     rows = CRIMES + [(12, "z12", "2027-01", "South", None, "Burglary", "-2.0000", "53.0000")]
-    a5 = marts.area_month_vs_prior_year(marts.crimes_by_area_month(_fct(spark, rows)))
-    assert a5.count() == 0
-    assert marts.area_ytd_vs_prior_year(a5).count() == 0
+    month_vs_prior = marts.area_month_vs_prior_year(marts.crimes_by_area_month(_fct(spark, rows)))
+    assert month_vs_prior.count() == 0
+    assert marts.area_ytd_vs_prior_year(month_vs_prior).count() == 0
 
 
 def test_figures_text_thousands(spark):

@@ -33,9 +33,9 @@ def test_approx_distinct_within_five_percent(spark, folder):
 
 
 def test_approx_quantiles_rank_within_one_percent(spark, folder):
-    a1 = jobs.crimes_by_area_force_month_type(spark, folder).collect()
+    area_types = jobs.crimes_by_area_force_month_type(spark, folder).collect()
     sums = defaultdict(int)
-    for r in a1:
+    for r in area_types:
         if r["lsoa_code"] is not None:
             sums[(r["falls_within"], r["lsoa_code"], r["month"])] += r["crimes"]
     samples = defaultdict(list)

@@ -94,5 +94,5 @@ def test_marts_from_refreshed_store_match_replay(spark, data_root, scratch):
     built = CrimeModels.from_store(spark, archive, store, Warehouse(spark, f"{scratch}/marts"))
     replayed = CrimeModels(spark, archive, Warehouse(spark, f"{scratch}/replay"))
     rows = lambda df: sorted(tuple(r) for r in df.fillna(0).fillna("").collect())
-    assert rows(built.a6) == rows(replayed.a6)
-    assert rows(built.a1) == rows(replayed.a1)
+    assert rows(built.area_ytd) == rows(replayed.area_ytd)
+    assert rows(built.area_force_month_type) == rows(replayed.area_force_month_type)
