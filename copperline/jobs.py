@@ -404,3 +404,9 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling crimes per mapped area and crime type."""
     return dashboards.area_rolling_three_months(models(spark, data_dir).area_force_month_type)
+
+
+def crime_outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force and crime month: the share of crime ids that have received any outcome."""
+    m = models(spark, data_dir)
+    return outcomes.crime_outcome_coverage(m.fct_crimes, m.fct_outcomes)

@@ -64,3 +64,24 @@ def outcome_type_mix_by_force_month(outcomes: DataFrame) -> DataFrame:
     )
     total = F.sum("outcomes").over(Window.partitionBy("falls_within", "month"))
     return counts.withColumn("share", share(F.col("outcomes"), total))
+
+
+def crime_outcome_coverage(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per force and crime month: distinct crime ids, how many have any outcome so far, share.
+
+    Both sides are reduced to distinct ids before the join on the id (a hash, so the
+    shuffle spreads evenly whichever force holds most rows).
+    """
+    crime_ids = crimes.where(F.col("crime_id").isNotNull()).select("falls_within", "month", "crime_id").distinct()
+    with_outcome = (
+        outcomes.where(F.col("crime_id").isNotNull())
+        .select(F.col("crime_id").alias("outcome_id"))
+        .distinct()
+        .withColumn("has_outcome", F.lit(True))
+    )
+    flagged = crime_ids.join(with_outcome, crime_ids["crime_id"] == with_outcome["outcome_id"], "left")
+    per = flagged.groupBy("falls_within", "month").agg(
+        F.count(F.lit(1)).alias("crime_ids"),
+        F.count_if(F.col("has_outcome").isNotNull()).alias("with_outcome"),
+    )
+    return per.withColumn("share", share(F.col("with_outcome"), F.col("crime_ids")))

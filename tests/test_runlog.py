@@ -12,6 +12,7 @@ def _log(spark, rows):
     )
 
 
+# An invented run history: a failure, a manual re-run of an older date, a download failure.
 HISTORY = [
     (1, (2026, 4, 25), "success", None, (2026, 4, 29)),
     (2, (2026, 5, 27), "failure", "2026-05: bad", (2026, 5, 31)),
