@@ -2,13 +2,16 @@
 
 Commands:
   build     build facts and marts with their checks; exit 1 when a check fails
-  refresh   run the monthly refresh for a publication date (default: newest snapshot)
-            into the warehouse folder given by `copperline.warehouse.dir`; exit 1 on failure
+  refresh   run the monthly refresh for a publication date into the warehouse folder
+            given by `copperline.warehouse.dir`; exit 1 on failure. The archive is a
+            folder of archive tables (date defaults to its newest snapshot), a snapshot
+            zip, or a folder of extracted month folders (date required for both)
   report    print the report's headline figures
 """
 
 from __future__ import annotations
 
+import os
 import sys
 from datetime import date
 
@@ -17,7 +20,9 @@ from pyspark.sql import SparkSession
 from copperline import jobs
 from copperline.operators.checks import ChecksFailed
 from copperline.plans import quality, refresh
+from copperline.sources.csv_archive import read_csv_archive
 from copperline.sources.tables import read_archive, read_run_log
+from copperline.sources.zip_archive import read_zip_archive
 from copperline.warehouse import WAREHOUSE_CONF, Warehouse, shared_dir
 
 
@@ -37,11 +42,22 @@ def main(argv: list[str]) -> int:
             return 1
         return 0
     if command == "refresh":
-        archive = read_archive(spark, data_dir)
-        publication = date.fromisoformat(argv[2]) if len(argv) > 2 else jobs.newest_publication(spark, data_dir)
+        given = date.fromisoformat(argv[2]) if len(argv) > 2 else None
+        history = None
+        if data_dir.endswith(".zip"):
+            archive = read_zip_archive(spark, data_dir, given)
+        elif os.path.exists(os.path.join(data_dir, "archive_files.parquet")) or "://" in data_dir:
+            archive = read_archive(spark, data_dir)
+            given = given or jobs.newest_publication(spark, data_dir)
+            history = read_run_log(spark, data_dir)
+        else:
+            archive = read_csv_archive(spark, data_dir, given)
+        if given is None:
+            print("a publication date is needed for this archive", file=sys.stderr)
+            return 2
         root = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/copperline/store"
         store = refresh.RawStore(spark, Warehouse(spark, root))
-        result = refresh.refresh(spark, archive, store, publication, history=read_run_log(spark, data_dir))
+        result = refresh.refresh(spark, archive, store, given, history=history)
         print(f"{result.publication_date}: {result.status} (run {result.run_id})")
         return 1 if result.status == "failure" else 0
     jobs.report_figures_text(spark, data_dir).show(truncate=False)

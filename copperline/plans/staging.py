@@ -11,13 +11,6 @@ from pyspark.sql import DataFrame
 
 from copperline.functions import month_start, parse_flag, utc_date, utc_instant, utc_time
 
-SEARCH_FLAGS = (
-    "part_of_policing_operation",
-    "outcome_linked_to_object_of_search",
-    "removal_of_more_than_outer_clothing",
-)
-
-
 def stg_crimes(raw_crimes: DataFrame) -> DataFrame:
     return raw_crimes.select(
         "id",
