@@ -279,6 +279,12 @@ def _raw_projection(dataset: str, load_time: Column) -> list[Column]:
     return cols
 
 
+def file_span(files: DataFrame) -> tuple[int, tuple[int, int] | None]:
+    """(number of files, (smallest, largest) file id or None when empty), in one pass."""
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    return row["n"], (None if row["n"] == 0 else (row["lo"], row["hi"]))
+
+
 def kept_files(members: DataFrame, kept: DataFrame) -> DataFrame:
     """The member files whose lines the raw tables hold, with dataset and folder month."""
     return members.join(kept, ["snapshot", "source_month"]).select(
@@ -291,14 +297,20 @@ def loaded_rows(
     files: DataFrame,
     dataset: str,
     load_time: Column | None = None,
+    id_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """A raw table's rows: the lines of `files` (see `kept_files`) for `dataset`.
 
     `id` packs the member id and line number, so it is unique and the same on every
     reload. `files` grows with the number of members, not rows; callers broadcast it
-    after checking its size, so the row table is never shuffled.
+    after checking its size, so the row table is never shuffled. `id_range`, the
+    smallest and largest kept member id, becomes a filter pushed into the scan, so
+    row groups of members outside it are skipped by their statistics.
     """
     load_time = F.current_timestamp() if load_time is None else load_time
     chosen = files.where(F.col("dataset") == dataset).select("file_id", "source_month")
-    rows = archive.rows(dataset).join(chosen, "file_id")
+    lines = archive.rows(dataset)
+    if id_range is not None:
+        lines = lines.where(F.col("file_id").between(id_range[0], id_range[1]))
+    rows = lines.join(chosen, "file_id")
     return rows.select(*_raw_projection(dataset, load_time))

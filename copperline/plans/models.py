@@ -72,7 +72,8 @@ class CrimeModels:
         files = ingest.kept_files(self.members, self.kept)
         written = self.warehouse.write(files, "loaded_files")
         # One row per member file: bounded by the archive's file count, checked here once.
-        if written.count() <= BROADCAST_FILES:
+        n, self.loaded_span = ingest.file_span(written)
+        if n <= BROADCAST_FILES:
             written = F.broadcast(written)
         return written
 
@@ -91,8 +92,9 @@ class CrimeModels:
             return self._given_raw
         out = {}
         for ds, name in RAW_TABLE_NAMES.items():
+            files = self.loaded_files
             rows = ingest.loaded_rows(
-                self.archive, self.loaded_files, ds, F.lit(self.load_time).cast("timestamp")
+                self.archive, files, ds, F.lit(self.load_time).cast("timestamp"), self.loaded_span
             )
             out[ds] = self.warehouse.write(
                 rows, name, partition_by=["source_month"], schema=RAW_SCHEMAS[ds]

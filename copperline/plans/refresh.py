@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from copperline.operators.joins import broadcast_if_bounded
 from copperline.plans import ingest, runlog
 from copperline.schemas import RAW_SCHEMAS, RUN_LOG
 from copperline.sources.tables import Archive
@@ -41,6 +40,9 @@ RAW_TABLES = {
     "stop_and_search": "raw_stop_and_search",
 }
 
+# Member files above which a run's file list is shuffled instead of broadcast.
+BROADCAST_FILES = 2_000_000
+
 VERSIONS = "month_versions"
 RUN_LOG_TABLE = "run_log"
 
@@ -138,9 +140,10 @@ def refresh(
     files = runs.write(files, f"runs/{publication_date}/files")
     load_time = F.lit(run_time).cast("timestamp")
     key = load_key(run_id, publication_date)
-    files = broadcast_if_bounded(files)
+    n_files, span = ingest.file_span(files)
+    files = F.broadcast(files) if n_files <= BROADCAST_FILES else files
     for dataset in RAW_TABLES:
-        rows = ingest.loaded_rows(archive, files, dataset, load_time)
+        rows = ingest.loaded_rows(archive, files, dataset, load_time, span)
         store.write_run(rows, dataset, key)
     # Switch the passing months to this run's rows in all three tables at once.
     (

@@ -30,9 +30,11 @@ def test_no_python_in_plans(spark, folder, name):
 
 def test_line_scan_joins_broadcast_file_list(spark, folder):
     m = jobs.models(spark, folder)
-    plan = _plan(ingest.loaded_rows(m.archive, m.loaded_files, "street"))
+    files = m.loaded_files
+    plan = _plan(ingest.loaded_rows(m.archive, files, "street", id_range=m.loaded_span))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(file_id," in plan and "LessThanOrEqual(file_id," in plan
 
 
 def test_latest_year_prunes_month_partitions(spark, folder):
