@@ -81,8 +81,10 @@ class IncrementalLoad:
         )
         files = self.warehouse.write(ingest.kept_files(members, passing), f"decisions/{snapshot}/files")
         key = load_key(order, snapshot)
+        _, span = ingest.file_span(files)
+        files = broadcast_if_bounded(files)
         for dataset in ("street", "outcomes", "stop_and_search"):
-            rows = ingest.loaded_rows(archive, broadcast_if_bounded(files), dataset, F.current_timestamp())
+            rows = ingest.loaded_rows(archive, files, dataset, F.current_timestamp(), span)
             self.store.write_run(rows, dataset, key)
         (
             passing.select("source_month", F.lit(key).cast("long").alias("load_id"), "snapshot")

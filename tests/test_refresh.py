@@ -96,3 +96,19 @@ def test_marts_from_refreshed_store_match_replay(spark, data_root, scratch):
     rows = lambda df: sorted(tuple(r) for r in df.fillna(0).fillna("").collect())
     assert rows(built.area_ytd) == rows(replayed.area_ytd)
     assert rows(built.area_force_month_type) == rows(replayed.area_force_month_type)
+
+
+def test_registered_refresh_matches_replay_on_tables(spark, data_root):
+    from copperline import jobs
+
+    folder = f"{data_root}/sf0.01"
+    got = {r["source_month"]: (r["from_snapshot"], r["street_rows"], r["outcome_rows"], r["search_rows"])
+           for r in jobs.monthly_refresh(spark, folder).collect()}
+    m = jobs.models(spark, folder)
+    kept = {r["source_month"]: r["snapshot"] for r in m.kept.collect()}
+    counts = {}
+    for ds, i in (("street", 0), ("outcomes", 1), ("stop_and_search", 2)):
+        for r in m.raw(ds).groupBy("source_month").count().collect():
+            counts.setdefault(r["source_month"], [0, 0, 0])[i] = r["count"]
+    want = {month: (kept[month], *c) for month, c in counts.items()}
+    assert got == want
