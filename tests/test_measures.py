@@ -125,3 +125,26 @@ def test_a1_total_and_share_invariants(spark, folder):
         if r["total_crimes"] > 0:
             totals[(r["month"], r["crime_type"])] += r["crime_proportion"]
     assert all(abs(v - 1) < 1e-9 for v in totals.values())
+
+
+def test_forecast_with_one_two_and_three_months(spark):
+    from datetime import date as d
+
+    from copperline.plans import dashboards
+
+    # Invented force totals: one force with a single month, one with two, one with three.
+    rows = [
+        (1, d(2026, 1, 1), None, None, "One", "Drugs"),
+        (4, d(2026, 1, 1), None, None, "Two", "Drugs"),
+        (6, d(2026, 2, 1), None, None, "Two", "Drugs"),
+        (1, d(2026, 1, 1), None, None, "Three", "Drugs"),
+        (2, d(2026, 2, 1), None, None, "Three", "Drugs"),
+        (4, d(2026, 3, 1), None, None, "Three", "Drugs"),
+    ]
+    a1 = spark.createDataFrame(rows, "crimes long, month date, lsoa_code string, lsoa_name string, falls_within string, crime_type string")
+    got = {(r["falls_within"], r["month"]): r for r in dashboards.crime_forecast(a1, horizon=2).collect()}
+    assert len(got) == 6
+    one, two, three = got[("One", d(2026, 4, 1))], got[("Two", d(2026, 4, 1))], got[("Three", d(2026, 4, 1))]
+    assert one["forecast"] is None and one["lower"] is None
+    assert two["forecast"] == pytest.approx(10.0) and two["lower"] is None and two["upper"] is None
+    assert three["forecast"] == pytest.approx(16 / 3) and three["lower"] < three["forecast"] < three["upper"]
