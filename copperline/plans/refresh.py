@@ -82,7 +82,11 @@ class RawStore:
             F.max("load_id").alias("load_id"), F.max_by("snapshot", "load_id").alias("snapshot")
         )
 
-    def table(self, dataset: str) -> DataFrame:
+    def current_keys(self) -> list[str]:
+        """`month/load` keys of the current versions (one per month, so a short list)."""
+        return [f"{r['source_month']}/{r['load_id']}" for r in self.versions().collect()]
+
+    def table(self, dataset: str, current: list[str] | None = None) -> DataFrame:
         """A raw table as readers see it: every month at its current version.
 
         The version list has one row per month, so it becomes a literal partition
@@ -91,7 +95,7 @@ class RawStore:
         name = RAW_TABLES[dataset]
         schema = RAW_SCHEMAS[dataset]
         columns = [f.name for f in schema.fields]
-        current = [f"{r['source_month']}/{r['load_id']}" for r in self.versions().collect()]
+        current = self.current_keys() if current is None else current
         if not current or not self.warehouse.exists(name):
             return self.spark.createDataFrame([], schema)
         stored = StructType(schema.fields + [StructField("load_id", LongType())])
@@ -127,7 +131,6 @@ def refresh(
 
     members = ingest.classify_members(archive.files).where(F.col("snapshot") == F.lit(publication_date))
     runs = store.warehouse
-    members = runs.write(members, f"runs/{publication_date}/members")
     verdicts = runs.write(
         ingest.month_verdicts(archive, members, as_of=publication_date).where(
             F.col("snapshot") == F.lit(publication_date)
@@ -164,8 +167,9 @@ def refresh(
 def month_holdings(store: RawStore) -> DataFrame:
     """Per folder month holding rows in any raw table: rows per table and the snapshot kept."""
     counts = []
+    current = store.current_keys()
     for dataset, col in (("street", "street_rows"), ("outcomes", "outcome_rows"), ("stop_and_search", "search_rows")):
-        per = store.table(dataset).groupBy("source_month").agg(F.count(F.lit(1)).alias("n"))
+        per = store.table(dataset, current).groupBy("source_month").agg(F.count(F.lit(1)).alias("n"))
         counts.append(per.withColumn("which", F.lit(col)))
     union = counts[0].unionByName(counts[1]).unionByName(counts[2])
     totals = union.groupBy("source_month").agg(
