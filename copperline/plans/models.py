@@ -67,15 +67,22 @@ class CrimeModels:
         return ingest.kept_months(self.verdicts)
 
     @cached_property
-    def loaded_files(self) -> DataFrame:
-        """Members whose lines the raw tables hold: each month's kept snapshot."""
+    def _loaded(self) -> tuple[DataFrame, tuple[int, int] | None]:
         files = ingest.kept_files(self.members, self.kept)
         written = self.warehouse.write(files, "loaded_files")
         # One row per member file: bounded by the archive's file count, checked here once.
-        n, self.loaded_span = ingest.file_span(written)
-        if n <= BROADCAST_FILES:
-            written = F.broadcast(written)
-        return written
+        n, span = ingest.file_span(written)
+        return (F.broadcast(written) if n <= BROADCAST_FILES else written), span
+
+    @property
+    def loaded_files(self) -> DataFrame:
+        """Members whose lines the raw tables hold: each month's kept snapshot."""
+        return self._loaded[0]
+
+    @property
+    def loaded_span(self) -> tuple[int, int] | None:
+        """Smallest and largest member id of `loaded_files`, None when it is empty."""
+        return self._loaded[1]
 
     def raw(self, dataset: str) -> DataFrame:
         return self._raw[dataset]
