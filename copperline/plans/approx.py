@@ -55,6 +55,8 @@ def approx_hotspot_points(crimes: DataFrame, support: float = 0.001) -> DataFram
     located = crimes.where(lon.isNotNull() & lat.isNotNull() & ~((lon == 0) & (lat == 0)))
     total = scalar(located, F.count(F.lit(1))) or 0
     per_point = located.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
-    return per_point.where(F.col("n") >= F.lit(support * total)).select(
+    # The threshold in whole parts per million, compared in integers.
+    ppm = round(support * 1_000_000)
+    return per_point.where(F.col("n") * F.lit(1_000_000) >= F.lit(ppm * total)).select(
         "longitude", "latitude", F.col("n").cast("double").alias("approx_records")
     )

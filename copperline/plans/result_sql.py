@@ -62,8 +62,12 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _BUILDING_BLOCKS)
 
 
+def with_views(select: str) -> str:
+    """`select` (a query over the shared views) as one statement with the views as CTEs."""
+    ctes = ",\n".join(f"{v} AS (\n{_body(v)}\n)" for v in VIEWS)
+    return f"WITH {ctes}\nSELECT * FROM ({select}) AS result"
+
+
 def statement(name: str) -> str:
     """One DuckDB statement for query `name`, with every shared view as a CTE."""
-    ctes = ",\n".join(f"{v} AS (\n{_body(v)}\n)" for v in VIEWS)
-    final = name if name in VIEWS else f"({_body(name)})"
-    return f"WITH {ctes}\nSELECT * FROM {final} AS result"
+    return with_views(f"SELECT * FROM {name}" if name in VIEWS else _body(name))
