@@ -30,11 +30,13 @@ VIEWS = [
     "fct_stop_and_search",
     "crimes_by_area_force_month_type",
     "crimes_by_month_type",
+    "force_share_by_month_type",
     "crimes_by_area_month",
     "area_month_vs_prior_year",
     "area_ytd_vs_prior_year",
     "change_map_rows",
     "report_headlines",
+    "mart_checks",
 ]
 
 # Views that exist only as building blocks and are not query results.
