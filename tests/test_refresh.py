@@ -112,3 +112,14 @@ def test_registered_refresh_matches_replay_on_tables(spark, data_root):
             counts.setdefault(r["source_month"], [0, 0, 0])[i] = r["count"]
     want = {month: (kept[month], *c) for month, c in counts.items()}
     assert got == want
+
+
+def test_store_reads_only_current_partitions(spark, scratch):
+    archive = _archive(spark, scratch)
+    store = refresh.RawStore(spark, Warehouse(spark, f"{scratch}/store"))
+    refresh.replay(spark, archive, store)
+    plan = store.table("street")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "concat_ws" in plan
+    # Two loads were written for 2026-01 and 2026-03; only the newer one is read.
+    files = store.table("street").select(F.input_file_name().alias("f")).distinct().collect()
+    assert len(files) == 3 and all(str(refresh.load_key(2, NEW)) in r["f"] or "2026-02" in r["f"] for r in files)
