@@ -62,7 +62,7 @@ def raw_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and window month: whether the month can load, and why not."""
-    return ingest.month_verdicts(read_archive(spark, data_dir))
+    return models(spark, data_dir).verdicts
 
 
 def load_street_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
