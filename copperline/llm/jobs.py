@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copperline.llm import pieces, token_counts
+from copperline.llm import language_model, line_dedup, pieces, token_counts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, with a round-trip check."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels outside the held-out fold."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_documents(docs, table(spark, data_dir, "labels")).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model of the training folds."""
+    return language_model.score_documents(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the runs of lines that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))

@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
+from copperline.llm.storage import extended
 from copperline.llm.words import slices, utf8_bytes
 
 MARKER = "▁"
@@ -188,7 +189,5 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
                 [*batch.columns, *columns], names=[*batch.schema.names, *added]
             )
 
-    schema = kept.schema
-    for name, kind in zip(added, ("array<int>", "long", "boolean")):
-        schema = schema.add(name, kind)
-    return kept.mapInArrow(encoded, schema)
+    fields = "piece_ids array<int>, n_pieces long, round_trip boolean"
+    return kept.mapInArrow(encoded, extended(kept, fields))
