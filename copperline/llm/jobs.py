@@ -9,7 +9,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copperline.llm import language_model, line_dedup, pieces, token_counts, toxicity
+from copperline.llm import (
+    decontamination,
+    language_model,
+    license_scan,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    pieces,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +56,26 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document less the runs of lines that stand earlier in the corpus."""
     return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, and where."""
+    return decontamination.benchmark_overlaps(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    )
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document (3-word shingles, similarity 0.9)."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose number is divisible by 20."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
