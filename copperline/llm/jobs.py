@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copperline.llm import (
     decontamination,
@@ -17,6 +18,7 @@ from copperline.llm import (
     near_duplicates,
     neighbours,
     pieces,
+    repeated_strings,
     token_counts,
     toxicity,
 )
@@ -79,3 +81,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every vector whose number is divisible by 20."""
     vectors = table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all strings of 200 bytes found twice leaves of each document."""
+    cut = repeated_strings.remove_repeated_strings(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

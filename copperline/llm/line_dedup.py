@@ -28,7 +28,7 @@ from copperline.llm.words import slices, word_hashes
 
 GRAM_BYTES = 60
 RUN_BYTES = 120
-PLACE = ["doc_id", "text_key"]
+PLACE = ["doc_id", "_text_key"]
 
 
 def _line_ends(data: bytes) -> tuple[list[int], list[int]]:
@@ -96,26 +96,26 @@ PLACES = pa.schema(
     + [(c, pa.list_(pa.int64())) for c in ("before", "after")]
 )
 PLACES_SQL = (
-    "gram long, doc_id long, text_key long, start long, stop long, "
+    "gram long, doc_id long, _text_key long, start long, stop long, "
     "before array<long>, after array<long>"
 )
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key (xxhash64 of the text) and the runs of lines that stand earlier elsewhere."""
+    """doc_id, _text_key (xxhash64 of the text) and the runs of lines that stand earlier elsewhere."""
     texts = documents.where("text is not null and doc_id is not null")
-    texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = texts.select("doc_id", F.xxhash64("text").alias("_text_key"), "text")
     places = written(texts.mapInArrow(_places, PLACES_SQL), "line-places")
-    place = F.struct("doc_id", "text_key", "start", "before", "after")
+    place = F.struct("doc_id", "_text_key", "start", "before", "after")
     first = places.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     first = written(first.where("n > 1").drop("n"), "first-places")
-    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text_key") == F.col("first._text_key"))
     later = places.join(first, "gram").where(~(same & (F.col("start") == F.col("first.start"))))
     # The hashes are of growing runs, so common ones count the lines on which two places agree.
     left = F.size(F.array_intersect("before", "first.before"))
     right = F.size(F.array_intersect("after", "first.after"))
     run = F.struct((F.col("start") - left).alias("start"), (F.col("stop") + right).alias("stop"))
-    return later.groupBy(*PLACE).agg(F.collect_set(run).alias("runs"))
+    return later.groupBy(*PLACE).agg(F.collect_set(run).alias("_runs"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -123,15 +123,15 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A document that loses all its lines has the text "" and n_removed_lines above 0.
     """
-    columns = [c for c in documents.columns if c not in ("n_removed_lines", "text_key", "runs")]
-    keyed = documents.select(*columns, F.xxhash64("text").alias("text_key"))
-    keyed = keyed.join(repeated_runs(documents), PLACE, "left").select(*columns, "runs")
+    columns = [c for c in documents.columns if c not in ("n_removed_lines", "_text_key", "_runs")]
+    keyed = documents.select(*columns, F.xxhash64("text").alias("_text_key"))
+    keyed = keyed.join(repeated_runs(documents), PLACE, "left").select(*columns, "_runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch["text"].to_pylist()
             removed = np.zeros(len(texts), dtype=np.int64)
-            for k, runs in enumerate(batch["runs"].to_pylist()):
+            for k, runs in enumerate(batch["_runs"].to_pylist()):
                 if not runs:
                     continue
                 data = texts[k].encode()

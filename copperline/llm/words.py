@@ -105,3 +105,10 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = mix(total + words[k : k + count]) * np.uint64(_BASE)
     return mix(total)
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the `length` bytes from each start."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return mix((sums[starts + length] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data) + 1)[starts])
