@@ -2,6 +2,7 @@
 
 Commands:
   build     build facts and marts with their checks; exit 1 when a check fails
+  check     run the data-quality checks on facts and marts; exit 1 when one fails
   refresh   run the monthly refresh for a publication date into the warehouse folder
             given by `copperline.warehouse.dir`; exit 1 on failure. The archive is a
             folder of archive tables (date defaults to its newest snapshot), a snapshot
@@ -27,13 +28,13 @@ from copperline.warehouse import WAREHOUSE_CONF, Warehouse, shared_dir
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 2 or argv[0] not in ("build", "refresh", "report"):
+    if len(argv) < 2 or argv[0] not in ("build", "check", "refresh", "report"):
         print(__doc__)
         return 2
     command, data_dir = argv[0], argv[1]
     spark = SparkSession.builder.appName(f"copperline-{command}").getOrCreate()
-    if command == "build":
-        status = jobs.build_marts(spark, data_dir)
+    if command in ("build", "check"):
+        status = (jobs.build_marts if command == "build" else jobs.mart_checks)(spark, data_dir)
         status.show(truncate=False)
         try:
             quality.raise_if_failed(status)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from copperline.schemas import COORDINATE
 
 # A coordinate as text: optional sign, digits, then optionally a point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A raw month as text: four-digit year, dash, two-digit month.
-MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Text spellings of a boolean flag, compared after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]
@@ -38,9 +38,14 @@ def is_decimal_text(c: str | Column) -> Column:
 
 
 def to_coordinate(c: str | Column) -> Column:
-    """Coordinate text as an exact decimal(9,6); NULL when the text is not a number."""
+    """Coordinate text as an exact decimal(9,6); NULL when the text is not a number.
+
+    A number that decimal(9,6) cannot hold exactly fails the job.
+    """
     c = col(c)
-    return F.when(is_decimal_text(c), c.try_cast(COORDINATE))
+    value = c.try_cast(COORDINATE)
+    misfit = F.raise_error(F.concat(F.lit("coordinate out of range: "), c)).cast(COORDINATE)
+    return F.when(is_decimal_text(c), F.when(value == c.try_cast("decimal(38,20)"), value).otherwise(misfit))
 
 
 def month_start(c: str | Column) -> Column:

@@ -370,11 +370,15 @@ def needs_refresh(spark: SparkSession, data_dir: str, publication_date: date | N
 
 
 def refresh_run_log(spark: SparkSession, data_dir: str, publication_date: date | None = None) -> DataFrame:
-    """The run-log row a refresh for the publication date (default: the newest) appends."""
-    m = models(spark, data_dir)
+    """The run-log row that a refresh for the publication date (default: the newest) appends.
+
+    The refresh is run, into new raw tables and with the given log as its history.
+    """
     publication_date = publication_date or newest_publication(spark, data_dir)
-    verdicts = m.verdicts.where(F.col("snapshot") == F.lit(publication_date))
-    return runlog.run_log_row(read_run_log(spark, data_dir), verdicts, publication_date)
+    store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
+    history = read_run_log(spark, data_dir)
+    run = refresh.refresh(spark, read_archive(spark, data_dir), store, publication_date, history)
+    return store.run_log(history).where(F.col("id") == F.lit(run.run_id))
 
 
 # ---- quality -----------------------------------------------------------------------

@@ -17,6 +17,7 @@ a join against the member list, which grows only with the number of files.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -314,3 +315,13 @@ def loaded_rows(
         lines = lines.where(F.col("file_id").between(id_range[0], id_range[1]))
     rows = lines.join(chosen, "file_id")
     return rows.select(*_raw_projection(dataset, load_time))
+
+
+def lines_of(archive: Archive, members: DataFrame) -> Archive:
+    """The archive with only the lines in the range of the members' ids: other files are skipped."""
+    _, span = file_span(members)
+    if span is None:
+        return archive
+    within = F.col("file_id").between(*span)
+    lines = {t: getattr(archive, t).where(within) for t in ("street", "outcomes", "searches")}
+    return replace(archive, **lines)

@@ -45,7 +45,7 @@ class CrimeModels:
         self.archive = archive
         self.warehouse = warehouse
         self.as_of = as_of
-        self._given_raw = raw_tables
+        self._raw = dict(raw_tables or {})
         # One load time for every row this build loads.
         self.load_time = datetime.now(timezone.utc)
         use_utc(spark)
@@ -85,6 +85,14 @@ class CrimeModels:
         return self._loaded[1]
 
     def raw(self, dataset: str) -> DataFrame:
+        """A raw table; each is built alone, when it is first asked for."""
+        if dataset not in self._raw:
+            rows = ingest.loaded_rows(
+                self.archive, self.loaded_files, dataset, F.lit(self.load_time).cast("timestamp"), self.loaded_span
+            )
+            self._raw[dataset] = self.warehouse.write(
+                rows, RAW_TABLE_NAMES[dataset], partition_by=["source_month"], schema=RAW_SCHEMAS[dataset]
+            )
         return self._raw[dataset]
 
     @classmethod
@@ -93,21 +101,6 @@ class CrimeModels:
         raw = {ds: store.table(ds) for ds in RAW_TABLE_NAMES}
         return cls(spark, archive, warehouse, raw_tables=raw)
 
-    @cached_property
-    def _raw(self) -> dict[str, DataFrame]:
-        if self._given_raw is not None:
-            return self._given_raw
-        out = {}
-        for ds, name in RAW_TABLE_NAMES.items():
-            files = self.loaded_files
-            rows = ingest.loaded_rows(
-                self.archive, files, ds, F.lit(self.load_time).cast("timestamp"), self.loaded_span
-            )
-            out[ds] = self.warehouse.write(
-                rows, name, partition_by=["source_month"], schema=RAW_SCHEMAS[ds]
-            )
-        return out
-
     @property
     def raw_crimes(self) -> DataFrame:
         return self.raw("street")

@@ -109,7 +109,8 @@ def build_marts(models: CrimeModels) -> DataFrame:
 
 
 def raise_if_failed(status: DataFrame) -> None:
-    """Fail the run when any model had a failed assertion."""
-    failed = status.where(F.col("failed_checks") > 0).select("model").collect()
+    """Fail the run when an assertion failed; takes what `build_marts` or `mart_checks` returns."""
+    bad = ~F.col("passed") if "passed" in status.columns else F.col("failed_checks") > 0
+    failed = status.where(bad).select("model").distinct().collect()
     if failed:
         raise ChecksFailed("failed checks in: " + ", ".join(r["model"] for r in failed))

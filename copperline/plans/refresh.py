@@ -43,13 +43,16 @@ RAW_TABLES = {
 # Member files above which a run's file list is shuffled instead of broadcast.
 BROADCAST_FILES = 2_000_000
 
+# Room for a publication date, as yyyymmdd, below the run id in a load key.
+LOAD_KEY_STEP = 100_000_000
+
 VERSIONS = "month_versions"
 RUN_LOG_TABLE = "run_log"
 
 
 def load_key(run_id: int, publication_date: date) -> int:
     """Partition key of one run's rows; grows with the run id."""
-    return run_id * 100_000_000 + publication_date.year * 10_000 + publication_date.month * 100 + publication_date.day
+    return run_id * LOAD_KEY_STEP + publication_date.year * 10_000 + publication_date.month * 100 + publication_date.day
 
 
 @dataclass
@@ -131,13 +134,18 @@ def refresh(
 
     members = ingest.classify_members(archive.files).where(F.col("snapshot") == F.lit(publication_date))
     runs = store.warehouse
+    archive = ingest.lines_of(archive, members)
     verdicts = runs.write(
         ingest.month_verdicts(archive, members, as_of=publication_date).where(
             F.col("snapshot") == F.lit(publication_date)
         ),
         f"runs/{publication_date}/verdicts",
     )
-    run_id = int(log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+    # A run that stopped before its log row may have switched months already: outrank it too.
+    run_id = 1 + max(
+        int(log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]),
+        int(store.versions().agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]) // LOAD_KEY_STEP,
+    )
     passing = verdicts.where("ok").select("snapshot", "source_month")
     files = ingest.kept_files(members, passing)
     files = runs.write(files, f"runs/{publication_date}/files")
@@ -155,7 +163,7 @@ def refresh(
         .write.mode("append")
         .parquet(runs.path(VERSIONS))
     )
-    row = runlog.run_log_row(log, verdicts, publication_date, run_time, max_id=run_id - 1, needed=True)
+    row = runlog.run_log_row(log, verdicts, publication_date, datetime.now(timezone.utc), max_id=run_id - 1, needed=True)
     if not store.warehouse.exists(RUN_LOG_TABLE):
         log.unionByName(row).coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
     else:

@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from copperline.operators.joins import broadcast_if_bounded
+from copperline.operators.joins import broadcast_if_bounded, scalar
 from copperline.plans.ingest import classify_members
 from copperline.schemas import HEADERS, field_names
 from copperline.sources.tables import Archive
-
-# Positional columns read from every line; lines with fewer fields are padded with NULL.
-MAX_FIELDS = 32
+from copperline.warehouse import Warehouse
 
 
 def _read_lines(spark: SparkSession, root: str) -> DataFrame:
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_FIELDS)])
+    """Every record of every member; lines with fewer fields than the widest end in NULLs."""
+    files = f"{root.rstrip('/')}/*/*.csv"
+    # No line has more fields than commas and one, and a header is a single line.
+    commas = F.length(F.regexp_replace("value", "[^,]", ""))
+    width = (scalar(spark.read.text(files), F.max(commas)) or 0) + 1
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     raw = (
         spark.read.schema(schema)
         .option("header", False)
@@ -37,19 +40,21 @@ def _read_lines(spark: SparkSession, root: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
-        .csv(f"{root.rstrip('/')}/*/*.csv")
+        .option("maxColumns", width + 1)
+        .csv(files)
     )
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.monotonically_increasing_id().alias("seq"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
     )
 
 
 def read_csv_archive(spark: SparkSession, root: str, snapshot: date, first_file_id: int = 1) -> Archive:
     """The member list and data lines of the snapshot extracted under `root`."""
-    lines = _read_lines(spark, root)
+    # Numbers come from the order of rows, so the files are parsed once and kept.
+    lines = Warehouse.fresh(spark, "csv").write(_read_lines(spark, root), "lines")
     per_file = lines.groupBy("file_path", "size_bytes").agg(F.min("seq").alias("first_seq"))
     # Member paths relative to the root: the last two path segments, `YYYY-MM/name.csv`.
     files = per_file.select(

@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "copperline.warehouse.dir"
 
 
+def is_local(folder: str) -> bool:
+    """Whether a folder lies on one machine's own disk, as far as its address tells."""
+    return folder.startswith("file:") or "://" not in folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session; fails when the session names none."""
     for key in (WAREHOUSE_CONF, "spark.checkpoint.dir"):
@@ -26,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
     if checkpoint:
         return checkpoint.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    if warehouse and (spark.sparkContext.master.startswith("local") or not is_local(warehouse)):
         return warehouse.rstrip("/")
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or copperline.warehouse.dir) on the session"

@@ -81,3 +81,16 @@ def test_zip_members_match_extracted_folder(spark, scratch):
     assert sorted(r["line_no"] for r in from_zip.street.collect()) == [2, 2]
     paths = {r["path"]: r["header"] for r in from_zip.files.collect()}
     assert paths["2026-01/"] is None and paths["2026-01/2026-01-testshire-police-stop-and-search.csv"] == SEARCH
+
+
+def test_wide_files_keep_every_field(spark, scratch):
+    root = os.path.join(scratch, "wide")
+    extra = [f"Extra {k}" for k in range(40)]
+    values = "c1,2026-01,Testshire Police,Testshire Police,-1.5,52.5,On or near Road,E01000001,Area 1,Drugs,Charged,"
+    _write(root, "2026-01/2026-01-testshire-police-street.csv",
+           ",".join([*extra, STREET]) + "\n" + ",".join(["x"] * 40) + "," + values + "\n")
+    archive = read_csv_archive(spark, root, date(2026, 7, 24))
+    row = archive.street.first()
+    assert (row["crime_id"], row["lsoa_code"], row["crime_type"]) == ("c1", "E01000001", "Drugs")
+    problems = ingest.header_check(ingest.classify_members(archive.files)).first()
+    assert len(problems["missing"]) == 0 and len(problems["extra"]) == 40

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from copperline.plans import ingest, refresh
@@ -123,3 +124,31 @@ def test_store_reads_only_current_partitions(spark, scratch):
     # Two loads were written for 2026-01 and 2026-03; only the newer one is read.
     files = store.table("street").select(F.input_file_name().alias("f")).distinct().collect()
     assert len(files) == 3 and all(str(refresh.load_key(2, NEW)) in r["f"] or "2026-02" in r["f"] for r in files)
+
+
+def test_run_after_one_stopped_before_its_log_row_wins(spark, scratch):
+    from copperline.plans import runlog
+
+    archive = _archive(spark, scratch)
+    store = refresh.RawStore(spark, Warehouse(spark, f"{scratch}/store"))
+    history = store.run_log()
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    kept = runlog.run_log_row
+    runlog.run_log_row = stop
+    try:
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh(spark, archive, store, NEW, history)
+    finally:
+        runlog.run_log_row = kept
+    assert _holdings(store)["2026-01"][0] == NEW
+    assert refresh.refresh(spark, archive, store, OLD, history).run_id == 2
+    assert {m: h[0] for m, h in _holdings(store).items()} == {m: OLD for m in ("2026-01", "2026-02", "2026-03")}
+
+
+def test_each_raw_table_is_built_alone(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/alone")
+    assert CrimeModels(spark, _archive(spark, scratch), warehouse).fct_stop_and_search.count() > 0
+    assert warehouse.exists("raw_stop_and_search") and not warehouse.exists("raw_crimes")
