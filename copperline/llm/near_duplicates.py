@@ -5,7 +5,8 @@ few of each, whatever order all tokens are put in. Three global orders are used
 All put rare tokens first (by a table of hashed counts over the whole corpus) and break
 ties by different hashes. A join on the first order's leading tokens proposes pairs; the
 other two orders' leading tokens, the set sizes and a lower bound of the difference of the
-two sets (from parity bits) must all agree before a pair is verified on the full sets.
+two sets (from parity bits, first few, then more) must all agree before a pair is verified on
+the full sets.
 
 Equal sets are joined once as one class. Links only matter for the groups they make, so the
 closest pairs are verified first; pairs that a verified link has already put into one group
@@ -29,6 +30,7 @@ from copperline.llm.words import mix, shingle_hashes, slices, word_hashes
 
 COUNTERS = 1 << 17
 BLOCK = 2_000
+FINE = 8_192
 ORDERS = (11, 12, 13)
 
 
@@ -177,6 +179,41 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.min("apart").alias("apart"))
 
 
+def _sets_of(pairs: DataFrame, texts: DataFrame, size: int, fine: bool) -> DataFrame:
+    """doc_id, n and set of the documents in `pairs`: all tokens, or else FINE parity bits."""
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in shingle_sets(batches, size):
+            data = [(_bits(mix(s), FINE) if fine else s).tobytes() for s in sets]
+            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set"])
+
+    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = texts.join(met, "doc_id", "left_semi").dropDuplicates()
+    return involved.mapInArrow(made, "doc_id long, n long, set binary")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    left, right = (sets.select(*(F.col(c).alias(to) for c, to in zip(sets.columns, names))) for names in ("anx", "bmy"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _finer(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that also pass with more parity bits: few are too few for long texts."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint64) for c in "xy")
+            apart = np.bitwise_count(x ^ y).reshape(batch.num_rows, -1).sum(axis=1, dtype=np.int64)
+            total = batch["n"].to_numpy() + batch["m"].to_numpy()
+            good = (100 + percent) * apart <= (100 - percent) * total
+            rows = [batch["a"], batch["b"], pa.array(apart)]
+            yield pa.RecordBatch.from_arrays(rows, names=["a", "b", "apart"]).filter(pa.array(good))
+
+    together = _with_sets(pairs.select("a", "b"), _sets_of(pairs, texts, size, fine=True))
+    return together.mapInArrow(near, "a long, b long, apart long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose full sets reach the threshold."""
 
@@ -189,9 +226,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(checked, "a long, b long")
+    return _with_sets(pairs.select("a", "b"), sets).mapInArrow(checked, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -208,15 +243,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90
     classes = written(classes, "equal-sets")
     firsts = signed.join(classes, (signed.doc_id == classes.first_id) & (signed.set_key == classes.set_key), "left_semi")
     candidates = written(_candidates(firsts, percent), "candidates")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in shingle_sets(batches, size):
-            tokens = pa.array([s.tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), tokens], names=["doc_id", "tokens"])
-
-    met = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = texts.join(met, "doc_id", "left_semi").dropDuplicates()
-    sets = written(involved.mapInArrow(full_sets, "doc_id long, tokens binary"), "full-sets")
+    candidates = written(_finer(candidates, texts, size, percent), "finer-candidates")
+    sets = written(_sets_of(candidates, texts, size, fine=False), "full-sets")
 
     # First each document with its closest earlier one, then whatever still joins two groups.
     closest = candidates.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))

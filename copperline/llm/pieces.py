@@ -28,7 +28,7 @@ from copperline.llm.storage import extended
 from copperline.llm.words import slices, utf8_bytes
 
 MARKER = "▁"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 KNOWN_WORDS = 200_000
 UNIGRAM, BPE = 1, 2
 UNKNOWN, BYTE = 2, 6

@@ -165,7 +165,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 3, hel
     lexicon, prior = learn_lexicon(rows.where("not held_out").select("doc_id", "text"), labels)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches, limit=8 << 20):
             scores = text_scores(batch["text"], lexicon, prior)
             columns = [pa.array(scores), pa.array((scores >= TOXIC_AT).astype(np.int32))]
             names = [*batch.schema.names, "score", "predicted"]
