@@ -8,10 +8,11 @@ other two orders' leading tokens, the set sizes and a lower bound of the differe
 two sets (from parity bits, first few, then more) must all agree before a pair is verified on
 the full sets.
 
-Equal sets are joined once as one class. Links only matter for the groups they make, so the
-closest pairs are verified first; pairs that a verified link has already put into one group
-need no check. Groups of documents that share a token are dealt in blocks of bounded size,
-so no task meets an unbounded group. Nothing is dropped or sampled.
+Equal sets are joined once as one class. Links only matter for the groups they make, so each
+document is first proposed with its closest earlier one alone. Once these links have made
+groups, only pairs across two groups are proposed: a large group of copies yields about one
+pair for each copy, not all pairs. Documents that share a token are dealt in blocks of bounded
+size, so no task meets an unbounded group. Nothing is dropped or sampled.
 """
 
 from __future__ import annotations
@@ -108,10 +109,16 @@ def _signed(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(signed, kinds)
 
 
-def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that share (token, low, high) and pass the size and sketch filters.
+def _closest(rows: np.ndarray) -> np.ndarray:
+    """Of pairs (a, b, apart), given as columns, the closest one of every b."""
+    rows = rows[:, np.lexsort((rows[0], rows[2], rows[1]))]
+    return rows[:, np.flatnonzero(np.diff(rows[1], prepend=rows[1][:1] - 1))]
 
-    Rows come sorted by these keys; the last key of a batch is carried over to the next.
+
+def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that share (token, low, high), not the group, and pass the size and sketch filters.
+
+    With `closest`, only the closest pair of every later document of a batch. Rows come sorted by these keys; the last key of a batch is carried over to the next.
     """
     held = None
     names = ["token", "low", "high"]
@@ -122,7 +129,7 @@ def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         for key in keys:
             new[1:] |= key[1:] != key[:-1]
         group = np.cumsum(new)
-        doc, n = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+        doc, n, part = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "part"))
         raw = b"".join(table["sketch"].to_pylist())
         sketch = np.frombuffer(raw, dtype=np.uint64).reshape(-1, 16)
         found = []
@@ -132,7 +139,7 @@ def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
                 break
             right = left + step
             small, large = np.minimum(n[left], n[right]), np.maximum(n[left], n[right])
-            near = (100 * small >= percent * large) & (doc[left] != doc[right])
+            near = (100 * small >= percent * large) & (part[left] != part[right])
             left, right, total = left[near], right[near], (small + large)[near]
             apart = np.bitwise_count(sketch[left, :8] ^ sketch[right, :8]).sum(axis=1, dtype=np.int64)
             common = sketch[left, 8:] & sketch[right, 8:]
@@ -141,7 +148,7 @@ def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
             a, b = doc[left[good]], doc[right[good]]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b), apart[good]]))
         rows = np.concatenate([np.zeros((3, 0), dtype=np.int64), *found], axis=1)
-        rows = np.unique(rows, axis=1)
+        rows = _closest(rows) if closest else np.unique(rows, axis=1)
         return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["a", "b", "apart"])
 
     for batch in batches:
@@ -162,21 +169,30 @@ def _pairs_within(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         yield paired(held)
 
 
-def _candidates(signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs a < b of documents that may reach the threshold, with how far apart they seem."""
+def _shared_tokens(signed: DataFrame) -> DataFrame:
+    """Leading tokens that two documents or more have, and in how many blocks each is compared."""
     tokens = signed.select("doc_id", F.explode("leading").alias("token"))
     met = tokens.groupBy("token").agg(F.count("*").alias("met")).where("met > 1")
     blocks = F.ceil(F.col("met") / BLOCK).cast("long")
-    shared = written(tokens.join(met, "token").withColumn("blocks", blocks).drop("met"), "shared-tokens")
+    return tokens.join(met, "token").withColumn("blocks", blocks).drop("met")
+
+
+def _candidates(shared: DataFrame, sketches: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs a < b of documents of two groups (`part`) that may reach the threshold.
+
+    With `closest`, each b comes once, with the a from which it seems least apart.
+    """
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     rows = shared.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    rows = rows.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id").select(
+    rows = rows.join(sketches, "doc_id").select(
         "token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "doc_id", "n_shingles", "sketch",
+        "doc_id", "part", "n_shingles", "sketch",
     )
     rows = rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
-    pairs = rows.mapInArrow(lambda b: _pairs_within(b, percent), "a long, b long, apart long")
-    return pairs.groupBy("a", "b").agg(F.min("apart").alias("apart"))
+    pairs = rows.mapInArrow(lambda b: _pairs_within(b, percent, closest), "a long, b long, apart long")
+    if closest:
+        return pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
+    return pairs.select("a", "b").distinct()
 
 
 def _sets_of(pairs: DataFrame, texts: DataFrame, size: int, fine: bool) -> DataFrame:
@@ -207,11 +223,9 @@ def _finer(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
             apart = np.bitwise_count(x ^ y).reshape(batch.num_rows, -1).sum(axis=1, dtype=np.int64)
             total = batch["n"].to_numpy() + batch["m"].to_numpy()
             good = (100 + percent) * apart <= (100 - percent) * total
-            rows = [batch["a"], batch["b"], pa.array(apart)]
-            yield pa.RecordBatch.from_arrays(rows, names=["a", "b", "apart"]).filter(pa.array(good))
+            yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    together = _with_sets(pairs.select("a", "b"), _sets_of(pairs, texts, size, fine=True))
-    return together.mapInArrow(near, "a long, b long, apart long")
+    return _with_sets(pairs, _sets_of(pairs, texts, size, fine=True)).mapInArrow(near, "a long, b long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,7 +240,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _with_sets(pairs.select("a", "b"), sets).mapInArrow(checked, "a long, b long")
+    return _with_sets(pairs, sets).mapInArrow(checked, "a long, b long")
+
+
+def _links(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The candidates that reach the threshold, written."""
+    candidates = written(candidates, "candidates")
+    candidates = written(_finer(candidates, texts, size, percent), "finer-candidates")
+    sets = written(_sets_of(candidates, texts, size, fine=False), "full-sets")
+    return written(_verified(candidates, sets, percent), "links")
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -242,19 +264,15 @@ def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "equal-sets")
     firsts = signed.join(classes, (signed.doc_id == classes.first_id) & (signed.set_key == classes.set_key), "left_semi")
-    candidates = written(_candidates(firsts, percent), "candidates")
-    candidates = written(_finer(candidates, texts, size, percent), "finer-candidates")
-    sets = written(_sets_of(candidates, texts, size, fine=False), "full-sets")
+    shared = written(_shared_tokens(firsts), "shared-tokens")
+    sketches = firsts.select("doc_id", "n_shingles", "sketch", F.col("doc_id").alias("part"))
 
     # First each document with its closest earlier one, then whatever still joins two groups.
-    closest = candidates.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
-    links = written(_verified(closest, sets, percent), "links")
+    links = _links(_candidates(shared, sketches, percent, closest=True), texts, size, percent)
     groups = components(links)
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-    open_pairs = candidates.join(a, "a", "left").join(b, "b", "left")
-    open_pairs = open_pairs.where("coalesce(of_a, a) <> coalesce(of_b, b)")
-    more = written(_verified(open_pairs, sets, percent), "more-links")
+    parts = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    sketches = sketches.drop("part").join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    more = _links(_candidates(shared, sketches, percent, closest=False), texts, size, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
 
