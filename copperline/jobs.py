@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, audits, dashboards, ingest, outcomes, quality, refresh, report, runlog
+from copperline.plans import approx, areas, audits, dashboards, ingest, outcomes, quality, refresh, report, runlog
 from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log
@@ -414,3 +414,30 @@ def crime_outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per force and crime month: the share of crime ids that have received any outcome."""
     m = models(spark, data_dir)
     return outcomes.crime_outcome_coverage(m.fct_crimes, m.fct_outcomes)
+
+
+def force_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each force's monthly crimes that led to a charge or a court result."""
+    return outcomes.force_resolution_rate(models(spark, data_dir).fct_crimes)
+
+
+def outcome_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crime's status changes in order, and how long each status lasted."""
+    m = models(spark, data_dir)
+    return outcomes.outcome_status_changes(m.fct_outcomes, m.fct_crimes)
+
+
+def recover_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime records without a neighbourhood code, with the code known for their map point."""
+    return areas.recover_missing_areas(models(spark, data_dir).fct_crimes)
+
+
+def search_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-and-searches and crimes side by side per neighbourhood."""
+    m = models(spark, data_dir)
+    return areas.search_rate_by_area(m.fct_stop_and_search, m.fct_crimes)
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy map points that lie close together, joined into hotspots."""
+    return areas.hotspot_clusters(models(spark, data_dir).fct_crimes)

@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from copperline.functions import months_between_whole, share
 
+# Latest statuses that mean a charge or a court result.
+RESOLVED = (
+    "Suspect charged",
+    "Suspect charged as part of another case",
+    "Awaiting court outcome",
+    "Court result unavailable",
+    "Defendant found not guilty",
+    "Offender sent to prison",
+    "Offender given suspended prison sentence",
+    "Offender given community sentence",
+    "Offender fined",
+)
+
 
 def outcome_lag(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
     """Months from a crime's first recorded month to each outcome, per force and outcome type.
@@ -85,3 +98,33 @@ def crime_outcome_coverage(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("has_outcome").isNotNull()).alias("with_outcome"),
     )
     return per.withColumn("share", share(F.col("with_outcome"), F.col("crime_ids")))
+
+
+def force_resolution_rate(crimes: DataFrame) -> DataFrame:
+    """Per force and month: crimes, and how many of them led to a charge or a court result."""
+    resolved = F.col("crime_id").isNotNull() & F.col("last_outcome_category").isin(*RESOLVED)
+    counts = crimes.groupBy("falls_within", "month").agg(
+        F.count("crime_id").alias("crimes"), F.count_if(resolved).alias("resolved")
+    )
+    return counts.withColumn("resolution_rate", share(F.col("resolved"), F.col("crimes")))
+
+
+def outcome_status_changes(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
+    """Per crime its status changes in order, the crime's age at each and how long each status held.
+
+    A month's status is the sorted set of its outcome types. Repeated outcomes are merged per
+    crime and month before the windows, which then hold one row per month of a crime.
+    """
+    known = outcomes.where("crime_id is not null and outcome_type is not null")
+    months = known.groupBy("crime_id", "month").agg(F.array_sort(F.collect_set("outcome_type")).alias("status"))
+    in_order = Window.partitionBy("crime_id").orderBy("month")
+    changes = months.withColumn("before", F.lag("status").over(in_order)).where("before is null or status <> before")
+    changes = changes.select(
+        "crime_id", "month", "status", F.row_number().over(in_order).alias("step"), F.lead("month").over(in_order).alias("next")
+    )
+    first = crimes.where("crime_id is not null").groupBy("crime_id").agg(F.min("month").alias("first_month"))
+    return changes.join(first, "crime_id", "left").select(
+        "crime_id", "step", "month", "status",
+        months_between_whole(F.col("month"), F.col("first_month")).cast("int").alias("months_since_crime"),
+        months_between_whole(F.col("next"), F.col("month")).cast("int").alias("months_held"),
+    )
