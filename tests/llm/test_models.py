@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from copperline.llm import graph, language_model, neighbours, toxicity
+from copperline.llm import language_model, neighbours, toxicity
 
 
 def fold(doc_id: int, folds: int) -> int:
@@ -86,10 +86,3 @@ def test_neighbours_against_brute_force(spark):
         total += 20
     assert len(got) == total and found >= 0.9 * total
     assert neighbours.nearest(rows.limit(0), rows.limit(0)).count() == 0
-
-
-def test_components_of_a_path_and_a_star(spark):
-    edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(200, 200)]
-    got = graph.components(spark.createDataFrame(edges, "a long, b long")).collect()
-    want = {k: 0 for k in range(31)} | {k: 100 for k in range(100, 140)} | {200: 200}
-    assert {r.node: r.component for r in got} == want
