@@ -8,6 +8,9 @@ Commands:
             folder of archive tables (date defaults to its newest snapshot), a snapshot
             zip, or a folder of extracted month folders (date required for both)
   report    print the report's headline figures
+
+`build`, `check` and `report` also take the folder that `refresh` filled: they then read its
+raw tables, with all months loaded so far, and no archive.
 """
 
 from __future__ import annotations
@@ -20,13 +23,21 @@ from pyspark.sql import SparkSession
 
 from copperline import jobs
 from copperline.operators.checks import ChecksFailed
-from copperline.plans import quality, refresh
+from copperline.plans import quality, refresh, report
+from copperline.plans.models import CrimeModels
 from copperline.sources.csv_archive import read_csv_archive
 from copperline.sources.tables import read_archive, read_run_log
-from copperline.sources.zip_archive import read_zip_archive
 from copperline.warehouse import WAREHOUSE_CONF, Warehouse, shared_dir
 
 
+def models_of(spark: SparkSession, folder: str) -> CrimeModels:
+    """Models over a refreshed store, or else over a folder of archive tables."""
+    store = refresh.RawStore(spark, Warehouse(spark, folder))
+    if store.warehouse.exists(refresh.VERSIONS):
+        return CrimeModels.from_store(spark, None, store, Warehouse.fresh(spark))
+    return jobs.models(spark, folder, fresh=True)
+
+
 def main(argv: list[str]) -> int:
     if len(argv) < 2 or argv[0] not in ("build", "check", "refresh", "report"):
         print(__doc__)
@@ -34,7 +45,7 @@ def main(argv: list[str]) -> int:
     command, data_dir = argv[0], argv[1]
     spark = SparkSession.builder.appName(f"copperline-{command}").getOrCreate()
     if command in ("build", "check"):
-        status = (jobs.build_marts if command == "build" else jobs.mart_checks)(spark, data_dir)
+        status = (quality.build_marts if command == "build" else quality.mart_checks)(models_of(spark, data_dir))
         status.show(truncate=False)
         try:
             quality.raise_if_failed(status)
@@ -44,24 +55,27 @@ def main(argv: list[str]) -> int:
         return 0
     if command == "refresh":
         given = date.fromisoformat(argv[2]) if len(argv) > 2 else None
-        history = None
-        if data_dir.endswith(".zip"):
-            archive = read_zip_archive(spark, data_dir, given)
-        elif os.path.exists(os.path.join(data_dir, "archive_files.parquet")) or "://" in data_dir:
+        history = archive = None
+        zipped = data_dir.endswith(".zip")
+        if not zipped and (os.path.exists(os.path.join(data_dir, "archive_files.parquet")) or "://" in data_dir):
             archive = read_archive(spark, data_dir)
             given = given or jobs.newest_publication(spark, data_dir)
             history = read_run_log(spark, data_dir)
-        else:
+        elif not zipped:
             archive = read_csv_archive(spark, data_dir, given)
         if given is None:
             print("a publication date is needed for this archive", file=sys.stderr)
             return 2
         root = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/copperline/store"
         store = refresh.RawStore(spark, Warehouse(spark, root))
-        result = refresh.refresh(spark, archive, store, given, history=history)
+        if zipped:
+            result = refresh.refresh_from_zip(spark, data_dir, store, given)
+        else:
+            result = refresh.refresh(spark, archive, store, given, history=history)
         print(f"{result.publication_date}: {result.status} (run {result.run_id})")
         return 1 if result.status == "failure" else 0
-    jobs.report_figures_text(spark, data_dir).show(truncate=False)
+    headlines = report.report_headlines(report.change_map_rows(models_of(spark, data_dir).area_ytd))
+    report.report_figures_text(headlines).show(truncate=False)
     return 0
 
 

@@ -36,7 +36,7 @@ class CrimeModels:
     def __init__(
         self,
         spark: SparkSession,
-        archive: Archive,
+        archive: Archive | None,
         warehouse: Warehouse,
         as_of: date | None = None,
         raw_tables: dict[str, DataFrame] | None = None,
@@ -96,8 +96,11 @@ class CrimeModels:
         return self._raw[dataset]
 
     @classmethod
-    def from_store(cls, spark: SparkSession, archive: Archive, store, warehouse: Warehouse) -> "CrimeModels":
-        """Models over the current raw tables of a refreshed `RawStore`."""
+    def from_store(cls, spark: SparkSession, archive: Archive | None, store, warehouse: Warehouse) -> "CrimeModels":
+        """Models over the current raw tables of a refreshed `RawStore`.
+
+        Facts and marts need no archive; only month verdicts and file lists do.
+        """
         raw = {ds: store.table(ds) for ds in RAW_TABLE_NAMES}
         return cls(spark, archive, warehouse, raw_tables=raw)
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,6 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from copperline.plans import ingest, runlog
 from copperline.schemas import RAW_SCHEMAS, RUN_LOG
 from copperline.sources.tables import Archive
+from copperline.sources.zip_archive import read_zip_archive
 from copperline.warehouse import Warehouse, use_utc
 
 RAW_TABLES = {
@@ -76,6 +78,17 @@ class RawStore:
             return initial
         return self.spark.createDataFrame([], RUN_LOG)
 
+    def next_run_id(self, log: DataFrame) -> int:
+        """Above every logged run, and above runs that switched months but stopped before their log row."""
+        logged = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        loaded = self.versions().agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
+        return 1 + max(int(logged), int(loaded) // LOAD_KEY_STEP)
+
+    def append_log(self, row: DataFrame, log: DataFrame) -> None:
+        """Add a run's row; the first one brings the history before it along."""
+        rows = row if self.warehouse.exists(RUN_LOG_TABLE) else log.unionByName(row)
+        self.warehouse.append(rows.coalesce(1), RUN_LOG_TABLE)
+
     def versions(self) -> DataFrame:
         """The current version per month: the newest load that replaced it."""
         if not self.warehouse.exists(VERSIONS):
@@ -141,11 +154,7 @@ def refresh(
         ),
         f"runs/{publication_date}/verdicts",
     )
-    # A run that stopped before its log row may have switched months already: outrank it too.
-    run_id = 1 + max(
-        int(log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]),
-        int(store.versions().agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]) // LOAD_KEY_STEP,
-    )
+    run_id = store.next_run_id(log)
     passing = verdicts.where("ok").select("snapshot", "source_month")
     files = ingest.kept_files(members, passing)
     files = runs.write(files, f"runs/{publication_date}/files")
@@ -164,14 +173,30 @@ def refresh(
         .parquet(runs.path(VERSIONS))
     )
     row = runlog.run_log_row(log, verdicts, publication_date, datetime.now(timezone.utc), max_id=run_id - 1, needed=True)
-    if not store.warehouse.exists(RUN_LOG_TABLE):
-        log.unionByName(row).coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
-    else:
-        row.coalesce(1).write.mode("append").parquet(runs.path(RUN_LOG_TABLE))
+    store.append_log(row, log)
     failed = verdicts.where(~F.col("ok")).limit(1).count() > 0
     return RunResult(publication_date, run_id, "failure" if failed else "success")
 
 
+def refresh_from_zip(spark: SparkSession, path: str, store: RawStore, publication_date: date) -> RunResult:
+    """Load a snapshot zip. One that cannot be unpacked whole is logged as a failure and changes no table.
+
+    Every member is read to its end while members are numbered, before anything is written.
+    """
+    use_utc(spark)
+    log = store.run_log()
+    if not runlog.needs_refresh(log, publication_date).first()["needs_refresh"]:
+        return RunResult(publication_date, None, "skipped")
+    try:
+        archive = read_zip_archive(spark, path, publication_date)
+    except PySparkException as error:
+        run_id = store.next_run_id(log)
+        message = "zip extraction failed: " + str(error).strip().splitlines()[0]
+        store.append_log(runlog.log_row(spark, run_id, publication_date, message, datetime.now(timezone.utc)), log)
+        return RunResult(publication_date, run_id, "failure")
+    return refresh(spark, archive, store, publication_date)
+
+
 def month_holdings(store: RawStore) -> DataFrame:
     """Per folder month holding rows in any raw table: rows per table and the snapshot kept."""
     counts = []

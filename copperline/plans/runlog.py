@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "success"
@@ -70,11 +70,19 @@ def run_log_row(
     if max_id is None:
         max_id = run_log.agg(F.max("id").alias("m")).first()["m"] or 0
     failed = failure_message(verdicts).first()
-    row = spark.range(1).select(
-        F.lit(max_id + 1).cast("long").alias("id"),
+    message = failed["message"] if failed["failed"] else None
+    row = log_row(spark, max_id + 1, publication_date, message, checked_at)
+    return row if needed else row.where(F.lit(False))
+
+
+def log_row(
+    spark: SparkSession, run_id: int, publication_date: date, error: str | None, checked_at: datetime
+) -> DataFrame:
+    """One run-log row: a failure when there is an error message, else a success."""
+    return spark.range(1).select(
+        F.lit(run_id).cast("long").alias("id"),
         F.to_timestamp(F.lit(publication_date.isoformat())).alias("crime_last_updated"),
-        F.lit(FAILURE if failed["failed"] else SUCCESS).alias("status"),
-        F.lit(failed["message"] if failed["failed"] else None).cast("string").alias("error_message"),
+        F.lit(SUCCESS if error is None else FAILURE).alias("status"),
+        F.lit(error).cast("string").alias("error_message"),
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
     )
-    return row if needed else row.where(F.lit(False))
