@@ -3,9 +3,11 @@
 A fingerprint is the hash of consecutive lines that together hold at least GRAM_BYTES
 bytes. Of all fingerprints that fit into a stretch of RUN_BYTES bytes the smallest is
 selected, so any two places that share a run of that length share a selected fingerprint.
-Each fingerprint's places are joined with its first place (by document number, then line);
-the match is then extended line by line to both sides, up to the next fingerprints, and
-the later place's lines are removed.
+From each selected fingerprint the run is also extended line by line to both sides, over
+less than RUN_BYTES bytes, and every extended run has a key of its own. Each key's places
+are joined with its first place (by document number, then line), and the lines of the
+later places are removed. So a run is found wherever its first place is, also when parts of
+it stand earlier still among other lines.
 
 Lines are compared without regard to A-Z case; blank lines are skipped over and stay. Runs
 shorter than GRAM_BYTES are never removed, runs from RUN_BYTES on always are. The first
@@ -42,9 +44,9 @@ def _line_ends(data: bytes) -> tuple[list[int], list[int]]:
     return starts, ends
 
 
-def _chain(hashes: list[int]) -> list[int]:
+def _chain(hashes: list[int], total: int = 7) -> list[int]:
     """Hashes of the first one, two, ... items: equal as far as two sequences agree."""
-    out, total = [], 7
+    out = []
     for h in hashes:
         total = (total * 0x9E3779B97F4A7C15 + h) & (2**64 - 1)
         out.append(total - 2**63)
@@ -69,53 +71,60 @@ def select_fingerprints(lines: list[int], sizes: list[int]) -> list[tuple[int, i
     return [chosen[k] for k in sorted(chosen)]
 
 
+def extended_runs(lines: list[int], sizes: list[int]) -> list[tuple[int, int, int, int]]:
+    """(key, fingerprint's line, first line, line after the last) of all runs to compare.
+
+    Lines of RUN_BYTES and more are always selected themselves, so extension ends at them.
+    """
+    runs = []
+    for gram, start, stop in select_fingerprints(lines, sizes):
+        runs.append((gram, start, start, stop))
+        low, high, room = start, stop, RUN_BYTES
+        while low and room > 0 and sizes[low - 1] < RUN_BYTES:
+            low -= 1
+            room -= sizes[low]
+        room = RUN_BYTES
+        while high < len(lines) and room > 0 and sizes[high] < RUN_BYTES:
+            room -= sizes[high]
+            high += 1
+        before = _chain(lines[low:start][::-1], ~gram)
+        runs += [(key, start, start - n, stop) for n, key in enumerate(before, 1)]
+        after = _chain(lines[stop:high], gram)
+        runs += [(key, start, start, stop + n) for n, key in enumerate(after, 1)]
+    return runs
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each selected fingerprint, with the lines between it and its neighbours."""
+    """A row for each run to compare."""
     for batch in slices(batches):
         hashes, bounds = word_hashes(batch["text"], separators=b"\n")
         texts = batch["text"].cast(pa.binary())
         rows = []
-        for k, (doc_id, key) in enumerate(zip(*(batch[c].to_pylist() for c in PLACE))):
+        for k, (doc_id, text_key) in enumerate(zip(*(batch[c].to_pylist() for c in PLACE))):
             lines = hashes[bounds[k] : bounds[k + 1]].tolist()
             if not lines:
                 continue
-            starts, ends = _line_ends(texts[k].as_py())
-            found = select_fingerprints(lines, [b - a for a, b in zip(starts, ends)])
-            for n, (gram, start, stop) in enumerate(found):
-                low = found[n - 1][2] if n else 0
-                high = found[n + 1][1] if n + 1 < len(found) else len(lines)
-                before, after = _chain(lines[low:start][::-1]), _chain(lines[stop:high])
-                rows.append((gram, doc_id, key, start, stop, before, after))
-        columns = zip(*rows) if rows else [[]] * 7
-        arrays = [pa.array(c, f.type) for c, f in zip(columns, PLACES)]
-        yield pa.RecordBatch.from_arrays(arrays, schema=PLACES)
-
-
-PLACES = pa.schema(
-    [(c, pa.int64()) for c in ("gram", *PLACE, "start", "stop")]
-    + [(c, pa.list_(pa.int64())) for c in ("before", "after")]
-)
-PLACES_SQL = (
-    "gram long, doc_id long, _text_key long, start long, stop long, "
-    "before array<long>, after array<long>"
-)
+            # A text's last line counts as many bytes as the same line elsewhere.
+            starts, ends = _line_ends(texts[k].as_py() + b"\n")
+            runs = extended_runs(lines, [b - a for a, b in zip(starts, ends)])
+            rows += [(key, doc_id, text_key, *run) for key, *run in runs]
+        columns = zip(*rows) if rows else [[]] * len(PLACES)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=PLACES)
+
+
+PLACES = ["key", *PLACE, "at", "start", "stop"]
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """doc_id, _text_key (xxhash64 of the text) and the runs of lines that stand earlier elsewhere."""
     texts = documents.where("text is not null and doc_id is not null")
     texts = texts.select("doc_id", F.xxhash64("text").alias("_text_key"), "text")
-    places = written(texts.mapInArrow(_places, PLACES_SQL), "line-places")
-    place = F.struct("doc_id", "_text_key", "start", "before", "after")
-    first = places.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    places = texts.mapInArrow(_places, ", ".join(f"{c} long" for c in PLACES))
+    places = written(places, "line-places")
+    first = places.groupBy("key").agg(F.min(F.struct(*PLACE, "at")).alias("first"), F.count("*").alias("n"))
     first = written(first.where("n > 1").drop("n"), "first-places")
-    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text_key") == F.col("first._text_key"))
-    later = places.join(first, "gram").where(~(same & (F.col("start") == F.col("first.start"))))
-    # The hashes are of growing runs, so common ones count the lines on which two places agree.
-    left = F.size(F.array_intersect("before", "first.before"))
-    right = F.size(F.array_intersect("after", "first.after"))
-    run = F.struct((F.col("start") - left).alias("start"), (F.col("stop") + right).alias("stop"))
-    return later.groupBy(*PLACE).agg(F.collect_set(run).alias("_runs"))
+    later = places.join(first, "key").where(F.struct(*PLACE, "at") != F.col("first"))
+    return later.groupBy(*PLACE).agg(F.collect_set(F.struct("start", "stop")).alias("_runs"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -125,6 +125,40 @@ def test_runs_extend_to_both_sides(spark):
     assert got[1].text == f"other\n{long[2]}"
 
 
+def repeated_lines(texts: list[str], size: int) -> list[set[int]]:
+    """For each text, its lines in runs of `size` bytes and more that stand earlier."""
+    seen, gone = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        gone.append(set())
+        for start in range(len(lines)):
+            for stop in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:stop])
+                if sum(map(len, run)) + len(run) < size:
+                    continue
+                if run in seen:
+                    gone[-1].update(range(start, stop))
+                seen.add(run)
+    return gone
+
+
+@pytest.mark.parametrize("words", [12, 5, 2])
+def test_runs_are_removed_whatever_stands_around_them(spark, words):
+    rng = random.Random(words)
+    # Few distinct lines in random order: most runs first stand among other lines.
+    lines = [f"{k} {invented(k, words)}" for k in range(40)]
+    rows = [(k, "\n".join(rng.choices(lines, k=rng.randrange(1, 25))), "", "") for k in range(150)]
+    texts = [text for _, text, _, _ in rows]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    always = repeated_lines(texts, line_dedup.RUN_BYTES)
+    possible = repeated_lines(texts, line_dedup.GRAM_BYTES)
+    for row, text, least, most in zip(got, texts, always, possible):
+        kept = Counter(row.text.split("\n"))
+        split = text.split("\n")
+        assert not kept - Counter(line for k, line in enumerate(split) if k not in least) - Counter([""])
+        assert not Counter(line for k, line in enumerate(split) if k not in most) - kept
+
+
 def test_token_counts(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     special = ["<|endoftext|> A<|ENDOFTEXT|> x.", "don't stop, it's 1,000.5 ΑΣ. İ", "日本語。 é ́a"]
