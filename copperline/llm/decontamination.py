@@ -2,9 +2,9 @@
 
 A seed is the hash of the words under the ones of a fixed mask; the words under its zeros
 are ignored, so a replaced word there does not hide a match. The seeds of all benchmark
-items are joined with those at every place of every text. Hits with the same difference of
-places belong to one overlap; the words that its seeds confirm are counted, and an item
-counts as contained when they make up enough of it.
+items are joined with those at every place of every text. A hit only proposes where in the
+text the item would begin: there all its words are compared with the text's, place by place,
+and an item counts as contained when the equal words make up enough of it.
 
 Only Spark functions are used. Items shorter than a mask are compared as a whole, by the
 seeds of their words alone. Null and empty texts and items match nothing.
@@ -12,11 +12,13 @@ seeds of their words alone. Null and empty texts and items match nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copperline.llm.storage import written
-from copperline.llm.word_columns import hashes, windows, words
+from copperline.llm.word_columns import hashes, once, windows, words
 
 MASKS = ["11011011", "11100111"]
 COVERED = 0.6
@@ -26,31 +28,41 @@ BROADCAST_SEEDS = 1_000_000
 def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
     seeds = windows(hashes(words(F.col("text"))), MASKS)
     rows = texts.select(*keep, F.posexplode(seeds).alias("n", "seed"))
-    place, mask = F.expr(f"n div {len(MASKS)}"), F.expr(f"n % {len(MASKS)}")
-    return rows.select(*keep, "seed", place.alias("place"), mask.alias("mask"))
+    return rows.select(*keep, "seed", F.expr(f"n div {len(MASKS)}").alias("place"))
+
+
+def _words_at(found: Column) -> Callable[[Column], Column]:
+    """For each proposal, the text's words where the item's would stand; null outside the text."""
+
+    def parts(known: Column) -> Column:
+        def part(hit: Column) -> Column:
+            places = F.sequence(F.lit(0), hit["item_words"] - 1)
+            there = F.transform(places, lambda k: F.get(known, hit["first_word"] + k))
+            return F.struct(hit["item_id"], hit["item_key"], hit["first_word"], there.alias("there"))
+
+        return F.transform(found, part)
+
+    return parts
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word (where the item would begin in the text), n_matched (words
-    confirmed), item_words and cover, for each contained item; the best overlap of each pair."""
+    equal in place), item_words and cover, for each contained item; the best overlap of each pair."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    items = items.withColumn("item_words", F.size(words(F.col("text"))))
-    tests = written(_seeds(items, "item_id", "item_words").withColumnRenamed("place", "at"), "benchmark-seeds")
+    items = items.withColumns({"item_words": F.size(words(F.col("text"))), "item_key": F.xxhash64("text")})
+    item = ["item_id", "item_key", "item_words"]
+    tests = written(_seeds(items, *item).withColumnRenamed("place", "at"), "benchmark-seeds")
+    items = items.select(*item, hashes(words(F.col("text"))).alias("item"))
     if tests.count() <= BROADCAST_SEEDS:
-        tests = F.broadcast(tests)
+        tests, items = F.broadcast(tests), F.broadcast(items)
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    hits = _seeds(texts, "doc_id").drop("mask").join(tests, "seed")
-    ones = [F.array(*(F.lit(k) for k, bit in enumerate(mask) if bit == "1")) for mask in MASKS]
-    under = F.element_at(F.array(*ones), F.col("mask").cast("int") + 1)
-    overlaps = hits.groupBy("doc_id", "item_id", "item_words", (F.col("place") - F.col("at")).alias("first_word")).agg(
-        F.collect_set(F.struct("at", "mask")).alias("seeds")
-    )
-    overlaps = overlaps.select("*", F.explode("seeds").alias("hit")).select(
-        "doc_id", "item_id", "item_words", "first_word", "hit.at", "hit.mask"
-    )
-    confirmed = F.explode(F.transform(under, lambda k: k + F.col("at"))).alias("word")
-    matched = overlaps.select("doc_id", "item_id", "item_words", "first_word", confirmed)
-    matched = matched.groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.countDistinct("word").alias("n_matched"))
+    hit = F.struct(*item, (F.col("place") - F.col("at")).cast("int").alias("first_word"))
+    hits = _seeds(texts, "doc_id").join(tests, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("found"))
+    hits = written(hits, "benchmark-hits")
+    parts = once(hashes(words(F.col("text"))), _words_at(F.col("found")))
+    compared = texts.join(hits, "doc_id").select("doc_id", F.explode(parts).alias("hit")).select("doc_id", "hit.*")
+    equal = F.size(F.filter(F.zip_with("there", "item", lambda a, b: a == b), lambda same: same))
+    matched = compared.join(items, ["item_id", "item_key"]).withColumn("n_matched", equal)
     cover = F.col("n_matched") / F.col("item_words")
     best = matched.withColumn("cover", cover).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("cover", "n_matched", "item_words", "first_word")).alias("best")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def hashes(texts: Column) -> Column:
     return F.transform(texts, lambda w: F.xxhash64(w))
 
 
+def once(values: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of an array. As a lambda's argument it is made once a row, not at every mention."""
+    return F.get(F.transform(F.array(values), use), F.lit(0))
+
+
 def windows(values: Column, masks: list[str]) -> Column:
     """For each place and mask, the hash of the values under the mask's ones.
 
@@ -37,5 +44,4 @@ def windows(values: Column, masks: list[str]) -> Column:
         places = F.slice(F.sequence(F.lit(0), F.size(known)), 1, F.greatest(F.size(known) - length + 1, F.lit(0)))
         return F.flatten(F.transform(places, at))
 
-    # As a lambda's argument the array is made once a row, not once for every place.
-    return F.get(F.transform(F.array(values), seeds), F.lit(0))
+    return once(values, seeds)

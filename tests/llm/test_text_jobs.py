@@ -238,3 +238,13 @@ def test_benchmark_overlaps(spark, docs):
     assert set(got) == {(1, 7), (2, 7)}
     assert (got[1, 7].first_word, got[1, 7].cover, got[2, 7].first_word) == (50, 1.0, 1)
     assert decontamination.benchmark_overlaps(docs, tests).count() == 0
+
+
+def test_words_around_a_hit_count_too(spark):
+    words = invented(501, 40).split()
+    changed = [f"other{k}" if k >= 8 and k % 4 == 3 else w for k, w in enumerate(words)]
+    texts = [(1, " ".join(["a", "b", *changed, "c"])), (2, " ".join(words[10:])), (3, " ".join(["a", *words[:20]]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = decontamination.benchmark_overlaps(docs, tests).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.first_word, r.n_matched, r.item_words) for r in got] == [(1, 2, 32, 40), (2, -10, 30, 40)]
