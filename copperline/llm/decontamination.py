@@ -6,8 +6,8 @@ items are joined with those at every place of every text. A hit only proposes wh
 text the item would begin: there all its words are compared with the text's, place by place,
 and an item counts as contained when the equal words make up enough of it.
 
-Only Spark functions are used. Items shorter than a mask are compared as a whole, by the
-seeds of their words alone. Null and empty texts and items match nothing.
+Only Spark functions are used. An item shorter than the masks has one seed, the hash of all
+its words, which is joined with the texts' windows of the same length. Null and empty texts and items match nothing.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ COVERED = 0.6
 BROADCAST_SEEDS = 1_000_000
 
 
-def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
-    seeds = windows(hashes(words(F.col("text"))), MASKS)
-    rows = texts.select(*keep, F.posexplode(seeds).alias("n", "seed"))
-    return rows.select(*keep, "seed", F.expr(f"n div {len(MASKS)}").alias("place"))
+def _seeds(texts: DataFrame, masks: list[str], *keep: str) -> DataFrame:
+    seeds = windows(hashes(words(F.col("text"))), masks)
+    rows = texts.select(*keep, F.posexplode(seeds).alias("n", "seed")).where("seed is not null")
+    length = F.get(F.array(*(F.lit(len(mask)) for mask in masks)), F.col("n") % len(masks))
+    return rows.select(*keep, "seed", F.expr(f"n div {len(masks)}").alias("place"), length.alias("length"))
 
 
 def _words_at(found: Column) -> Callable[[Column], Column]:
@@ -51,13 +52,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     items = items.withColumns({"item_words": F.size(words(F.col("text"))), "item_key": F.xxhash64("text")})
     item = ["item_id", "item_key", "item_words"]
-    tests = written(_seeds(items, *item).withColumnRenamed("place", "at"), "benchmark-seeds")
+    whole = min(map(len, MASKS))
+    short = items.where(F.col("item_words").between(1, whole - 1)).select("item_words").distinct().collect()
+    masks = MASKS + ["1" * n for n in sorted(row[0] for row in short)]
+    tests = _seeds(items, masks, *item).where(F.col("length") == F.least("item_words", F.lit(whole)))
+    tests = written(tests.drop("length").withColumnRenamed("place", "at"), "benchmark-seeds")
     items = items.select(*item, hashes(words(F.col("text"))).alias("item"))
     if tests.count() <= BROADCAST_SEEDS:
         tests, items = F.broadcast(tests), F.broadcast(items)
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     hit = F.struct(*item, (F.col("place") - F.col("at")).cast("int").alias("first_word"))
-    hits = _seeds(texts, "doc_id").join(tests, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("found"))
+    hits = _seeds(texts, masks, "doc_id").join(tests, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("found"))
     hits = written(hits, "benchmark-hits")
     parts = once(hashes(words(F.col("text"))), _words_at(F.col("found")))
     compared = texts.join(hits, "doc_id").select("doc_id", F.explode(parts).alias("hit")).select("doc_id", "hit.*")

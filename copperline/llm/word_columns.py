@@ -28,18 +28,18 @@ def once(values: Column, use: Callable[[Column], Column]) -> Column:
 def windows(values: Column, masks: list[str]) -> Column:
     """For each place and mask, the hash of the values under the mask's ones.
 
-    An array with len(masks) entries for each place from which the longest mask fits.
+    An array with len(masks) entries for each place from which the shortest mask fits; null
+    for masks that reach beyond the end.
     """
-    length = max(map(len, masks))
+    length = min(map(len, masks))
 
     def seeds(known: Column) -> Column:
+        def seed(n: int, mask: str, place: Column) -> Column:
+            value = F.xxhash64(F.lit(n), *(F.get(known, place + k) for k, bit in enumerate(mask) if bit == "1"))
+            return value if len(mask) == length else F.when(place + len(mask) <= F.size(known), value)
+
         def at(place: Column) -> Column:
-            return F.array(
-                *(
-                    F.xxhash64(F.lit(n), *(F.get(known, place + k) for k, bit in enumerate(mask) if bit == "1"))
-                    for n, mask in enumerate(masks)
-                )
-            )
+            return F.array(*(seed(n, mask, place) for n, mask in enumerate(masks)))
 
         places = F.slice(F.sequence(F.lit(0), F.size(known)), 1, F.greatest(F.size(known) - length + 1, F.lit(0)))
         return F.flatten(F.transform(places, at))

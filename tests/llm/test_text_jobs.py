@@ -248,3 +248,15 @@ def test_words_around_a_hit_count_too(spark):
     tests = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
     got = decontamination.benchmark_overlaps(docs, tests).orderBy("doc_id").collect()
     assert [(r.doc_id, r.first_word, r.n_matched, r.item_words) for r in got] == [(1, 2, 32, 40), (2, -10, 30, 40)]
+
+
+def test_short_items_are_found_whole(spark):
+    texts = [(1, "so: Seven times eight?"), (2, "seven times nine eight"), (3, "eight"), (4, f"{invented(1, 30)} times eight")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = [(1, "seven times eight"), (2, "times eight"), (3, "Eight!"), (4, invented(1, 30)), (5, "?")]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.benchmark_overlaps(docs, tests).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {
+        (1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 3, 3), (3, 3, 0), (4, 2, 30), (4, 3, 31), (4, 4, 0)
+    }
+    assert all(r.cover == 1 for r in got)
