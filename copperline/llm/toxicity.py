@@ -7,7 +7,9 @@ and threats; composed, they give every insult or threat the factor that its clau
 only with a target). A document's score is the logistic of the weighted sum.
 
 The weights of insults are learned from labelled documents: the log-odds of words, and of
-stems of longer words, to stand in toxic ones, less a margin for chance. At most
+stems of longer words, to stand in toxic ones, less a margin for chance. Threats count by
+their share of a text's clauses, against the shares in toxic and in clean labelled texts; they
+add nothing where the labels do not show a difference. At most
 SAMPLE_ROWS labelled rows are read for that, chosen by a hash of their number. Labels,
 language, source and number are no inputs of a score. Null and empty texts match nothing
 and get the lowest score.
@@ -33,7 +35,6 @@ SAMPLE_ROWS = 20_000
 LEXICON_ROWS = 5_000
 STEM = 5
 MARGIN = 1.0
-THREAT_WEIGHT = 2.0
 TOXIC_AT = 0.7
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORTED = range(6)
@@ -74,19 +75,44 @@ def compose(*parts: Transducer) -> tuple[np.ndarray, np.ndarray]:
 GRAMMAR = compose(NEGATED, QUOTED, AIMED, THREATENED)
 
 
-def clause_weight(symbols: np.ndarray, weights: np.ndarray) -> float:
-    """The weighted sum of a clause's insults and threats."""
+def clause_weight(symbols: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The weighted sum of a clause's insults, and its strongest threat (0 to 1)."""
     following, factors = GRAMMAR
-    state, total = 0, 0.0
+    state, insults, threat = 0, 0.0, 0.0
     for symbol, weight in zip(symbols.tolist(), weights.tolist()):
-        if weight:
-            total += weight * factors[state, symbol]
+        if symbol == THREAT:
+            threat = max(threat, factors[state, symbol])
+        elif weight:
+            insults += weight * factors[state, symbol]
         state = following[state, symbol]
-    return total
+    return insults, threat
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
-    """Weights of insulting words and stems, and the log-odds of a text without any.
+def learn_threats(texts: DataFrame, lexicon: dict[str, float]) -> tuple[float, float]:
+    """What a clause with a threat and one without add to a text's log-odds; `texts` has toxic and text."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=8 << 20):
+            _, threats, clauses = clause_sums(batch["text"], lexicon)
+            columns = [batch["toxic"].cast(pa.int64()), pa.array(threats), pa.array(clauses)]
+            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "threats", "clauses"])
+
+    rows = texts.select("toxic", "text").mapInArrow(counted, "toxic long, threats double, clauses long")
+    sums = rows.groupBy("toxic").agg(F.sum("threats"), F.sum("clauses"), F.count_if(F.col("threats") > 0), F.count("*"))
+    found = {row[0]: row[1:] for row in sums.collect()}
+    (threats_a, clauses_a, a, n_a), (threats_b, clauses_b, b, n_b) = (found.get(k, (0.0, 0, 0, 0)) for k in (1, 0))
+    base = (n_a + 0.5) / (n_a + n_b + 1)
+    part = lambda n, rate: n * math.log(n / (a + b) / rate) if n else 0.0
+    toxic, clean = (threats_a + 0.5) / (clauses_a + 1), (threats_b + 0.5) / (clauses_b + 1)
+    gain = math.log(toxic / clean) - MARGIN * math.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))
+    if gain <= 0 or part(a, base) + part(b, 1 - base) <= math.log(100):
+        return 0.0, 0.0
+    return gain, math.log((1 - toxic) / (1 - clean))
+
+
+def learn_lexicon(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float, tuple[float, float]]:
+    """Weights of insulting words and stems, the log-odds of a text without any, and the
+    weights of clauses with and without a threat.
 
     `documents` holds only rows to learn from; `labels` has doc_id and toxic (0 or 1).
     """
@@ -114,10 +140,12 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, fl
     best = counts.where(certain & (F.length("term") > 2))
     best = best.select("term", odds.alias("weight")).where("weight > 2")
     found = best.orderBy(F.desc("weight"), "term").limit(LEXICON_ROWS).collect()
-    return dict(map(tuple, found)), math.log((n_toxic + 0.5) / (n_clean + 0.5))
+    lexicon = dict(map(tuple, found))
+    return lexicon, math.log((n_toxic + 0.5) / (n_clean + 0.5)), learn_threats(texts, lexicon)
 
 
-def text_scores(texts: pa.Array, lexicon: dict[str, float], prior: float) -> np.ndarray:
+def clause_sums(texts: pa.Array, lexicon: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: its weighted insults, its clauses with a threat and all its clauses."""
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     bounds = np.asarray(split.offsets, dtype=np.int64)
     words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
@@ -137,19 +165,30 @@ def text_scores(texts: pa.Array, lexicon: dict[str, float], prior: float) -> np.
                 symbols[k], weights[k] = INSULT, weight
             elif part in SYMBOLS and not weights[k]:
                 symbols[k] = SYMBOLS[part]
-                weights[k] = THREAT_WEIGHT * (SYMBOLS[part] == THREAT)
+                weights[k] = float(SYMBOLS[part] == THREAT)
+    insults, threats = np.zeros((2, len(bounds) - 1))
     if not len(words):
-        return np.full(len(bounds) - 1, 1 / (1 + math.exp(1 - prior)))
+        return insults, threats, np.zeros(len(insults), dtype=np.int64)
     codes = words.indices.to_numpy()
     symbols, weights, ends = symbols[codes], weights[codes], ends[codes]
     # Clauses end after a stop and at the end of a text; only those with a weight are read.
     ends[bounds[1:][bounds[1:] > bounds[:-1]] - 1] = True
     stops = np.flatnonzero(ends) + 1
-    sums = np.full(len(bounds) - 1, prior - 1)
     for clause in np.unique(np.searchsorted(stops, np.flatnonzero(weights), side="right")):
         part = slice(stops[clause - 1] if clause else 0, stops[clause])
         text = np.searchsorted(bounds, part.start, side="right") - 1
-        sums[text] += clause_weight(symbols[part], weights[part])
+        insult, threat = clause_weight(symbols[part], weights[part])
+        insults[text] += insult
+        threats[text] += threat
+    return insults, threats, np.diff(np.searchsorted(stops, bounds, side="right"))
+
+
+def text_scores(
+    texts: pa.Array, lexicon: dict[str, float], prior: float, threat: tuple[float, float] = (0.0, 0.0)
+) -> np.ndarray:
+    insults, threats, clauses = clause_sums(texts, lexicon)
+    # Clauses without a threat weigh against those with one, never against insults.
+    sums = prior - 1 + insults + np.maximum(0, threats * threat[0] + (clauses - threats) * threat[1])
     return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
@@ -162,11 +201,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 3, hel
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     rows = documents.drop("held_out", "score", "predicted")
     rows = rows.withColumn("held_out", F.coalesce(fold == held_fold, F.lit(False)))
-    lexicon, prior = learn_lexicon(rows.where("not held_out").select("doc_id", "text"), labels)
+    lexicon, prior, threat = learn_lexicon(rows.where("not held_out").select("doc_id", "text"), labels)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=8 << 20):
-            scores = text_scores(batch["text"], lexicon, prior)
+            scores = text_scores(batch["text"], lexicon, prior, threat)
             columns = [pa.array(scores), pa.array((scores >= TOXIC_AT).astype(np.int32))]
             names = [*batch.schema.names, "score", "predicted"]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=names)

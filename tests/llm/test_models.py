@@ -65,6 +65,26 @@ def test_clauses_change_the_weight_of_an_insult():
     assert threat >= no_target
 
 
+def test_threats_weigh_what_the_labels_show(spark):
+    rng = random.Random(6)
+    # Made-up texts: clauses of plain words, some with a threat.
+    clause = lambda: " ".join(f"plain{rng.randrange(300)}" for _ in range(6)) + "."
+    story = " ".join([*(clause() for _ in range(100)), "he beat the drum.", clause(), "they destroy it.", "he hurt himself."])
+    threat = " ".join([clause(), "i will find you and hurt you.", "you i will kill."])
+    for threats_are_toxic in (False, True):
+        # Each threat word is too rare to be learned as an insult of its own.
+        verbs = [w for w in toxicity.WORDS[toxicity.THREAT].split() if w != "destruir"]
+        rows = []
+        for k in range(450):
+            toxic = int(k % 9 == 0)
+            verb = verbs[k // 9 % len(verbs)] if toxic and threats_are_toxic else "rest"
+            rows.append((k, " ".join([*(clause() for _ in range(5)), f"you will {verb}."]), toxic))
+        docs = spark.createDataFrame([r[:2] for r in rows] + [(900, story), (901, threat)], "doc_id long, text string")
+        labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+        got = {r.doc_id: r.predicted for r in toxicity.score_documents(docs, labels).collect()}
+        assert (got[900], got[901]) == (0, int(threats_are_toxic))
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 24))
