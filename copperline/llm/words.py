@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+HASH_BYTES = 1 << 18
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _RNG = np.random.default_rng(20)
@@ -28,7 +29,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        factors = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        factors = np.full(max(HASH_BYTES + 1, 1 << (n - 1).bit_length()), base, dtype=np.uint64)
         factors[0] = 1
         known = np.multiply.accumulate(factors)
         if n <= SLICE_BYTES + 1:
@@ -36,6 +37,13 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of the codes of the first 0, 1, .. bytes, each times the base's power of its place."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (splitmix64's last steps)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -89,10 +97,28 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nd
     last = inside[:-1] & ~inside[1:]
     last[firsts[1:] - 1] = inside[firsts[1:] - 1]
     ends = np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[_LOWER[data]] * _powers_of(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data))[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return mix(_spans_hashed(data, starts, ends)), np.searchsorted(starts, bounds)
+
+
+def _spans_hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of each span's lower-cased bytes, over HASH_BYTES at a time: memory stays bounded."""
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = int(starts[first])
+        stop = int(np.searchsorted(ends, begin + HASH_BYTES, side="right"))
+        if stop <= first:
+            # One span longer than that: add up its parts.
+            for at in range(begin, int(ends[first]), HASH_BYTES):
+                part = _running_sums(_LOWER[data[at : min(at + HASH_BYTES, int(ends[first]))]])[-1]
+                hashes[first] += part * np.uint64(pow(_BASE, at - begin, 2**64))
+            first += 1
+            continue
+        sums = _running_sums(_LOWER[data[begin : int(ends[stop - 1])]])
+        a, b = starts[first:stop] - begin, ends[first:stop] - begin
+        hashes[first:stop] = (sums[b] - sums[a]) * _powers_of(_BASE_INVERSE, HASH_BYTES + 1)[a]
+        first = stop
+    return hashes
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -109,6 +135,5 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the `length` bytes from each start."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    sums = _running_sums(data)
     return mix((sums[starts + length] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data) + 1)[starts])
