@@ -1,4 +1,4 @@
-"""Jobs over a folder of corpus tables: `documents`, `benchmark`, `labels`, `embeddings`.
+"""Jobs over a folder of corpus tables: `documents`, `benchmark`, `labels`, `embeddings`, `pages`.
 
 Every function takes (spark, data_dir) and returns a DataFrame over the whole table.
 """
@@ -18,9 +18,12 @@ from copperline.llm import (
     near_duplicates,
     neighbours,
     pieces,
+    ranked_search,
     repeated_strings,
+    token_alignment,
     token_counts,
     toxicity,
+    warc,
 )
 
 
@@ -87,3 +90,23 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What removing all strings of 200 bytes found twice leaves of each document."""
     cut = repeated_strings.remove_repeated_strings(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives that hold each payload once."""
+    index = warc.write_pages(table(spark, data_dir, "pages"))
+    index = warc.rewrite_archives(warc.resolve_revisits(index))
+    return warc.read_archives(index.select("archive").distinct()).drop("url")
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.length("groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
