@@ -33,6 +33,7 @@ from copperline.warehouse import Warehouse
 
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 1 << 20
+TASK_BYTES = 32 << 20
 READ_BYTES = 1 << 20
 REPEATS = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
@@ -224,8 +225,10 @@ def rewrite_archives(resolved: DataFrame) -> DataFrame:
             yield _index_rows(rows)
         archive.close()
 
+    # The index is small beside the payloads that it stands for: their bytes set the number of tasks.
+    tasks = 1 + (resolved.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
     part = F.floor(F.col("place") / RANGE_BYTES)
-    ranges = resolved.repartition("archive", part).sortWithinPartitions("archive", "place")
+    ranges = resolved.repartition(tasks, "archive", part).sortWithinPartitions("archive", "place")
     return written(ranges.select(*INDEX_NAMES).mapInArrow(rewrite, INDEX), "warc-index")
 
 
@@ -266,4 +269,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield _index_rows(rows).select(names)
 
     kinds = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    return archives.select("archive").repartition("archive").mapInArrow(read, kinds)
+    names_only = archives.select("archive")
+    return names_only.repartition(max(1, names_only.count())).mapInArrow(read, kinds)
