@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -36,7 +37,6 @@ from copperline.llm.perfect_hash import PerfectHash
 from copperline.llm.words import slices, utf8_bytes
 
 BATCH_BYTES = 4 << 20
-KNOWN_CUTS = 100_000
 VECTOR_PART = 1 << 16
 BRANCHES = 32
 
@@ -78,7 +78,7 @@ def possible_pairs(first: list[bytes], second: list[bytes]) -> np.ndarray:
 
 
 class Aligner:
-    """Two tokenizers of a Python process and the cuts that it aligned earlier."""
+    """Two tokenizers, loaded once by each Python process."""
 
     def __init__(self, first_path: str, second_path: str):
         self.first = Tokenizer.from_file(first_path)
@@ -89,13 +89,12 @@ class Aligner:
         # An entry with a character that stands for no byte is never a token of a plain text.
         self.first_bytes = [bytes(byte_of[c] for c in e) if all(c in byte_of for c in e) else b"" for _, e in entries]
         self.second_bytes = self.model.surfaces.to_pylist()
-        self.sizes = [np.array([len(t) for t in v]) for v in (self.first_bytes, self.second_bytes)]
+        self.first_surfaces = pa.array(self.first_bytes, pa.large_binary())
         self.apart = ~_space_ends()
         if self.model.joined is None:
             self.apart[:] = False
         else:
             self.apart &= ~self.model.joined.reshape(256, 256)[:, 0x20]
-        self.known: dict[str, tuple[int, int, bytes, bytes]] = {}
 
     def cuts(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All cuts of a space and each text, and where each text's cuts start and the last one's end."""
@@ -115,48 +114,86 @@ class Aligner:
         cuts = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(data)).dictionary_encode()
         return cuts, np.searchsorted(starts, bounds)
 
-    def _aligned(self, cuts: list[str], hashed: PerfectHash) -> list[tuple[int, int, bytes, bytes]]:
-        """Per cut: both numbers of tokens (-1 if not lossless), its links' numbers, its groups as text."""
-        sides = []
-        for tokenizer, sizes in zip((self.first, self.model.tokenizer), self.sizes):
-            ids = [e.ids for e in tokenizer.encode_batch_fast(cuts, add_special_tokens=False)]
-            met = np.array([len(i) for i in ids], dtype=np.int64)
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=met.sum())
-            ends = np.concatenate([[0], np.cumsum(sizes[flat])])
-            firsts = np.cumsum(met) - met
-            places = (np.repeat(np.arange(len(cuts)), met) << 32) + ends[1:] - np.repeat(ends[firsts], met)
-            sides.append((met, flat, firsts, places))
-        (met_a, a, first_a, at_a), (met_b, b, first_b, at_b) = sides
-        same = []
-        for cut, n, m, x, y in zip(cuts, met_a.tolist(), met_b.tolist(), first_a.tolist(), first_b.tolist()):
-            data = cut.encode()
-            same.append(b"".join(map(self.first_bytes.__getitem__, a[x : x + n])) == data
-                        and b"".join(map(self.second_bytes.__getitem__, b[y : y + m])) == data)
-        meet = np.intersect1d(at_a, at_b)
-        meet = meet[np.array(same, dtype=bool)[meet >> 32]]
-        last_a, last_b = np.searchsorted(at_a, meet), np.searchsorted(at_b, meet)
-        links = hashed.numbers((a[last_a] << 32 | b[last_b]).astype(np.uint64)).astype(np.int32)
-        text_a, text_b = (list(map(str, ids.tolist())) for ids in (a, b))
-        upto, rows = np.searchsorted(meet >> 32, np.arange(len(cuts) + 1)).tolist(), []
-        last_a, last_b = (last_a + 1).tolist(), (last_b + 1).tolist()
-        for k, lossless in enumerate(same):
-            if not lossless:
-                rows.append((-1, -1, b"", b""))
-                continue
-            x, y, groups = int(first_a[k]), int(first_b[k]), []
-            for link in range(upto[k], upto[k + 1]):
-                groups.append(f"{','.join(text_a[x : last_a[link]])}|{','.join(text_b[y : last_b[link]])};")
-                x, y = last_a[link], last_b[link]
-            rows.append((int(met_a[k]), int(met_b[k]), links[upto[k] : upto[k + 1]].tobytes(), "".join(groups).encode()))
-        return rows
-
-    def align(self, cuts: list[str], hashed: PerfectHash) -> list[tuple[int, int, bytes, bytes]]:
-        missing = [c for c in cuts if c not in self.known]
-        fresh = dict(zip(missing, self._aligned(missing, hashed)))
-        found = [fresh[c] if c in fresh else self.known[c] for c in cuts]
-        if len(self.known) < KNOWN_CUTS:
-            self.known.update(fresh)
-        return found
+    def align(self, texts: pa.Array, hashed: PerfectHash, with_groups: bool = True) -> "Aligned":
+        """Both tokenizers' tokens of every distinct cut of `texts`."""
+        cuts, bounds = self.cuts(texts)
+        distinct, data = cuts.dictionary.to_pylist(), utf8_bytes(cuts.dictionary)
+        lossy, sides = np.zeros(len(distinct), dtype=bool), []
+        for tokenizer, surfaces in ((self.first, self.first_surfaces), (self.model.tokenizer, self.model.surfaces)):
+            found = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+            met = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            ids = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=met.sum())
+            joined = surfaces.take(pa.array(ids))
+            ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
+            bytes_at = ends[np.concatenate([[0], np.cumsum(met)])]
+            lossy |= _differ(np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint8), bytes_at, *data)
+            rows = np.repeat(np.arange(len(met)), met)
+            sides.append((ids, met, (rows << 32) + ends[1:] - bytes_at[rows]))
+        (a, met_a, at_a), (b, met_b, at_b) = sides
+        near = np.minimum(np.searchsorted(at_b, at_a), max(len(at_b) - 1, 0))
+        last_a = np.flatnonzero(at_b[near] == at_a) if len(at_b) else near
+        last_b = near[last_a]
+        row = at_a[last_a] >> 32
+        kept = ~lossy[row]
+        links = hashed.numbers((a[last_a[kept]] << 32 | b[last_b[kept]]).astype(np.uint64))
+        n_links = np.bincount(row[kept], minlength=len(distinct))
+        groups = _groups_as_text(a, b, last_a, last_b, met_a + met_b) if with_groups else None
+        return Aligned(cuts.indices, bounds, lossy, met_a, met_b, n_links, links, groups)
+
+
+def _differ(data: np.ndarray, bounds: np.ndarray, other: np.ndarray, other_bounds: np.ndarray) -> np.ndarray:
+    """Which rows of two columns of bytes differ."""
+    sizes = np.diff(bounds)
+    same = sizes == np.diff(other_bounds)
+    if not same.all():
+        data, other = data[np.repeat(same, sizes)], other[np.repeat(same, np.diff(other_bounds))]
+    wrong = np.concatenate([[0], np.cumsum(data != other)])
+    ends = np.concatenate([[0], np.cumsum(np.where(same, sizes, 0))])
+    return ~same | (wrong[ends[1:]] > wrong[ends[:-1]])
+
+
+def _groups_as_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, met: np.ndarray) -> pa.Array:
+    """For each cut, with `met` tokens in all, its groups as in `1,2|3;4|5,6;`."""
+    upto_a, upto_b = (np.concatenate([[0], last + 1, [len(ids)]]) for last, ids in ((last_a, a), (last_b, b)))
+    group_a, group_b = (np.searchsorted(last, np.arange(len(ids))) for last, ids in ((last_a, a), (last_b, b)))
+    # A group's tokens of the first side come before those of the second.
+    place_a, place_b = np.arange(len(a)) + upto_b[group_a], np.arange(len(b)) + upto_a[group_b + 1]
+    ids, marks = np.zeros(len(a) + len(b), dtype=np.int32), np.full(len(a) + len(b), ord(","), dtype=np.uint8)
+    ids[place_a], ids[place_b] = a, b
+    marks[place_a[last_a]], marks[place_b[last_b]] = ord("|"), ord(";")
+    digits = np.ones(len(ids), dtype=np.int64)
+    for k in range(1, len(str(ids.max(initial=0)))):
+        digits += ids >= 10**k
+    ends = np.cumsum(digits + 1)
+    text = np.zeros(ends[-1] if len(ends) else 0, dtype=np.uint8)
+    text[ends - 1] = marks
+    for k in range(int(digits.max(initial=0))):
+        has = np.flatnonzero(digits > k)
+        text[ends[has] - 2 - k] = ord("0") + ids[has] // 10**k % 10
+    offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(met)])]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(met), buffers)
+
+
+@dataclass
+class Aligned:
+    """A batch of texts as places in a list of distinct cuts, and what is known of each cut."""
+
+    places: pa.Array
+    bounds: np.ndarray
+    lossy: np.ndarray
+    n_first: np.ndarray
+    n_second: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray
+    groups: pa.Array | None
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text's cuts of the values of their distinct forms."""
+        return np.diff(np.concatenate([[0], np.cumsum(values[self.places.to_numpy()])])[self.bounds])
+
+    def lossless(self) -> np.ndarray:
+        return self.per_text(self.lossy.astype(np.int64)) == 0
 
 
 @lru_cache(maxsize=1)
@@ -164,17 +201,6 @@ def aligner(first_path: str, second_path: str) -> Aligner:
     return Aligner(first_path, second_path)
 
 
-def _per_text(values: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums over each text's cuts of the values that their distinct forms have."""
-    return np.diff(np.concatenate([[0], np.cumsum(values[order])])[bounds])
-
-
-def _links(aligned: list[tuple[int, int, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """All links of the distinct cuts, and how many each has."""
-    links = np.frombuffer(b"".join(row[2] for row in aligned), dtype=np.int32)
-    return links, np.array([len(row[2]) // 4 for row in aligned], dtype=np.int64)
-
-
 def _summed(parts: DataFrame, *keys: str) -> DataFrame:
     """Sums of the vector parts that share `keys`."""
 
@@ -201,12 +227,10 @@ def count_links(documents: DataFrame, paths: tuple[str, str], hashed: PerfectHas
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools, counts = aligner(*paths), np.zeros(len(hashed.keys), dtype=np.int64)
         for batch in slices(batches, limit=BATCH_BYTES):
-            cuts, bounds = tools.cuts(batch["text"])
-            aligned, order = tools.align(cuts.dictionary.to_pylist(), hashed), cuts.indices.to_numpy()
-            lossy = _per_text(np.array([row[0] < 0 for row in aligned], dtype=np.int64), order, bounds) > 0
-            met = np.bincount(order[~np.repeat(lossy, np.diff(bounds))], minlength=len(aligned))
-            links, n_links = _links(aligned)
-            np.add.at(counts, links, np.repeat(met, n_links))
+            found = tools.align(batch["text"], hashed, with_groups=False)
+            used = found.places.to_numpy()[np.repeat(found.lossless(), np.diff(found.bounds))]
+            met = np.bincount(used, minlength=len(found.n_links))
+            np.add.at(counts, found.links, np.repeat(met, found.n_links))
         branch = TaskContext.get().partitionId() % BRANCHES
         parts = [(k, branch, counts[k * VECTOR_PART :][:VECTOR_PART]) for k in range(-(-len(counts) // VECTOR_PART))]
         yield _vector_parts([part for part in parts if part[2].any()])
@@ -238,17 +262,15 @@ def align_documents(documents: DataFrame, first_path: str, second_path: str) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = aligner(*paths)
         for batch in slices(batches, limit=BATCH_BYTES):
-            cuts, bounds = tools.cuts(batch["text"])
-            aligned, order = tools.align(cuts.dictionary.to_pylist(), hashed), cuts.indices.to_numpy()
-            links, n_links = _links(aligned)
-            ends = np.concatenate([[0], np.cumsum(n_links)])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[links])])[ends]) for v in (best.astype(np.int64), counts)]
-            values = [*(np.array([row[k] for row in aligned], dtype=np.int64) for k in (0, 1)), n_links, n_links, *sums]
-            lossless = _per_text((values[0] < 0).astype(np.int64), order, bounds) == 0
-            totals = [pa.array(np.where(lossless, _per_text(v, order, bounds), 0)) for v in values]
-            groups = pa.array([row[3] for row in aligned], pa.large_binary()).take(cuts.indices)
+            found = tools.align(batch["text"], hashed)
+            ends = np.concatenate([[0], np.cumsum(found.n_links)])
+            sums = [np.diff(np.concatenate([[0], np.cumsum(v[found.links])])[ends]) for v in (best.astype(np.int64), counts)]
+            values = [found.n_first, found.n_second, found.n_links, found.n_links, *sums]
+            lossless = found.lossless()
+            totals = [pa.array(np.where(lossless, found.per_text(v), 0)) for v in values]
+            groups = found.groups.take(found.places)
             data = groups.buffers()[2] or pa.py_buffer(b"")
-            at = np.frombuffer(groups.buffers()[1], dtype=np.int64)[bounds] if len(groups) else bounds
+            at = np.frombuffer(groups.buffers()[1], dtype=np.int64)[found.bounds] if len(groups) else found.bounds
             texts = [data[a : b - 1].to_pybytes() if good and a < b else b""
                      for a, b, good in zip(at[:-1].tolist(), at[1:].tolist(), lossless)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *totals, pa.array(texts, pa.binary())], names=names)
