@@ -37,6 +37,8 @@ from copperline.llm.perfect_hash import PerfectHash
 from copperline.llm.words import slices, utf8_bytes
 
 BATCH_BYTES = 4 << 20
+# Cuts encoded as one text: fewer calls and results, at the same tokens.
+RUN = 64
 VECTOR_PART = 1 << 16
 BRANCHES = 32
 
@@ -117,29 +119,64 @@ class Aligner:
     def align(self, texts: pa.Array, hashed: PerfectHash, with_groups: bool = True) -> "Aligned":
         """Both tokenizers' tokens of every distinct cut of `texts`."""
         cuts, bounds = self.cuts(texts)
-        distinct, data = cuts.dictionary.to_pylist(), utf8_bytes(cuts.dictionary)
-        lossy, sides = np.zeros(len(distinct), dtype=bool), []
-        for tokenizer, surfaces in ((self.first, self.first_surfaces), (self.model.tokenizer, self.model.surfaces)):
-            found = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-            met = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            ids = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=met.sum())
-            joined = surfaces.take(pa.array(ids))
-            ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
-            bytes_at = ends[np.concatenate([[0], np.cumsum(met)])]
-            lossy |= _differ(np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint8), bytes_at, *data)
-            rows = np.repeat(np.arange(len(met)), met)
-            sides.append((ids, met, (rows << 32) + ends[1:] - bytes_at[rows]))
-        (a, met_a, at_a), (b, met_b, at_b) = sides
+        data, starts = utf8_bytes(cuts.dictionary)
+        joints = self._joints(cuts.dictionary, data, starts)
+        sides = self._encoded(data, starts, joints)
+        if any(side[3][joints[:-1]][np.diff(joints) > 1].any() for side in sides):
+            # Something is lost in a run of cuts: find out in which.
+            sides = self._encoded(data, starts, np.arange(len(starts)))
+        lossy = sides[0][3] | sides[1][3]
+        (a, met_a, at_a, _), (b, met_b, at_b, _) = sides
         near = np.minimum(np.searchsorted(at_b, at_a), max(len(at_b) - 1, 0))
         last_a = np.flatnonzero(at_b[near] == at_a) if len(at_b) else near
         last_b = near[last_a]
         row = at_a[last_a] >> 32
         kept = ~lossy[row]
         links = hashed.numbers((a[last_a[kept]] << 32 | b[last_b[kept]]).astype(np.uint64))
-        n_links = np.bincount(row[kept], minlength=len(distinct))
+        n_links = np.bincount(row[kept], minlength=len(lossy))
         groups = _groups_as_text(a, b, last_a, last_b, met_a + met_b) if with_groups else None
         return Aligned(cuts.indices, bounds, lossy, met_a, met_b, n_links, links, groups)
 
+    def _joints(self, cuts: pa.Array, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where to part the distinct cuts into runs that can be encoded as one text each.
+
+        A cut that ends in white space would grow together with the next one; the marker for
+        spaces never survives encoding, so a cut that holds it stays alone.
+        """
+        alone = np.asarray(pc.match_substring(cuts, pieces.MARKER)) if len(cuts) else np.zeros(0, dtype=bool)
+        ends = starts[1:]
+        free = self.apart[data[ends - 2], data[ends - 1]] if len(cuts) else alone
+        free = free & (np.diff(starts) > 1) & ~alone
+        parts = np.arange(len(cuts) + 1) % RUN == 0
+        parts[1:] |= ~free
+        parts[:-1] |= alone
+        parts[-1] = True
+        return np.flatnonzero(parts)
+
+    def _encoded(self, data: np.ndarray, starts: np.ndarray, joints: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """For each tokenizer: all ids, each cut's number of them, where each ends (cut, byte), lossy cuts.
+
+        A run of several cuts that loses anything is marked at its first cut.
+        """
+        offsets = np.ascontiguousarray(starts[joints])
+        runs = pa.LargeStringArray.from_buffers(len(joints) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).to_pylist()
+        sides = []
+        for tokenizer, surfaces in ((self.first, self.first_surfaces), (self.model.tokenizer, self.model.surfaces)):
+            found = [e.ids for e in tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+            met = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            ids = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=met.sum())
+            joined = surfaces.take(pa.array(ids))
+            ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
+            ends_of_runs = ends[np.concatenate([[0], np.cumsum(met)])]
+            lossy = np.zeros(len(starts) - 1, dtype=bool)
+            joined = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint8)
+            lossy[joints[:-1]] = _differ(joined, ends_of_runs, data, offsets)
+            run = np.repeat(np.arange(len(met)), met)
+            place = ends[1:] - ends_of_runs[run] + offsets[run]
+            cut = np.where(lossy[joints[run]], joints[run], np.searchsorted(starts, place) - 1)
+            sides.append((ids, np.bincount(cut, minlength=len(lossy)), (cut << 32) + place - starts[cut], lossy))
+        return sides
+
 
 def _differ(data: np.ndarray, bounds: np.ndarray, other: np.ndarray, other_bounds: np.ndarray) -> np.ndarray:
     """Which rows of two columns of bytes differ."""
