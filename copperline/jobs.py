@@ -14,10 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, areas, audits, dashboards, ingest, outcomes, quality, refresh, report, runlog
+from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog
 from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
-from copperline.sources.tables import fingerprint, read_archive, read_run_log
+from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
 from copperline.warehouse import Warehouse, use_utc
 
 
@@ -405,6 +405,47 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.month_holdings(store)
 
 
+_PUBLISHED: dict[tuple, tuple[refresh.RawStore, list[refresh.RunResult]]] = {}
+
+
+def published(spark: SparkSession, data_dir: str) -> tuple[refresh.RawStore, list[refresh.RunResult]]:
+    """The store that `monthly_refresh` leaves, refreshed from the published zips, and the zips' runs.
+
+    Their log goes on from the given run log and the row of its newest refresh. As with
+    `models`, this is done once per session and set of input files.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, fingerprint(spark, data_dir))
+    if key not in _PUBLISHED:
+        use_utc(spark)
+        store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
+        loads = refresh.replay(spark, read_archive(spark, data_dir), store)
+        history = read_run_log(spark, data_dir)
+        last = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        if loads and runlog.needs_refresh(history, loads[-1].publication_date).first()["needs_refresh"]:
+            newest = store.run_log().where(F.col("id") == F.lit(loads[-1].run_id))
+            history = history.unionByName(newest.withColumn("id", F.lit(last + 1).cast("long")))
+        store = refresh.RawStore(spark, store.warehouse, log_table="published_run_log")
+        _PUBLISHED[key] = store, refresh.refresh_from_publications(spark, read_zips(spark, data_dir), store, history)
+    return _PUBLISHED[key]
+
+
+def load_crimes_from_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw crimes after the archive's snapshots and then the published zips, with each row's publication."""
+    return refresh.published_rows(published(spark, data_dir)[0], "street")
+
+
+def zip_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run-log rows of the refreshes from the published zips, with the months that failed."""
+    store, runs = published(spark, data_dir)
+    ids = [run.run_id for run in runs if run.run_id is not None]
+    return runlog.with_failed_months(store.run_log().where(F.col("id").isin(ids)))
+
+
+def refresh_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's map data after loading the published zips and building the marts from the store."""
+    return monthly.report_from_store(spark, published(spark, data_dir)[0]).map_rows
+
+
 def area_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling crimes per mapped area and crime type."""
     return dashboards.area_rolling_three_months(models(spark, data_dir).area_force_month_type)

@@ -25,7 +25,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,7 +32,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from copperline.plans import ingest, runlog
 from copperline.schemas import RAW_SCHEMAS, RUN_LOG
 from copperline.sources.tables import Archive
-from copperline.sources.zip_archive import read_zip_archive
+from copperline.sources.zip_archive import DamagedArchive, read_volumes, zip_files
 from copperline.warehouse import Warehouse, use_utc
 
 RAW_TABLES = {
@@ -65,15 +64,20 @@ class RunResult:
 
 
 class RawStore:
-    """Raw tables with versioned month partitions, their version index and the run log."""
+    """Raw tables with versioned month partitions, their version index and the run log.
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse):
+    `log_table` names the log to read and append to, for a store whose runs go on under
+    another history than the one its tables were first filled with.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, log_table: str = RUN_LOG_TABLE):
         self.spark = spark
         self.warehouse = warehouse
+        self.log_table = log_table
 
     def run_log(self, initial: DataFrame | None = None) -> DataFrame:
-        if self.warehouse.exists(RUN_LOG_TABLE):
-            return self.warehouse.read(RUN_LOG_TABLE, RUN_LOG)
+        if self.warehouse.exists(self.log_table):
+            return self.warehouse.read(self.log_table, RUN_LOG)
         if initial is not None:
             return initial
         return self.spark.createDataFrame([], RUN_LOG)
@@ -86,8 +90,15 @@ class RawStore:
 
     def append_log(self, row: DataFrame, log: DataFrame) -> None:
         """Add a run's row; the first one brings the history before it along."""
-        rows = row if self.warehouse.exists(RUN_LOG_TABLE) else log.unionByName(row)
-        self.warehouse.append(rows.coalesce(1), RUN_LOG_TABLE)
+        rows = row if self.warehouse.exists(self.log_table) else log.unionByName(row)
+        self.warehouse.append(rows.coalesce(1), self.log_table)
+
+    def next_file_id(self) -> int:
+        """Above every member that a run has loaded: raw row ids are made of member ids."""
+        if not self.warehouse.exists(VERSIONS):
+            return 1
+        loaded = self.spark.read.parquet(self.warehouse.path("runs/*/files"))
+        return 1 + (loaded.agg(F.max("file_id")).first()[0] or 0)
 
     def versions(self) -> DataFrame:
         """The current version per month: the newest load that replaced it."""
@@ -178,23 +189,50 @@ def refresh(
     return RunResult(publication_date, run_id, "failure" if failed else "success")
 
 
-def refresh_from_zip(spark: SparkSession, path: str, store: RawStore, publication_date: date) -> RunResult:
-    """Load a snapshot zip. One that cannot be unpacked whole is logged as a failure and changes no table.
+def refresh_from_volumes(
+    spark: SparkSession,
+    volumes: DataFrame,
+    store: RawStore,
+    publication_date: date,
+    history: DataFrame | None = None,
+) -> RunResult:
+    """Load the archive that zip volumes (volume, content) form.
 
-    Every member is read to its end while members are numbered, before anything is written.
+    One that cannot be unpacked whole is logged as a failure and changes no table. Any other
+    error ends the job.
     """
     use_utc(spark)
-    log = store.run_log()
+    log = store.run_log(history)
     if not runlog.needs_refresh(log, publication_date).first()["needs_refresh"]:
         return RunResult(publication_date, None, "skipped")
     try:
-        archive = read_zip_archive(spark, path, publication_date)
-    except PySparkException as error:
+        archive = read_volumes(volumes, publication_date, store.next_file_id())
+    except DamagedArchive as damage:
         run_id = store.next_run_id(log)
-        message = "zip extraction failed: " + str(error).strip().splitlines()[0]
+        message = f"zip extraction failed: {damage}"
         store.append_log(runlog.log_row(spark, run_id, publication_date, message, datetime.now(timezone.utc)), log)
         return RunResult(publication_date, run_id, "failure")
-    return refresh(spark, archive, store, publication_date)
+    return refresh(spark, archive, store, publication_date, history)
+
+
+def refresh_from_zip(spark: SparkSession, path: str, store: RawStore, publication_date: date) -> RunResult:
+    """Load the snapshot in the zip file, or in all volumes that `path` matches."""
+    return refresh_from_volumes(spark, zip_files(spark, path), store, publication_date)
+
+
+def refresh_from_publications(
+    spark: SparkSession, zips: DataFrame, store: RawStore, history: DataFrame | None = None
+) -> list[RunResult]:
+    """Load every publication of `zips` (snapshot, volume, content) by date; a failed one stops none after it."""
+    dates = sorted(row["snapshot"] for row in zips.select("snapshot").distinct().collect())
+    return [refresh_from_volumes(spark, zips.where(F.col("snapshot") == d), store, d, history) for d in dates]
+
+
+def published_rows(store: RawStore, dataset: str) -> DataFrame:
+    """A raw table's rows with the publication date that each came from, without ids and load times."""
+    versions = store.versions().select("source_month", F.col("snapshot").alias("from_snapshot"))
+    rows = store.table(dataset).drop("id", "ingested_at").join(F.broadcast(versions), "source_month")
+    return rows.select("source_month", "from_snapshot", *(c for c in rows.columns if c not in ("source_month", "from_snapshot")))
 
 
 def month_holdings(store: RawStore) -> DataFrame:

@@ -86,3 +86,10 @@ def log_row(
         F.lit(error).cast("string").alias("error_message"),
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
     )
+
+
+def with_failed_months(run_log: DataFrame) -> DataFrame:
+    """Log rows with the months that failed, newest first, as their messages name them."""
+    named = F.regexp_extract_all("error_message", F.lit("(?:^|; )([0-9]{4}-[0-9]{2}): "), F.lit(1))
+    months = F.coalesce(named, F.array().cast("array<string>"))
+    return run_log.select("id", "crime_last_updated", "status", months.alias("failed_months"), "error_message", "checked_at")

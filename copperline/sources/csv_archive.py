@@ -55,7 +55,11 @@ def read_csv_archive(spark: SparkSession, root: str, snapshot: date, first_file_
     """The member list and data lines of the snapshot extracted under `root`."""
     # Numbers come from the order of rows, so the files are parsed once and kept.
     lines = Warehouse.fresh(spark, "csv").write(_read_lines(spark, root), "lines")
-    per_file = lines.groupBy("file_path", "size_bytes").agg(F.min("seq").alias("first_seq"))
+    # The files themselves make the member list: one without any line is a member too.
+    found = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*.csv").select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("size_bytes")
+    )
+    per_file = found.join(lines.groupBy("file_path").agg(F.min("seq").alias("first_seq")), "file_path", "left")
     # Member paths relative to the root: the last two path segments, `YYYY-MM/name.csv`.
     files = per_file.select(
         "file_path", "first_seq", F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1).alias("path"), "size_bytes"

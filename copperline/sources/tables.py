@@ -58,6 +58,11 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "run_log", RUN_LOG)
 
 
+def read_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the published zip volumes stored as `<folder>/snapshot_zips.parquet`."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/snapshot_zips.parquet").select("snapshot", "volume", "content")
+
+
 def fingerprint(spark: SparkSession, folder: str) -> tuple:
     """(name, size, modification time) of every input table under `folder`.
 
@@ -66,7 +71,7 @@ def fingerprint(spark: SparkSession, folder: str) -> tuple:
     """
     jvm = spark._jvm
     out = []
-    for name in ["archive_files", *ROW_TABLE_NAMES.values(), "run_log"]:
+    for name in ["archive_files", *ROW_TABLE_NAMES.values(), "run_log", "snapshot_zips"]:
         path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
