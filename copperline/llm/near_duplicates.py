@@ -25,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copperline.llm import vectors
 from copperline.llm.storage import written
 from copperline.llm.words import mix, shingle_hashes, slices, word_hashes
 from copperline.operators.components import components
 
-COUNTERS = 1 << 17
+# One counter for so many characters of the corpus, within these bounds (as powers of two).
+COUNTER_CHARACTERS = 1 << 10
+COUNTER_BITS = 17, 22
 BLOCK = 2_000
 FINE = 8_192
 ORDERS = (11, 12, 13)
@@ -43,23 +46,26 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple
         yield batch["doc_id"].to_pylist(), [np.unique(shingle_hashes(words[a:b], size)) for a, b in cuts]
 
 
-def _counter(tokens: np.ndarray) -> np.ndarray:
-    return (tokens % np.uint64(COUNTERS)).astype(np.int64)
+def _counter(tokens: np.ndarray, counters: int) -> np.ndarray:
+    return (tokens % np.uint64(counters)).astype(np.int64)
 
 
 def _token_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """Hashed counts of all tokens; those within chance of the mean count as equally rare."""
+    """Hashed counts of all tokens; those within chance of the mean count as equally rare.
+
+    The number of counters grows with the corpus, so that chance hides few frequent tokens.
+    """
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    least, most = COUNTER_BITS
+    counters = 1 << min(max((characters // COUNTER_CHARACTERS).bit_length(), least), most)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(COUNTERS, dtype=np.int64)
+        sums = np.zeros(counters, dtype=np.int64)
         for _, sets in shingle_sets(batches, size):
-            sums += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
-        used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["k", "n"])
+            np.add.at(sums, _counter(np.concatenate(sets), counters), 1)
+        yield vectors.parts_of(sums)
 
-    sums = texts.mapInArrow(counted, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[sums["k"].to_numpy(dtype=np.int64)] = sums["n"].to_numpy(dtype=np.int64)
+    counts = vectors.tree_sum(texts.mapInArrow(counted, vectors.PARTS), counters)
     mean = counts.mean()
     return np.maximum(counts, int(mean + 4 * np.sqrt(mean) + 1))
 
@@ -85,7 +91,7 @@ def _signed(texts: DataFrame, size: int, percent: int) -> DataFrame:
             keys, leading, sketches = [], [], []
             for tokens in sets:
                 length = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
-                frequency = counts[_counter(tokens)]
+                frequency = counts[_counter(tokens, len(counts))]
                 firsts = []
                 for seed in ORDERS:
                     order = np.lexsort((mix(tokens + np.uint64(seed)), frequency))
@@ -177,6 +183,13 @@ def _shared_tokens(signed: DataFrame) -> DataFrame:
     return tokens.join(met, "token").withColumn("blocks", blocks).drop("met")
 
 
+def _joining_tokens(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """The shared tokens that documents of two groups or more have: only they can join groups."""
+    met = shared.join(parts.select("doc_id", "part"), "doc_id").groupBy("token")
+    joining = met.agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    return shared.join(joining.select("token"), "token", "left_semi")
+
+
 def _candidates(shared: DataFrame, sketches: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs a < b of documents of two groups (`part`) that may reach the threshold.
 
@@ -272,7 +285,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90
     groups = components(links)
     parts = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
     sketches = sketches.drop("part").join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
-    more = _links(_candidates(shared, sketches, percent, closest=False), texts, size, percent)
+    joining = written(_joining_tokens(shared, sketches), "joining-tokens")
+    more = _links(_candidates(joining, sketches, percent, closest=False), texts, size, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -27,20 +27,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from copperline.llm import pieces
+from copperline.llm import pieces, vectors
 from copperline.llm.perfect_hash import PerfectHash
 from copperline.llm.words import slices, utf8_bytes
 
 BATCH_BYTES = 4 << 20
 # Cuts encoded as one text: fewer calls and results, at the same tokens.
 RUN = 64
-VECTOR_PART = 1 << 16
-BRANCHES = 32
 
 
 def byte_level_bytes() -> dict[str, int]:
@@ -238,26 +235,6 @@ def aligner(first_path: str, second_path: str) -> Aligner:
     return Aligner(first_path, second_path)
 
 
-def _summed(parts: DataFrame, *keys: str) -> DataFrame:
-    """Sums of the vector parts that share `keys`."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for part, branch, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                key = part, branch if len(keys) > 1 else 0
-                sums[key] = sums.get(key, 0) + np.frombuffer(counts, dtype=np.int64)
-        yield _vector_parts([(part, branch, vector) for (part, branch), vector in sums.items()])
-
-    return parts.repartition(*keys).mapInArrow(add, parts.schema)
-
-
-def _vector_parts(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-    columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())]
-    columns.append(pa.array([r[2].tobytes() for r in rows], pa.binary()))
-    return pa.RecordBatch.from_arrays(columns, names=["part", "branch", "counts"])
-
-
 def count_links(documents: DataFrame, paths: tuple[str, str], hashed: PerfectHash) -> np.ndarray:
     """How often the corpus links each possible pair, by the pair's number."""
 
@@ -268,15 +245,9 @@ def count_links(documents: DataFrame, paths: tuple[str, str], hashed: PerfectHas
             used = found.places.to_numpy()[np.repeat(found.lossless(), np.diff(found.bounds))]
             met = np.bincount(used, minlength=len(found.n_links))
             np.add.at(counts, found.links, np.repeat(met, found.n_links))
-        branch = TaskContext.get().partitionId() % BRANCHES
-        parts = [(k, branch, counts[k * VECTOR_PART :][:VECTOR_PART]) for k in range(-(-len(counts) // VECTOR_PART))]
-        yield _vector_parts([part for part in parts if part[2].any()])
-
-    parts = documents.select("text").mapInArrow(count, "part long, branch long, counts binary")
-    total = np.zeros(len(hashed.keys), dtype=np.int64)
-    for row in _summed(_summed(parts, "part", "branch"), "part").collect():
-        total[row["part"] * VECTOR_PART :][:VECTOR_PART] = np.frombuffer(row["counts"], dtype=np.int64)
-    return total
+        yield vectors.parts_of(counts)
+
+    return vectors.tree_sum(documents.select("text").mapInArrow(count, vectors.PARTS), len(hashed.keys))
 
 
 def align_documents(documents: DataFrame, first_path: str, second_path: str) -> DataFrame:
