@@ -8,6 +8,7 @@ the whole table, writing each stage's result before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copperline.llm import decontamination, line_dedup, near_duplicates, pieces, toxicity
 from copperline.llm.jobs import table, tokenizer_file
@@ -16,14 +17,17 @@ from copperline.llm.storage import written
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity grammar rejects."""
-    scored = toxicity.score_documents(docs, table(spark, data_dir, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    # Scoring adds columns; the documents' own ones may have the same names.
+    own = {name: f"own {name}" for name in docs.columns if name not in ("doc_id", "text")}
+    scored = toxicity.score_documents(docs.withColumnsRenamed(own), table(spark, data_dir, "labels"))
+    kept = scored.where("predicted = 0").select("doc_id", "text", *own.values())
+    return kept.withColumnsRenamed({renamed: name for name, renamed in own.items()}).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut runs of lines seen earlier; a document of which nothing stays is left out."""
+    """Cut runs of lines seen earlier; documents without any text, or left without, are dropped."""
     cut = line_dedup.remove_repeated_lines(docs)
-    return cut.where("n_removed_lines = 0 or trim(text) <> ''").select(*docs.columns)
+    return cut.where(F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
