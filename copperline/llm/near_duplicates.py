@@ -29,12 +29,14 @@ from copperline.llm import vectors
 from copperline.llm.storage import written
 from copperline.llm.words import mix, shingle_hashes, slices, word_hashes
 from copperline.operators.components import components
+from copperline.operators.joins import broadcast_if_bounded
 
 # One counter for so many characters of the corpus, within these bounds (as powers of two).
 COUNTER_CHARACTERS = 1 << 10
 COUNTER_BITS = 17, 22
 BLOCK = 2_000
 FINE = 8_192
+MET_IDS = 1_000_000
 ORDERS = (11, 12, 13)
 
 
@@ -218,7 +220,8 @@ def _sets_of(pairs: DataFrame, texts: DataFrame, size: int, fine: bool) -> DataF
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set"])
 
     met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = texts.join(met, "doc_id", "left_semi").dropDuplicates()
+    # Up to MET_IDS numbers are broadcast, 8 MB, so that the texts need no shuffle.
+    involved = texts.join(broadcast_if_bounded(met, MET_IDS), "doc_id", "left_semi")
     return involved.mapInArrow(made, "doc_id long, n long, set binary")
 
 
@@ -274,6 +277,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90
     """
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     signed = written(_signed(texts, size, percent), "signed-sets")
+    if not signed.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Rows that are repeated as a whole would be compared once for every copy.
+        texts = written(texts.dropDuplicates(), "distinct-texts")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "equal-sets")
     firsts = signed.join(classes, (signed.doc_id == classes.first_id) & (signed.set_key == classes.set_key), "left_semi")
