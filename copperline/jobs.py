@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog
+from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, trends
 from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
@@ -350,6 +350,19 @@ def approx_hotspot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_hotspot_points(models(spark, data_dir).fct_crimes)
 
 
+def shared_ids_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated crimes of each month that appear in each month's outcomes, from stored summaries."""
+    m = models(spark, data_dir)
+    crimes = m.warehouse.write(approx.id_summaries(m.fct_crimes), "crime_id_summaries")
+    outcomes = m.warehouse.write(approx.id_summaries(m.fct_outcomes), "outcome_id_summaries")
+    return approx.shared_ids_between_months(crimes, outcomes)
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of months in which each force's crimes follow one straight line."""
+    return trends.trend_breaks(models(spark, data_dir).area_force_month_type)
+
+
 # ---- run log -----------------------------------------------------------------------
 def latest_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest successful load run."""

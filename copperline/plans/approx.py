@@ -14,6 +14,10 @@ from copperline.operators.joins import scalar
 # Relative standard deviation of the distinct-count sketch; 1% keeps estimates well inside 5%.
 DISTINCT_RSD = 0.01
 
+# Size of an id summary, as a power of two: below this many ids it is exact, above it the error of an
+# overlap is under 1% of both sets together (one standard deviation). It takes at most 128 KB.
+ID_SUMMARY_BITS = 14
+
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -60,3 +64,21 @@ def approx_hotspot_points(crimes: DataFrame, support: float = 0.001) -> DataFram
     return per_point.where(F.col("n") * F.lit(1_000_000) >= F.lit(ppm * total)).select(
         "longitude", "latitude", F.col("n").cast("double").alias("approx_records")
     )
+
+
+def id_summaries(facts: DataFrame) -> DataFrame:
+    """One summary (a theta sketch) of the distinct crime ids per force and month, of bounded size."""
+    known = facts.where(F.col("crime_id").isNotNull())
+    return known.groupBy("falls_within", "month").agg(F.theta_sketch_agg("crime_id", ID_SUMMARY_BITS).alias("ids"))
+
+
+def shared_ids_between_months(crime_ids: DataFrame, outcome_ids: DataFrame) -> DataFrame:
+    """About how many of a force's crime ids of one month appear in its outcomes of another.
+
+    Takes stored summaries (see `id_summaries`) and answers every pair of months from them.
+    """
+    crimes = crime_ids.select("falls_within", F.col("month").alias("crime_month"), F.col("ids").alias("crimes"))
+    outcomes = outcome_ids.select(F.col("falls_within").alias("force"), F.col("month").alias("outcome_month"), F.col("ids").alias("outcomes"))
+    pairs = crimes.join(outcomes, F.col("falls_within").eqNullSafe(F.col("force")))
+    shared = F.theta_sketch_estimate(F.theta_intersection("crimes", "outcomes")).cast("double")
+    return pairs.select("falls_within", "crime_month", "outcome_month", shared.alias("shared_ids"))

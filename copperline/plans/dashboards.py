@@ -149,7 +149,7 @@ def category_breakdown_by_force(area_types: DataFrame) -> DataFrame:
     return share_of_total(per, "crimes", ["falls_within"])
 
 
-def _force_months(area_types: DataFrame) -> tuple[DataFrame, date | None]:
+def force_months(area_types: DataFrame) -> tuple[DataFrame, date | None]:
     first = scalar(area_types, F.min("month"))
     per = area_types.groupBy("falls_within", "month").agg(F.sum("crimes").cast("long").alias("crimes"))
     if first is None:
@@ -159,7 +159,7 @@ def _force_months(area_types: DataFrame) -> tuple[DataFrame, date | None]:
 
 def crime_trend(area_types: DataFrame) -> DataFrame:
     """Monthly crimes per force with an ordinary least-squares straight line over months."""
-    per, _ = _force_months(area_types)
+    per, _ = force_months(area_types)
     w = Window.partitionBy("falls_within")
     y = F.col("crimes").cast("double")
     slope = F.regr_slope(y, F.col("x")).over(w)
@@ -179,7 +179,7 @@ def crime_forecast(area_types: DataFrame, horizon: int = 6, z: float = 1.96) ->
     Band: forecast -/+ z * s * sqrt(1 + 1/n + (x - xbar)^2 / Sxx), s^2 the residual
     variance with n - 2 degrees of freedom.
     """
-    per, first = _force_months(area_types)
+    per, first = force_months(area_types)
     latest = scalar(area_types, F.max("month"))
     y = F.col("crimes").cast("double")
     fits = per.groupBy("falls_within").agg(
