@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Tokenizer, models, normalizers
@@ -191,3 +192,20 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
 
     fields = "piece_ids array<int>, n_pieces long, round_trip boolean"
     return kept.mapInArrow(encoded, extended(kept, fields))
+
+
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Every row with its other columns and, as `text`, what its `piece_ids` stand for.
+
+    Null or no ids give an empty text; a `text` column in the input is replaced.
+    """
+    kept = encoded.drop("text")
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load(model_path)
+        for batch in batches:
+            sizes = np.asarray(pc.fill_null(pc.list_value_length(batch["piece_ids"]), 0), dtype=np.int64)
+            texts = model.decode(batch["piece_ids"].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], names=[*batch.schema.names, "text"])
+
+    return kept.mapInArrow(decoded, extended(kept, "text binary")).withColumn("text", F.col("text").cast("string"))
