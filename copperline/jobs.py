@@ -481,6 +481,12 @@ def outcome_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_status_changes(m.fct_outcomes, m.fct_crimes)
 
 
+def outcome_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long crimes wait for their first outcome, per force and crime type."""
+    m = models(spark, data_dir)
+    return outcomes.outcome_waiting_times(m.fct_crimes, m.fct_outcomes)
+
+
 def recover_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crime records without a neighbourhood code, with the code known for their map point."""
     return areas.recover_missing_areas(models(spark, data_dir).fct_crimes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copperline.functions import months_between_whole, share
+from copperline.operators.joins import scalar
 
 # Latest statuses that mean a charge or a court result.
 RESOLVED = (
@@ -128,3 +129,34 @@ def outcome_status_changes(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
         months_between_whole(F.col("month"), F.col("first_month")).cast("int").alias("months_since_crime"),
         months_between_whole(F.col("next"), F.col("month")).cast("int").alias("months_held"),
     )
+
+
+def outcome_waiting_times(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The share of cases still waiting for a first outcome, by whole months, per force and crime type.
+
+    Cases without outcome count until the latest outcome month, so that recent crimes, which
+    are still waiting, do not distort the shares (the Kaplan-Meier estimate). Ids meet once on
+    each side; only counts per force, type and month reach the windows.
+    """
+    last = F.lit(scalar(outcomes, F.max("month"))).cast("date")
+    known = crimes.where(F.col("crime_id").isNotNull())
+    ids = known.groupBy("crime_id").agg(
+        F.min("month").alias("start"), F.collect_set(F.struct("falls_within", "crime_type")).alias("cases")
+    )
+    first = outcomes.where(F.col("crime_id").isNotNull()).groupBy("crime_id").agg(F.min("month").alias("first"))
+    wait = F.greatest(months_between_whole(F.col("first"), F.col("start")), F.lit(0))
+    followed = F.when(F.col("first").isNotNull(), wait).otherwise(months_between_whole(last, F.col("start")))
+    cases = ids.join(first, "crime_id", "left").select(
+        F.explode("cases").alias("case"), followed.cast("int").alias("months"), F.col("first").isNotNull().alias("met")
+    )
+    keys = ["falls_within", "crime_type"]
+    ended = cases.where(F.col("months") >= 0).groupBy("case.falls_within", "case.crime_type", "months").agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if("met").alias("answered")
+    )
+    spans = ended.groupBy(*keys).agg(F.max("months").alias("longest"))
+    every = spans.select(*keys, F.explode(F.sequence(F.lit(0), "longest")).alias("months"), F.lit(0).alias("ended"), F.lit(0).alias("answered"))
+    counts = ended.unionByName(every).groupBy(*keys, "months").agg(F.sum("ended").alias("ended"), F.sum("answered").alias("answered"))
+    group = Window.partitionBy(*keys)
+    risk = counts.withColumn("at_risk", F.sum("ended").over(group.orderBy(F.desc("months"))))
+    left = F.product(1 - F.col("answered") / F.col("at_risk")).over(group.orderBy("months"))
+    return risk.select(*keys, "months", "at_risk", "answered", left.alias("waiting_share"))
