@@ -14,10 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, trends
+from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, seasons, trends
 from copperline.operators.joins import scalar
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
+from copperline.streaming.incremental import IncrementalLoad
 from copperline.warehouse import Warehouse, use_utc
 
 
@@ -418,6 +419,15 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.month_holdings(store)
 
 
+def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw crimes after reading the archive tables as streams until they end."""
+    warehouse = Warehouse.fresh(spark, "stream")
+    loader = IncrementalLoad(spark, data_dir, warehouse, warehouse.path("checkpoints"))
+    loader.run_available()
+    loader.finish()
+    return loader.raw_crimes()
+
+
 _PUBLISHED: dict[tuple, tuple[refresh.RawStore, list[refresh.RunResult]]] = {}
 
 
@@ -459,6 +469,11 @@ def refresh_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.report_from_store(spark, published(spark, data_dir)[0]).map_rows
 
 
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month forecast per force that follows the seasons, with its past error beside the straight line's."""
+    return seasons.seasonal_forecast(models(spark, data_dir).area_force_month_type)
+
+
 def area_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling crimes per mapped area and crime type."""
     return dashboards.area_rolling_three_months(models(spark, data_dir).area_force_month_type)
@@ -498,6 +513,12 @@ def search_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.search_rate_by_area(m.fct_stop_and_search, m.fct_crimes)
 
 
+def nearest_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map points without a neighbourhood code, with the code of the nearest point that has one."""
+    m = models(spark, data_dir)
+    return areas.nearest_area_codes(m.fct_crimes, m.fct_stop_and_search)
+
+
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy map points that lie close together, joined into hotspots."""
     return areas.hotspot_clusters(models(spark, data_dir).fct_crimes)

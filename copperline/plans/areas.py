@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copperline.operators.components import components
+from copperline.operators.nearest import nearest_label
 from copperline.plans.report import STRUCTURAL_FORCE
 from copperline.warehouse import Warehouse
 
@@ -44,6 +45,30 @@ def recover_missing_areas(crimes: DataFrame, structural_force: str = STRUCTURAL_
     )
 
 
+def nearest_area_codes(
+    crimes: DataFrame, searches: DataFrame, structural_force: str = STRUCTURAL_FORCE
+) -> DataFrame:
+    """Map points whose records lack a neighbourhood code, with the code of the nearest point that has one.
+
+    One row per point with searches or with crimes that lack their code. Points of the force
+    without neighbourhood codes are left out. Both result columns are NULL if no point has a code.
+    """
+    structural = F.col("falls_within").eqNullSafe(structural_force)
+    recorded = crimes.where(ON_MAP).groupBy(*POINT).agg(
+        F.count_if(F.col("lsoa_code").isNull()).alias("crimes"),
+        F.lit(0).cast("long").alias("searches"),
+        F.max(structural | F.col("lsoa_code").isNotNull()).alias("settled"),
+    )
+    searched = searches.where(ON_MAP).groupBy(*POINT).agg(
+        F.lit(0).cast("long").alias("crimes"), F.count("*").alias("searches"), F.lit(False).alias("settled")
+    )
+    points = recorded.unionByName(searched).groupBy(*POINT).agg(
+        F.sum("crimes").alias("crimes"), F.sum("searches").alias("searches"), F.max("settled").alias("settled")
+    )
+    coded = point_areas(crimes).select(*POINT, F.col("area").alias("nearest_code"))
+    return nearest_label(points.where(~F.col("settled")).drop("settled"), coded, "nearest_code")
+
+
 def search_rate_by_area(searches: DataFrame, crimes: DataFrame) -> DataFrame:
     """Searches, arrests and crimes per neighbourhood; a search's map point names its neighbourhood."""
     per_point = searches.groupBy(*POINT).agg(

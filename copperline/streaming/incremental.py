@@ -1,7 +1,7 @@
 """Streaming archive load: members and their lines arrive as files; months are replaced whole.
 
-Four file streams feed the load: the member list and the three tables of data lines,
-each landing as Parquet files in its own folder. Every micro-batch is staged under
+Four file streams feed the load: the member list and the three tables of data lines.
+Each table is one Parquet file, or a folder to which files are added. Every micro-batch is staged under
 its batch id with overwrite, so a batch replayed after a restart from the checkpoint
 replaces its own earlier output instead of adding to it.
 
@@ -32,11 +32,11 @@ DECIDED = "decided_snapshots"
 
 
 class IncrementalLoad:
-    """Stream an archive landing folder into versioned raw tables."""
+    """Stream the archive tables of a folder into versioned raw tables."""
 
-    def __init__(self, spark: SparkSession, landing: str, warehouse: Warehouse, checkpoints: str):
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, checkpoints: str):
         self.spark = spark
-        self.landing = landing.rstrip("/")
+        self.folder = folder.rstrip("/")
         self.warehouse = warehouse
         self.checkpoints = checkpoints.rstrip("/")
         self.store = RawStore(spark, warehouse)
@@ -108,15 +108,16 @@ class IncrementalLoad:
                 self.decide(snapshot, order)
 
     # ---- streams ------------------------------------------------------------------
-    def _stream(self, name: str, schema, files_per_batch: int):
+    def _stream(self, name: str, schema, files_per_batch: int) -> DataFrame:
+        # A file stream takes a single file only where a pattern names it.
         return (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{self.landing}/{name}")
+            .parquet(f"{self.folder}/{name}{{.parquet,}}")
         )
 
     def run_available(self, member_files_per_batch: int = 1, line_files_per_batch: int = 16) -> None:
-        """Process everything landed so far, then close the stream.
+        """Process everything that has arrived so far, then close the stream.
 
         Lines are staged before members, so a member's lines are present when the
         member's snapshot is decided.
