@@ -83,7 +83,8 @@ class Model:
         return np.where(self.words[at] == words, self.counts[at], 0)
 
     def classes(self, words: np.ndarray) -> np.ndarray:
-        rest = OWN_CLASS + (mix(words) % np.uint64(CLASSES - OWN_CLASS)).astype(np.int64)
+        own = len(self.own_words)
+        rest = own + (mix(words) % np.uint64(CLASSES - own)).astype(np.int64)
         if not len(self.own_words):
             return rest
         at = np.minimum(np.searchsorted(self.own_words, words), len(self.own_words) - 1)
@@ -187,7 +188,9 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame]:
     sums = np.zeros(CLASSES)
     for row in shares.collect():
         sums[row[0]] = row[1]
-    model.class_log = np.log10((sums + 0.5) / (sums.sum() + 0.5 * CLASSES))
+    # Words never seen share 0.5 among the hashed classes, so all probabilities add up to 1.
+    hashed = np.arange(CLASSES) >= len(model.own_words)
+    model.class_log = np.log10((sums + 0.5 * hashed / hashed.sum()) / (sums.sum() + 0.5))
     return _trained(training, model), counts
 
 

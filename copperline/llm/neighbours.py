@@ -2,15 +2,15 @@
 
 Vectors are dealt at random into shards of bounded size. In a shard, each of TABLES tables
 hashes a vector by HASHES random projections, each cut into cells of equal width. A query
-visits the buckets of a table in order of the estimated chance that they hold a neighbour,
-given how far neighbours usually lie, until these chances add up to `success`. The
-candidates of all tables and shards are merged and ranked by their exact inner product.
+first visits the buckets closest to it until they hold FIRST_ROWS times k rows. The k-th best
+of these bounds how far its neighbours can lie. Then it visits further buckets in order of the
+estimated chance that they hold a row at that distance, until these chances add up to `success`.
+The candidates of all tables and shards are merged and ranked by their exact inner product.
 
 Inner products become distances by one more coordinate, which gives all vectors the length
-of the longest. The usual distance of a neighbour is measured on at most SAMPLE_ROWS rows;
-the index holds every row. Where no vectors are close to each other, most buckets have to be
-visited. Vectors that are null, zero, or hold null or non-finite components take no part;
-all others must have the same length. Rows repeated exactly count once.
+of the longest. Where no vectors are close to each other, most buckets have to be visited.
+Vectors that are null, zero, or hold null or non-finite components take no part; all others
+must have the same length. Rows repeated exactly count once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ HASHES = 6
 CELL = 2.0
 SHARD_ROWS = 20_000
 BLOCK_ROWS = 5_000
-SAMPLE_ROWS = 10_000
+FIRST_ROWS = 10
 
 
 def _projections(width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,59 +50,80 @@ def _below(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-1.702 * np.clip(x, -40, 40)))
 
 
-def search_shard(ids, vectors, query_ids, queries, k, longest, spread, success) -> list[np.ndarray]:
+def _chances(buckets: np.ndarray, at: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """For each query and bucket, the chance that a row at the query's `distance` lies in it."""
+    chance = np.ones((len(at), len(buckets)))
+    width = CELL / distance[:, None]
+    for h in range(HASHES):
+        gap = buckets[:, h] - at[:, [h]]
+        chance *= _below((gap + 1) * width) - _below(gap * width)
+    return chance
+
+
+class _Best:
+    """The k best rows found so far for each query."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.scores = np.full((len(queries), k), -np.inf)
+        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+
+    def compare(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Let some queries meet some rows that they have not met before."""
+        scores = self.queries[askers] @ vectors.T
+        scores[self.query_ids[askers, None] == ids] = -np.inf
+        scores = np.concatenate([self.scores[askers], scores], axis=1)
+        names = np.concatenate([self.ids[askers], np.broadcast_to(ids, (len(askers), len(ids)))], axis=1)
+        # Equal vectors may differ in the last bits of a matrix product: round, then take smaller ids.
+        top = np.lexsort((names, -np.round(scores, 12)), axis=1)[:, : self.k]
+        self.scores[askers] = np.take_along_axis(scores, top, axis=1)
+        self.ids[askers] = np.take_along_axis(names, top, axis=1)
+
+
+def search_shard(ids, vectors, query_ids, queries, k, longest, success) -> list[np.ndarray]:
     """For each table, rows of (query, vector, score): the k best candidates of each query."""
     projections, offsets = _projections(vectors.shape[1])
     lifted = _lifted(vectors, longest)
-    units = _lifted(queries / np.linalg.norm(queries, axis=1, keepdims=True), 1.0)
+    lengths = np.linalg.norm(queries, axis=1)
+    units = _lifted(queries / lengths[:, None], 1.0)
     order = np.argsort(ids)
     ids, vectors, lifted = ids[order], vectors[order], lifted[order]
     found = []
     for projection, offset in zip(projections, offsets):
         cells = np.floor(lifted @ projection + offset)
-        buckets, member = np.unique(cells, axis=0, return_inverse=True)
-        at = units @ projection + offset
-        chance = np.ones((len(queries), len(buckets)))
-        for h in range(HASHES):
-            gap = buckets[:, h] - at[:, [h]]
-            chance *= _below((gap + 1) * CELL / spread) - _below(gap * CELL / spread)
-        ranked = np.argsort(-chance, axis=1)
-        sums = np.cumsum(np.take_along_axis(chance, ranked, axis=1), axis=1)
-        visited = np.zeros(chance.shape, dtype=bool)
-        needed = success * sums[:, -1:]
-        np.put_along_axis(visited, ranked, sums - np.take_along_axis(chance, ranked, axis=1) < needed, axis=1)
-        best = np.full((len(queries), k), -np.inf)
-        best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
+        buckets, member, sizes = np.unique(cells, axis=0, return_inverse=True, return_counts=True)
         rows = np.argsort(member.ravel(), kind="stable")
-        cuts = np.searchsorted(member.ravel()[rows], np.arange(len(buckets) + 1))
-        for bucket in range(len(buckets)):
-            own, askers = rows[cuts[bucket] : cuts[bucket + 1]], np.flatnonzero(visited[:, bucket])
-            scores = queries[askers] @ vectors[own].T
-            scores[query_ids[askers, None] == ids[own]] = -np.inf
-            scores = np.concatenate([best[askers], scores], axis=1)
-            names = np.concatenate([best_id[askers], np.broadcast_to(ids[own], (len(askers), len(own)))], axis=1)
-            # Equal vectors may differ in the last bits of a matrix product: round, then take smaller ids.
-            top = np.lexsort((names, -np.round(scores, 12)), axis=1)[:, :k]
-            best[askers] = np.take_along_axis(scores, top, axis=1)
-            best_id[askers] = np.take_along_axis(names, top, axis=1)
-        asked = np.repeat(np.arange(len(queries)), k)[np.isfinite(best).ravel()]
-        names = best_id[np.isfinite(best)]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        at = units @ projection + offset
+        best = _Best(query_ids, queries, k)
+
+        def visit(visited: np.ndarray) -> None:
+            for bucket in np.flatnonzero(visited.any(axis=0)):
+                own = rows[cuts[bucket] : cuts[bucket + 1]]
+                best.compare(np.flatnonzero(visited[:, bucket]), ids[own], vectors[own])
+
+        def leading(ranked: np.ndarray, gains: np.ndarray, needed) -> np.ndarray:
+            """The first buckets of each query whose gains add up to what it needs."""
+            gains = np.take_along_axis(gains, ranked, axis=1)
+            taken = np.zeros(ranked.shape, dtype=bool)
+            np.put_along_axis(taken, ranked, np.cumsum(gains, axis=1) - gains < needed, axis=1)
+            return taken
+
+        apart = sum(np.maximum(0, np.abs(buckets[:, h] + 0.5 - at[:, [h]]) - 0.5) ** 2 for h in range(HASHES))
+        first = leading(np.argsort(apart, axis=1), np.broadcast_to(sizes, apart.shape), FIRST_ROWS * k)
+        visit(first)
+        closeness = np.clip(best.scores[:, -1] / lengths / longest, -1, 1)
+        chance = _chances(buckets, at, np.sqrt(np.maximum(1e-6, 2 - 2 * closeness)))
+        likely = leading(np.argsort(-chance, axis=1), chance, success * chance.sum(axis=1, keepdims=True))
+        visit(likely & ~first)
+
+        asked = np.repeat(np.arange(len(queries)), k)[np.isfinite(best.scores).ravel()]
+        names = best.ids[np.isfinite(best.scores)]
         exact = np.einsum("ij,ij->i", queries[asked], vectors[np.searchsorted(ids, names)])
         found.append((query_ids[asked], names, exact))
     return found
 
 
-def _neighbour_distance(usable: DataFrame, rows: int, k: int, longest: float) -> float:
-    """How far the k-th neighbour lies from a query, judged on a sample of the rows."""
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    vectors = _matrix(sample["vector"])
-    asked = vectors[:200]
-    units = _lifted(asked / np.linalg.norm(asked, axis=1, keepdims=True), 1.0)
-    near = np.sort(2 - 2 * units @ _lifted(vectors, longest).T, axis=1)
-    place = min(len(vectors) - 1, max(1, round(k * len(vectors) / rows)))
-    return float(np.sqrt(max(1e-6, np.median(near[:, place]))))
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, success: float = 0.95) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's k best rows found.
 
@@ -123,7 +144,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, success: float
     empty = "query_id long, rank int, vec_id long, score double"
     if not count:
         return vectors.sparkSession.createDataFrame([], empty)
-    spread = _neighbour_distance(rows, count, k, longest)
     shards = -(-count // SHARD_ROWS)
     blocks = max(1, -(-asked.count() // BLOCK_ROWS))
     deal = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(n)), F.lit(n))
@@ -138,7 +158,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, success: float
         found = search_shard(
             index["vec_id"].to_numpy(), _matrix(index["vector"]),
             asking["vec_id"].to_numpy(), _matrix(asking["vector"]),
-            k, longest, spread, success,
+            k, longest, success,
         )
         return pa.table([np.concatenate(c) for c in zip(*found)], names)
 

@@ -85,6 +85,42 @@ def test_threats_weigh_what_the_labels_show(spark):
         assert (got[900], got[901]) == (0, int(threats_are_toxic))
 
 
+def test_language_model_probabilities_add_up(spark):
+    rng = random.Random(4)
+    # Made-up words; some are frequent enough for a class of their own, most are not.
+    text = lambda: " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(400))
+    docs = spark.createDataFrame([(k, text()) for k in range(40)], "doc_id long, text string").repartition(2)
+    model, counts = language_model.fit(docs)
+    table = counts.toPandas()
+    known = table["word"].to_numpy().view(np.uint64)
+    unseen = np.random.default_rng(1).integers(0, 1 << 63, 200_000).astype(np.uint64)
+    for context in known[:5]:
+        pairs = lambda words: np.stack([np.full_like(words, context), words], axis=1).ravel()
+        gains = lambda words: 10 ** model.log_gains(pairs(words), np.arange(0, 2 * len(words) + 1, 2))[1::2]
+        share = 10 ** model.log_share(table["n"].to_numpy())
+        rest = 10 ** model.log_share(np.zeros(1)) * gains(unseen).mean()
+        assert math.isclose((share * gains(known)).sum() + rest[0], 1, abs_tol=1e-5)
+
+
+def test_neighbours_among_many_copies(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 24))
+    vectors[rng.random(3000) < 0.4] = vectors[0]
+    groups = np.flatnonzero(rng.random(3000) < 0.3)
+    vectors[groups] = vectors[groups // 8 * 8]
+    rows = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, rows.where("vec_id % 20 = 0")).collect()
+    found = {query: {r.vec_id for r in got if r.query_id == query} for query in range(0, 3000, 20)}
+    assert all(len(ids) == 20 for ids in found.values())
+    recalls = []
+    for query, ids in found.items():
+        scores = np.round(vectors @ vectors[query], 10)
+        scores[query] = -np.inf
+        recalls.append(len(ids & set(np.argsort(-scores, kind="stable")[:20].tolist())) / 20)
+    single = [recalls[q // 20] for q in found if (vectors == vectors[q]).all(axis=1).sum() == 1]
+    assert np.mean(recalls) >= 0.9 and np.mean(single) >= 0.9
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 24))
