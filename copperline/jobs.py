@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, seasons, trends
 from copperline.operators.joins import scalar
+from copperline.plans.marts_by_month import MonthlyMarts
 from copperline.plans.models import CrimeModels
 from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
 from copperline.streaming.incremental import IncrementalLoad
@@ -464,6 +465,15 @@ def zip_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.with_failed_months(store.run_log().where(F.col("id").isin(ids)))
 
 
+def marts_by_changed_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly marts, brought up to date after each published zip, summed up per month."""
+    store, runs = published(spark, data_dir)
+    loads = [refresh.load_key(run.run_id, run.publication_date) for run in runs if run.run_id is not None]
+    marts = MonthlyMarts(store, Warehouse.fresh(spark, "marts"))
+    marts.update(first_load=min(loads, default=None))
+    return marts.summary()
+
+
 def refresh_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's map data after loading the published zips and building the marts from the store."""
     return monthly.report_from_store(spark, published(spark, data_dir)[0]).map_rows

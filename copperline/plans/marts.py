@@ -89,13 +89,14 @@ def latest_year(df: DataFrame, month: str = "month") -> int | None:
     return scalar(df, F.max(F.year(month)))
 
 
-def area_month_vs_prior_year(area_months: DataFrame) -> DataFrame:
+def area_month_vs_prior_year(area_months: DataFrame, year: int | None = None) -> DataFrame:
     """Mapped area-months of the latest year against the same month a year earlier.
 
     The latest year comes from every area-month row, NULL area included, and becomes a
-    literal filter. Both sides of the self-join are cut to one year before the join.
+    literal filter; callers that hold only some months name it as `year`. Both sides of the
+    self-join are cut to one year before the join.
     """
-    year = latest_year(area_months)
+    year = year or latest_year(area_months)
     if year is None:
         return area_months.where(F.lit(False)).select(
             "lsoa_code",

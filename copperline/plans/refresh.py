@@ -100,11 +100,15 @@ class RawStore:
         loaded = self.spark.read.parquet(self.warehouse.path("runs/*/files"))
         return 1 + (loaded.agg(F.max("file_id")).first()[0] or 0)
 
-    def versions(self) -> DataFrame:
-        """The current version per month: the newest load that replaced it."""
+    def versions(self, upto: int | None = None) -> DataFrame:
+        """The current version per month: the newest load that replaced it.
+
+        With `upto`, the versions that were current after the load with that key.
+        """
         if not self.warehouse.exists(VERSIONS):
             return self.spark.createDataFrame([], "source_month string, load_id long, snapshot date")
         v = self.warehouse.read(VERSIONS)
+        v = v if upto is None else v.where(F.col("load_id") <= upto)
         return v.groupBy("source_month").agg(
             F.max("load_id").alias("load_id"), F.max_by("snapshot", "load_id").alias("snapshot")
         )
