@@ -3,9 +3,10 @@
 The hashes of all neighbouring word pairs are joined with the pairs of the templates below.
 A hit votes for the diagonal "place in the text minus place in the template": words that
 stand in the template's order share one diagonal, and a missing or an added word moves to a
-diagonal next to it. Votes of neighbouring diagonals are merged, and a merged span counts if
-it covers enough of the template within a span of about its length. A phrase must be
-complete and unbroken, on one diagonal.
+diagonal next to it. Votes of neighbouring diagonals are merged, as many as a text with few words added or
+missing would meet, and a merged span counts if it covers enough of the template. So a notice's
+words must stand in order within about its length. A phrase must be complete and unbroken, on
+one diagonal.
 
 Only Spark functions are used. The templates are a fixed, small table. Null and empty texts
 have no words and no labels; rows repeated exactly each get the same result.
@@ -37,8 +38,10 @@ NOTICES = {
     " provided that the following conditions are met": "bsd-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
 }
-NEAR = 2
 COVERED = 0.8
+#: Words that may be added to or missing from a notice: two, or one for each eight of a longer one.
+STRAY = 2
+STRAY_SHARE = 8
 
 
 def _templates(documents: DataFrame) -> DataFrame:
@@ -59,13 +62,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     diagonals = hits.groupBy("row_key", "label", "phrase", "pairs", (F.col("place") - F.col("at")).alias("start")).agg(
         F.collect_set("at").alias("covered")
     )
+    longest = max(len(text.split()) for text in NOTICES)
     order = Window.partitionBy("row_key", "label", "phrase").orderBy("start")
-    apart = F.col("start") - F.lag("start").over(order) > F.when(F.col("phrase"), 0).otherwise(NEAR)
-    spans = diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
-    spans = spans.groupBy("row_key", "label", "phrase", "pairs", "span").agg(
-        F.min("start").alias("start"),
-        (F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.col("pairs")).alias("cover"),
-    )
+    after = order.rangeBetween(0, max(STRAY, longest // STRAY_SHARE))
+    stray = F.when(F.col("phrase"), 0).otherwise(F.greatest(F.lit(STRAY), F.floor(F.col("pairs") / STRAY_SHARE)))
+    spans = diagonals.withColumn("near", F.collect_list(F.struct("start", "covered")).over(after))
+    merged = F.filter("near", lambda diagonal: diagonal["start"] <= F.col("start") + stray)
+    together = F.array_distinct(F.flatten(F.transform(merged, lambda diagonal: diagonal["covered"])))
+    spans = spans.withColumn("cover", F.size(together) / F.col("pairs"))
     spans = spans.where(F.col("cover") >= F.when(F.col("phrase"), 1.0).otherwise(COVERED))
     base = lambda c: F.when(F.col("phrase"), F.col(c))
     joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")

@@ -227,6 +227,16 @@ def test_changed_notice_is_still_found(spark):
     assert (row.labels, row.base_labels) == ("mit-notice", "")
 
 
+def test_scattered_notice_words_are_no_notice(spark):
+    rows = [
+        (1, "licensed under x under cc x cc by x by nc x nc 4 x 4 0", "", ""),
+        (2, "Licensed under CC BY-NC 4.0", "", ""),
+        (3, "licensed under the cc by nc 4 0. " * 3, "", ""),
+    ]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: "cc-by", 2: "cc-by,cc-by-nc-4.0", 3: "cc-by,cc-by-nc-4.0"}
+
+
 def test_benchmark_overlaps(spark, docs):
     item = invented(500, 30)
     words = item.split()
