@@ -14,10 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import approx, areas, audits, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, seasons, trends
+from copperline.plans import approx, areas, audits, chance, dashboards, ingest, monthly, outcomes, quality, refresh, report, runlog, seasons, trends
 from copperline.operators.joins import scalar
 from copperline.plans.marts_by_month import MonthlyMarts
 from copperline.plans.models import CrimeModels
+from copperline.plans.record_history import RecordHistory
 from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
 from copperline.streaming.incremental import IncrementalLoad
 from copperline.warehouse import Warehouse, use_utc
@@ -474,11 +475,23 @@ def marts_by_changed_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.summary()
 
 
+def crime_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each crime's record read after every load of the archive and of the published zips."""
+    history = RecordHistory(published(spark, data_dir)[0])
+    history.update()
+    return history.table()
+
+
 def refresh_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's map data after loading the published zips and building the marts from the store."""
     return monthly.report_from_store(spark, published(spark, data_dir)[0]).map_rows
 
 
+def area_changes_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas whose yearly change is more than chance and the national trend explain."""
+    return chance.area_changes_beyond_chance(models(spark, data_dir).area_month_vs_prior)
+
+
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month forecast per force that follows the seasons, with its past error beside the straight line's."""
     return seasons.seasonal_forecast(models(spark, data_dir).area_force_month_type)
