@@ -4,10 +4,14 @@ Words become symbols: insult, threat, target, negation, reported speech. Four sm
 transducers read the symbols of a clause, one each for negation, reported speech, targets
 and threats; composed, they give every insult or threat the factor that its clause earns
 ("not an idiot" and "he said: idiot" count less, "you idiot" counts more, a threat counts
-only with a target). A document's score is the logistic of the weighted sum.
+only with a target). Insults add up over a passage, and every word between them takes a little off
+again: as many insults as toxic texts hold in that many words. A document is scored by its worst
+passage, so a few scattered words do not reject a long text, and a toxic page in it still does.
+The score is the logistic of that sum.
 
 The weights of insults are learned from labelled documents: the log-odds of words, and of
-stems of longer words, to stand in toxic ones, less a margin for chance. Threats count by
+stems of longer words, to stand in toxic ones, less a margin for chance. Of these terms the
+LEXICON_ROWS heaviest are kept. Threats count by
 their share of a text's clauses, against the shares in toxic and in clean labelled texts; they
 add nothing where the labels do not show a difference. At most
 SAMPLE_ROWS labelled rows are read for that, chosen by a hash of their number. Labels,
@@ -21,6 +25,7 @@ import itertools
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,7 @@ from copperline.llm.words import slices
 
 SAMPLE_ROWS = 20_000
 LEXICON_ROWS = 5_000
+SLICE = 2 << 20
 STEM = 5
 MARGIN = 1.0
 TOXIC_AT = 0.7
@@ -75,50 +81,80 @@ def compose(*parts: Transducer) -> tuple[np.ndarray, np.ndarray]:
 GRAMMAR = compose(NEGATED, QUOTED, AIMED, THREATENED)
 
 
-def clause_weight(symbols: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The weighted sum of a clause's insults, and its strongest threat (0 to 1)."""
+def clause_weight(symbols: np.ndarray, weights: np.ndarray) -> tuple[list[tuple[int, float]], float]:
+    """Place and weight of a clause's insults, and its strongest threat (0 to 1)."""
     following, factors = GRAMMAR
-    state, insults, threat = 0, 0.0, 0.0
-    for symbol, weight in zip(symbols.tolist(), weights.tolist()):
+    state, insults, threat = 0, [], 0.0
+    for at, (symbol, weight) in enumerate(zip(symbols.tolist(), weights.tolist())):
         if symbol == THREAT:
             threat = max(threat, factors[state, symbol])
         elif weight:
-            insults += weight * factors[state, symbol]
+            insults.append((at, weight * factors[state, symbol]))
         state = following[state, symbol]
     return insults, threat
 
 
-def learn_threats(texts: DataFrame, lexicon: dict[str, float]) -> tuple[float, float]:
-    """What a clause with a threat and one without add to a text's log-odds; `texts` has toxic and text."""
+def worst_passage(insults: list[tuple[int, float]], density: float) -> float:
+    """The largest sum of insults (place, weight) in a row, less `density` for each word from first to last."""
+    worst, current, last = 0.0, 0.0, 0
+    for at, weight in insults:
+        current = max(0.0, current - density * (at - last)) + weight
+        worst, last = max(worst, current), at
+    return worst
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=8 << 20):
-            _, threats, clauses = clause_sums(batch["text"], lexicon)
-            columns = [batch["toxic"].cast(pa.int64()), pa.array(threats), pa.array(clauses)]
-            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "threats", "clauses"])
 
-    rows = texts.select("toxic", "text").mapInArrow(counted, "toxic long, threats double, clauses long")
-    sums = rows.groupBy("toxic").agg(F.sum("threats"), F.sum("clauses"), F.count_if(F.col("threats") > 0), F.count("*"))
+class Weights(NamedTuple):
+    """What the labels teach; the last three are log-odds, or insults a word, that start at nothing."""
+
+    lexicon: dict[str, float]
+    prior: float
+    density: float = 0.0
+    threat: float = 0.0
+    no_threat: float = 0.0
+
+
+def learn_clauses(texts: DataFrame, lexicon: dict[str, float]) -> tuple[float, float, float]:
+    """How many more insults a word toxic texts hold than clean ones, and what a clause with a
+    threat and one without add to a text's log-odds; `texts` has toxic and text."""
+    names = ["toxic", "insults", "words", "threats", "clauses"]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE):
+            insults, words, threats, clauses = clause_hits(batch["text"], lexicon)
+            columns = [batch["toxic"].cast(pa.int64()), pa.array(map(len, insults), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (words, threats, clauses))], names=names)
+
+    rows = texts.select("toxic", "text").mapInArrow(
+        counted, "toxic long, insults long, words long, threats double, clauses long"
+    )
+    sums = rows.groupBy("toxic").agg(*map(F.sum, names[1:]), F.count_if(F.col("threats") > 0), F.count("*"))
     found = {row[0]: row[1:] for row in sums.collect()}
-    (threats_a, clauses_a, a, n_a), (threats_b, clauses_b, b, n_b) = (found.get(k, (0.0, 0, 0, 0)) for k in (1, 0))
+    nothing = (0, 0, 0.0, 0, 0, 0)
+    (insults_a, words_a, threats_a, clauses_a, a, n_a) = found.get(1, nothing)
+    (insults_b, words_b, threats_b, clauses_b, b, n_b) = found.get(0, nothing)
+    density = max(0.0, insults_a / max(1, words_a) - insults_b / max(1, words_b))
     base = (n_a + 0.5) / (n_a + n_b + 1)
     part = lambda n, rate: n * math.log(n / (a + b) / rate) if n else 0.0
     toxic, clean = (threats_a + 0.5) / (clauses_a + 1), (threats_b + 0.5) / (clauses_b + 1)
     gain = math.log(toxic / clean) - MARGIN * math.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))
     if gain <= 0 or part(a, base) + part(b, 1 - base) <= math.log(100):
-        return 0.0, 0.0
-    return gain, math.log((1 - toxic) / (1 - clean))
+        return density, 0.0, 0.0
+    return density, gain, math.log((1 - toxic) / (1 - clean))
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float, tuple[float, float]]:
-    """Weights of insulting words and stems, the log-odds of a text without any, and the
-    weights of clauses with and without a threat.
+def learn(documents: DataFrame, labels: DataFrame) -> Weights:
+    """Weights of insulting words and stems, the log-odds of a text without any, and what
+    `learn_clauses` finds with them.
 
     `documents` holds only rows to learn from; `labels` has doc_id and toxic (0 or 1).
     """
     rows = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
     rows = rows.agg(F.max("toxic").alias("toxic")).join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    # A little more than the sample passes this bound, so few rows meet in the task that sorts them.
+    share = min(1.0, 1.2 * SAMPLE_ROWS / max(1, rows.count()))
+    order = F.xxhash64("doc_id")
+    rows = rows.where(order <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    sample = rows.orderBy(order, "doc_id").limit(SAMPLE_ROWS)
     texts = documents.join(F.broadcast(sample), "doc_id").where("text is not null")
     texts = texts.dropDuplicates(["toxic", "text"])
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
@@ -141,11 +177,13 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, fl
     best = best.select("term", odds.alias("weight")).where("weight > 2")
     found = best.orderBy(F.desc("weight"), "term").limit(LEXICON_ROWS).collect()
     lexicon = dict(map(tuple, found))
-    return lexicon, math.log((n_toxic + 0.5) / (n_clean + 0.5)), learn_threats(texts, lexicon)
+    return Weights(lexicon, math.log((n_toxic + 0.5) / (n_clean + 0.5)), *learn_clauses(texts, lexicon))
 
 
-def clause_sums(texts: pa.Array, lexicon: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: its weighted insults, its clauses with a threat and all its clauses."""
+def clause_hits(
+    texts: pa.Array, lexicon: dict[str, float]
+) -> tuple[list[list[tuple[int, float]]], np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: place and weight of its insults, its words, its clauses with a threat and all its clauses."""
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     bounds = np.asarray(split.offsets, dtype=np.int64)
     words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
@@ -166,9 +204,9 @@ def clause_sums(texts: pa.Array, lexicon: dict[str, float]) -> tuple[np.ndarray,
             elif part in SYMBOLS and not weights[k]:
                 symbols[k] = SYMBOLS[part]
                 weights[k] = float(SYMBOLS[part] == THREAT)
-    insults, threats = np.zeros((2, len(bounds) - 1))
+    insults, threats = [[] for _ in range(len(bounds) - 1)], np.zeros(len(bounds) - 1)
     if not len(words):
-        return insults, threats, np.zeros(len(insults), dtype=np.int64)
+        return insults, np.diff(bounds), threats, np.zeros(len(insults), dtype=np.int64)
     codes = words.indices.to_numpy()
     symbols, weights, ends = symbols[codes], weights[codes], ends[codes]
     # Clauses end after a stop and at the end of a text; only those with a weight are read.
@@ -177,19 +215,18 @@ def clause_sums(texts: pa.Array, lexicon: dict[str, float]) -> tuple[np.ndarray,
     for clause in np.unique(np.searchsorted(stops, np.flatnonzero(weights), side="right")):
         part = slice(stops[clause - 1] if clause else 0, stops[clause])
         text = np.searchsorted(bounds, part.start, side="right") - 1
-        insult, threat = clause_weight(symbols[part], weights[part])
-        insults[text] += insult
+        found, threat = clause_weight(symbols[part], weights[part])
+        insults[text] += [(part.start + at, weight) for at, weight in found]
         threats[text] += threat
-    return insults, threats, np.diff(np.searchsorted(stops, bounds, side="right"))
+    return insults, np.diff(bounds), threats, np.diff(np.searchsorted(stops, bounds, side="right"))
 
 
-def text_scores(
-    texts: pa.Array, lexicon: dict[str, float], prior: float, threat: tuple[float, float] = (0.0, 0.0)
-) -> np.ndarray:
-    insults, threats, clauses = clause_sums(texts, lexicon)
+def text_scores(texts: pa.Array, weights: Weights) -> np.ndarray:
+    insults, _, threats, clauses = clause_hits(texts, weights.lexicon)
+    worst = np.array([worst_passage(found, weights.density) for found in insults])
     # Clauses without a threat weigh against those with one, never against insults.
-    sums = prior - 1 + insults + np.maximum(0, threats * threat[0] + (clauses - threats) * threat[1])
-    return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
+    threatened = np.maximum(0, threats * weights.threat + (clauses - threats) * weights.no_threat)
+    return 1 / (1 + np.exp(-np.clip(weights.prior - 1 + worst + threatened, -500, 500)))
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 3, held_fold: int = 1) -> DataFrame:
@@ -201,11 +238,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 3, hel
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     rows = documents.drop("held_out", "score", "predicted")
     rows = rows.withColumn("held_out", F.coalesce(fold == held_fold, F.lit(False)))
-    lexicon, prior, threat = learn_lexicon(rows.where("not held_out").select("doc_id", "text"), labels)
+    weights = learn(rows.where("not held_out").select("doc_id", "text"), labels)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=8 << 20):
-            scores = text_scores(batch["text"], lexicon, prior, threat)
+        for batch in slices(batches, limit=SLICE):
+            scores = text_scores(batch["text"], weights)
             columns = [pa.array(scores), pa.array((scores >= TOXIC_AT).astype(np.int32))]
             names = [*batch.schema.names, "score", "predicted"]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=names)

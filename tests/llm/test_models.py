@@ -59,12 +59,23 @@ def test_toxicity_on_held_out_documents(spark):
 def test_clauses_change_the_weight_of_an_insult():
     lexicon = {"grubface": 4.0}
     texts = ["a grubface", "not a grubface", "you grubface", "he said grubface", "i will hurt things", "i will hurt you", "", None]
-    plain, denied, aimed, quoted, no_target, threat, empty, null = toxicity.text_scores(pa.array(texts), lexicon, 0.0)
+    plain, denied, aimed, quoted, no_target, threat, empty, null = toxicity.text_scores(
+        pa.array(texts), toxicity.Weights(lexicon, 0.0)
+    )
     assert denied < plain < aimed and quoted < aimed
     assert null == empty == no_target and empty < plain
     assert threat >= no_target
 
 
+def test_scattered_insults_do_not_reject_a_long_text():
+    weights = toxicity.Weights({"grubface": 2.5}, -2.0, density=0.02)
+    plain, pair = "plain words only. " * 5_000, "a grubface is a grubface"
+    texts = [pair, f"a grubface {plain} a grubface", f"a grubface {plain.replace('.', '')} a grubface", f"{plain} {pair}"]
+    short, far, one_clause, passage = toxicity.text_scores(pa.array(texts), weights)
+    assert short >= toxicity.TOXIC_AT and passage == short
+    assert far == one_clause < 0.5
+
+
 def test_threats_weigh_what_the_labels_show(spark):
     rng = random.Random(6)
     # Made-up texts: clauses of plain words, some with a threat.
