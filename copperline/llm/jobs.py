@@ -25,9 +25,12 @@ from copperline.llm import (
     toxicity,
     warc,
 )
+from copperline.llm.storage import bound_batches
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, for jobs that read its texts in bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
