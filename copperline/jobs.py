@@ -317,7 +317,7 @@ def search_find_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def searches_by_force_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded searches per force (from the file name) and folder month."""
     m = models(spark, data_dir)
-    return dashboards.searches_by_force_month(m.raw_searches, m.members)
+    return dashboards.searches_by_force_month(m.raw_searches, m.members, m.loaded_files)
 
 
 # ---- outcomes ----------------------------------------------------------------------
@@ -469,7 +469,7 @@ def zip_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def marts_by_changed_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly marts, brought up to date after each published zip, summed up per month."""
     store, runs = published(spark, data_dir)
-    loads = [refresh.load_key(run.run_id, run.publication_date) for run in runs if run.run_id is not None]
+    loads = [run.load_id for run in runs if run.load_id is not None]
     marts = MonthlyMarts(store, Warehouse.fresh(spark, "marts"))
     marts.update(first_load=min(loads, default=None))
     return marts.summary()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from copperline.functions import in_year, months_between_whole, share
 from copperline.operators.compare import change_columns, global_top_k, share_of_total, top_k, with_prior
 from copperline.operators.joins import scalar
-from copperline.plans.ingest import member_of
+from copperline.plans.ingest import file_no_of
 
 # Searches whose outcome is an arrest carry exactly this label.
 ARREST = "Arrest"
@@ -316,11 +316,12 @@ def search_find_rate(searches: DataFrame) -> DataFrame:
     ).withColumn("find_rate", F.col("linked").cast("double") / F.col("searches").cast("double"))
 
 
-def searches_by_force_month(raw_searches: DataFrame, members: DataFrame) -> DataFrame:
+def searches_by_force_month(raw_searches: DataFrame, members: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Loaded search lines per force (from the file name) and folder month."""
-    files = members.where(F.col("dataset") == "stop_and_search").select("file_id", "force_slug")
-    lines = raw_searches.select(member_of("id").alias("file_id"), "source_month", "type", "outcome")
-    joined = lines.join(files, "file_id", "left")
+    files = loaded_files.where(F.col("dataset") == "stop_and_search").select("file_id", "file_no")
+    files = files.join(members.select("file_id", "force_slug"), "file_id").drop("file_id")
+    lines = raw_searches.select(file_no_of("id").alias("file_no"), "source_month", "type", "outcome")
+    joined = lines.join(files, "file_no", "left")
     return joined.groupBy("force_slug", "source_month").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.col("type").contains("Person")).alias("person_searches"),

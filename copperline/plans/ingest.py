@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copperline.functions import blank_to_null, is_decimal_text, to_coordinate
@@ -250,23 +250,45 @@ def kept_months(verdicts: DataFrame) -> DataFrame:
     )
 
 
-# A raw row id packs its member file id above the line number.
+# A raw row id packs its file's number, a signed 32-bit value, above the line number.
 LINE_BITS = 32
+MAX_FILE_NO = (1 << 31) - 1
 
 
-def row_id(file_id: Column, line_no: Column) -> Column:
-    return file_id * F.lit(1 << LINE_BITS) + line_no
+def file_number(file_id: Column, below: int = 0) -> Column:
+    """A member's number for row ids: its id where that fits, else the next free one below `below`.
+
+    Member ids may be any long. Those outside 0 to `MAX_FILE_NO` count down in the order of
+    their ids, so they never meet an id that is its own number. One row per member reaches
+    the window.
+    """
+    fits = file_id.between(0, MAX_FILE_NO)
+    place = F.row_number().over(Window.partitionBy(fits).orderBy(file_id))
+    return F.when(fits, file_id).otherwise(F.lit(below).cast("long") - place)
+
+
+def used_numbers(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The smallest and largest file number, 0 included, of the written `kept_files` at `path`."""
+    files = spark.read.schema("file_id long, file_no long").parquet(path)
+    # Lists written before files had numbers hold only ids that were their own.
+    number = F.coalesce("file_no", "file_id")
+    low, high = files.agg(F.min(number), F.max(number)).first()
+    return min(low or 0, 0), max(high or 0, 0)
 
 
-def member_of(row_id_col: str | Column) -> Column:
-    """The member file id packed into a raw row id."""
+def row_id(file_no: Column, line_no: Column) -> Column:
+    return file_no * F.lit(1 << LINE_BITS) + line_no
+
+
+def file_no_of(row_id_col: str | Column) -> Column:
+    """The file number packed into a raw row id."""
     c = F.col(row_id_col) if isinstance(row_id_col, str) else row_id_col
     return F.shiftright(c, LINE_BITS)
 
 
 def _raw_projection(dataset: str, load_time: Column) -> list[Column]:
     cols: list[Column] = [
-        row_id(F.col("file_id"), F.col("line_no")).alias("id"),
+        row_id(F.col("file_no"), F.col("line_no")).alias("id"),
         F.col("source_month"),
     ]
     if dataset == "stop_and_search":
@@ -286,10 +308,13 @@ def file_span(files: DataFrame) -> tuple[int, tuple[int, int] | None]:
     return row["n"], (None if row["n"] == 0 else (row["lo"], row["hi"]))
 
 
-def kept_files(members: DataFrame, kept: DataFrame) -> DataFrame:
-    """The member files whose lines the raw tables hold, with dataset and folder month."""
+def kept_files(members: DataFrame, kept: DataFrame, below: int = 0) -> DataFrame:
+    """The member files whose lines the raw tables hold, with dataset, folder month and number.
+
+    `below` is the smallest file number that earlier loads of the same tables used, or 0.
+    """
     return members.join(kept, ["snapshot", "source_month"]).select(
-        "file_id", "dataset", "source_month"
+        "file_id", "dataset", "source_month", file_number(F.col("file_id"), below).alias("file_no")
     )
 
 
@@ -302,14 +327,14 @@ def loaded_rows(
 ) -> DataFrame:
     """A raw table's rows: the lines of `files` (see `kept_files`) for `dataset`.
 
-    `id` packs the member id and line number, so it is unique and the same on every
+    `id` packs the file's number and the line number, so it is unique and the same on every
     reload. `files` grows with the number of members, not rows; callers broadcast it
     after checking its size, so the row table is never shuffled. `id_range`, the
     smallest and largest kept member id, becomes a filter pushed into the scan, so
     row groups of members outside it are skipped by their statistics.
     """
     load_time = F.current_timestamp() if load_time is None else load_time
-    chosen = files.where(F.col("dataset") == dataset).select("file_id", "source_month")
+    chosen = files.where(F.col("dataset") == dataset).select("file_id", "source_month", "file_no")
     lines = archive.rows(dataset)
     if id_range is not None:
         lines = lines.where(F.col("file_id").between(id_range[0], id_range[1]))

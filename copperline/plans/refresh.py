@@ -46,6 +46,8 @@ BROADCAST_FILES = 2_000_000
 
 # Room for a publication date, as yyyymmdd, below the run id in a load key.
 LOAD_KEY_STEP = 100_000_000
+# Larger run ids leave no room for the date in a long; their loads are numbered by themselves.
+MAX_KEYED_RUN = 90_000_000_000
 
 VERSIONS = "month_versions"
 RUN_LOG_TABLE = "run_log"
@@ -61,6 +63,7 @@ class RunResult:
     publication_date: date
     run_id: int | None
     status: str  # 'skipped', 'success' or 'failure'
+    load_id: int | None = None  # the key of the rows it wrote
 
 
 class RawStore:
@@ -88,17 +91,27 @@ class RawStore:
         loaded = self.versions().agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
         return 1 + max(int(logged), int(loaded) // LOAD_KEY_STEP)
 
+    def next_load_key(self, run_id: int, publication_date: date) -> int:
+        """The key of a run's rows, above those of all loads that switched months before it."""
+        if run_id > MAX_KEYED_RUN:
+            loaded = self.versions().agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
+            run_id = 1 + int(loaded) // LOAD_KEY_STEP
+        return load_key(run_id, publication_date)
+
     def append_log(self, row: DataFrame, log: DataFrame) -> None:
         """Add a run's row; the first one brings the history before it along."""
         rows = row if self.warehouse.exists(self.log_table) else log.unionByName(row)
         self.warehouse.append(rows.coalesce(1), self.log_table)
 
-    def next_file_id(self) -> int:
-        """Above every member that a run has loaded: raw row ids are made of member ids."""
+    def file_numbers(self) -> tuple[int, int]:
+        """The smallest and largest file number in the row ids of all loads so far; (0, 0) before the first."""
         if not self.warehouse.exists(VERSIONS):
-            return 1
-        loaded = self.spark.read.parquet(self.warehouse.path("runs/*/files"))
-        return 1 + (loaded.agg(F.max("file_id")).first()[0] or 0)
+            return 0, 0
+        return ingest.used_numbers(self.spark, self.warehouse.path("runs/*/files"))
+
+    def next_file_id(self) -> int:
+        """Above every file number that a run has used, for members that bring no ids."""
+        return 1 + self.file_numbers()[1]
 
     def versions(self, upto: int | None = None) -> DataFrame:
         """The current version per month: the newest load that replaced it.
@@ -171,10 +184,10 @@ def refresh(
     )
     run_id = store.next_run_id(log)
     passing = verdicts.where("ok").select("snapshot", "source_month")
-    files = ingest.kept_files(members, passing)
+    files = ingest.kept_files(members, passing, store.file_numbers()[0])
     files = runs.write(files, f"runs/{publication_date}/files")
     load_time = F.lit(run_time).cast("timestamp")
-    key = load_key(run_id, publication_date)
+    key = store.next_load_key(run_id, publication_date)
     n_files, span = ingest.file_span(files)
     files = F.broadcast(files) if n_files <= BROADCAST_FILES else files
     for dataset in RAW_TABLES:
@@ -190,7 +203,7 @@ def refresh(
     row = runlog.run_log_row(log, verdicts, publication_date, datetime.now(timezone.utc), max_id=run_id - 1, needed=True)
     store.append_log(row, log)
     failed = verdicts.where(~F.col("ok")).limit(1).count() > 0
-    return RunResult(publication_date, run_id, "failure" if failed else "success")
+    return RunResult(publication_date, run_id, "failure" if failed else "success", key)
 
 
 def refresh_from_volumes(

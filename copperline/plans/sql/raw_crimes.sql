@@ -1,4 +1,4 @@
-SELECT r.file_id * 4294967296 + r.line_no AS id, k.source_month,
+SELECT k.file_no * 4294967296 + r.line_no AS id, k.source_month,
        nullif(crime_id, '') AS crime_id, nullif(month, '') AS month, nullif(reported_by, '') AS reported_by,
        nullif(falls_within, '') AS falls_within,
        TRY_CAST(nullif(longitude, '') AS DECIMAL(9,6)) AS longitude, TRY_CAST(nullif(latitude, '') AS DECIMAL(9,6)) AS latitude,

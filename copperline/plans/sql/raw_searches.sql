@@ -1,4 +1,4 @@
-SELECT r.file_id * 4294967296 + r.line_no AS id, k.source_month, k.source_month AS month,
+SELECT k.file_no * 4294967296 + r.line_no AS id, k.source_month, k.source_month AS month,
        nullif(type, '') AS type, nullif(date, '') AS date,
        nullif(part_of_policing_operation, '') AS part_of_policing_operation,
        nullif(policing_operation, '') AS policing_operation,
