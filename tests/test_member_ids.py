@@ -24,6 +24,7 @@ OPEN_COLUMNS = {"id", "ingested_at"}
 
 NAMES = [
     "refresh_build_report",
+    "approx_area_month_quantiles",
 ]
 
 
