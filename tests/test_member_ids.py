@@ -28,6 +28,7 @@ NAMES = [
     "area_month_vs_prior_year",
     "approx_hotspot_points",
     "approx_distinct_ids_by_force_month",
+    "area_type_share_ytd",
 ]
 
 
