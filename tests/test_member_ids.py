@@ -29,6 +29,7 @@ NAMES = [
     "approx_hotspot_points",
     "approx_distinct_ids_by_force_month",
     "area_type_share_ytd",
+    "area_changes_beyond_chance",
 ]
 
 
