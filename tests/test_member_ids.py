@@ -31,6 +31,7 @@ NAMES = [
     "area_type_share_ytd",
     "area_changes_beyond_chance",
     "area_ytd_vs_prior_year",
+    "area_biggest_changes",
 ]
 
 
