@@ -32,6 +32,7 @@ NAMES = [
     "area_changes_beyond_chance",
     "area_ytd_vs_prior_year",
     "area_biggest_changes",
+    "build_marts",
 ]
 
 
