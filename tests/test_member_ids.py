@@ -33,6 +33,7 @@ NAMES = [
     "area_ytd_vs_prior_year",
     "area_biggest_changes",
     "build_marts",
+    "category_breakdown_by_force",
 ]
 
 
