@@ -34,6 +34,7 @@ NAMES = [
     "area_biggest_changes",
     "build_marts",
     "category_breakdown_by_force",
+    "change_map_rows",
 ]
 
 
