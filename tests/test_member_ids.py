@@ -35,6 +35,7 @@ NAMES = [
     "build_marts",
     "category_breakdown_by_force",
     "change_map_rows",
+    "category_breakdown_national",
 ]
 
 
