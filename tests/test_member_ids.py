@@ -36,6 +36,7 @@ NAMES = [
     "category_breakdown_by_force",
     "change_map_rows",
     "category_breakdown_national",
+    "area_rolling_three_months",
 ]
 
 
