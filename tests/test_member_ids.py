@@ -37,6 +37,7 @@ NAMES = [
     "change_map_rows",
     "category_breakdown_national",
     "area_rolling_three_months",
+    "coverage_split",
 ]
 
 
