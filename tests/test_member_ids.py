@@ -38,6 +38,7 @@ NAMES = [
     "category_breakdown_national",
     "area_rolling_three_months",
     "coverage_split",
+    "crime_outcome_coverage",
 ]
 
 
