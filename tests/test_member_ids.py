@@ -39,6 +39,7 @@ NAMES = [
     "area_rolling_three_months",
     "coverage_split",
     "crime_outcome_coverage",
+    "crime_forecast",
 ]
 
 
