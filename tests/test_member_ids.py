@@ -40,6 +40,7 @@ NAMES = [
     "coverage_split",
     "crime_outcome_coverage",
     "crime_forecast",
+    "crime_record_history",
 ]
 
 
