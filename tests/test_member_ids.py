@@ -41,6 +41,7 @@ NAMES = [
     "crime_outcome_coverage",
     "crime_forecast",
     "crime_record_history",
+    "crime_trend",
 ]
 
 
