@@ -45,6 +45,7 @@ NAMES = [
     "crimes_by_month_type",
     "crimes_by_area_force_month_type",
     "crimes_by_area_month",
+    "cumulative_searches",
 ]
 
 
