@@ -18,8 +18,9 @@ from copperline.plans import approx, areas, audits, chance, dashboards, ingest,
 from copperline.operators.joins import scalar
 from copperline.plans.marts_by_month import MonthlyMarts
 from copperline.plans.models import CrimeModels
+from copperline.plans.monthly import published
 from copperline.plans.record_history import RecordHistory
-from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
+from copperline.sources.tables import fingerprint, read_archive, read_run_log
 from copperline.streaming.incremental import IncrementalLoad
 from copperline.warehouse import Warehouse, use_utc
 
@@ -430,30 +431,6 @@ def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.raw_crimes()
 
 
-_PUBLISHED: dict[tuple, tuple[refresh.RawStore, list[refresh.RunResult]]] = {}
-
-
-def published(spark: SparkSession, data_dir: str) -> tuple[refresh.RawStore, list[refresh.RunResult]]:
-    """The store that `monthly_refresh` leaves, refreshed from the published zips, and the zips' runs.
-
-    Their log goes on from the given run log and the row of its newest refresh. As with
-    `models`, this is done once per session and set of input files.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, fingerprint(spark, data_dir))
-    if key not in _PUBLISHED:
-        use_utc(spark)
-        store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
-        loads = refresh.replay(spark, read_archive(spark, data_dir), store)
-        history = read_run_log(spark, data_dir)
-        last = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        if loads and runlog.needs_refresh(history, loads[-1].publication_date).first()["needs_refresh"]:
-            newest = store.run_log().where(F.col("id") == F.lit(loads[-1].run_id))
-            history = history.unionByName(newest.withColumn("id", F.lit(last + 1).cast("long")))
-        store = refresh.RawStore(spark, store.warehouse, log_table="published_run_log")
-        _PUBLISHED[key] = store, refresh.refresh_from_publications(spark, read_zips(spark, data_dir), store, history)
-    return _PUBLISHED[key]
-
-
 def load_crimes_from_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw crimes after the archive's snapshots and then the published zips, with each row's publication."""
     return refresh.published_rows(published(spark, data_dir)[0], "street")

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copperline.plans import quality, refresh, report
+from copperline.plans import quality, refresh, report, runlog
 from copperline.plans.models import CrimeModels
-from copperline.warehouse import Warehouse
+from copperline.sources.tables import fingerprint, read_archive, read_run_log, read_zips
+from copperline.warehouse import Warehouse, use_utc
 
 
 @dataclass
@@ -37,3 +38,27 @@ def report_from_store(spark: SparkSession, store: refresh.RawStore, min_baseline
     if quality.YEAR_TO_DATE not in built:
         map_rows = map_rows.where(F.lit(False))
     return MonthlyReport(status, map_rows, report.report_headlines(map_rows))
+
+
+_PUBLISHED: dict[tuple, tuple[refresh.RawStore, list[refresh.RunResult]]] = {}
+
+
+def published(spark: SparkSession, data_dir: str) -> tuple[refresh.RawStore, list[refresh.RunResult]]:
+    """The store that `monthly_refresh` leaves, refreshed from the published zips, and the zips' runs.
+
+    Their log goes on from the given run log and the row of its newest refresh. This is
+    done once per session and set of input files.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, fingerprint(spark, data_dir))
+    if key not in _PUBLISHED:
+        use_utc(spark)
+        store = refresh.RawStore(spark, Warehouse.fresh(spark, "refresh"))
+        loads = refresh.replay(spark, read_archive(spark, data_dir), store)
+        history = read_run_log(spark, data_dir)
+        last = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        if loads and runlog.needs_refresh(history, loads[-1].publication_date).first()["needs_refresh"]:
+            newest = store.run_log().where(F.col("id") == F.lit(loads[-1].run_id))
+            history = history.unionByName(newest.withColumn("id", F.lit(last + 1).cast("long")))
+        store = refresh.RawStore(spark, store.warehouse, log_table="published_run_log")
+        _PUBLISHED[key] = store, refresh.refresh_from_publications(spark, read_zips(spark, data_dir), store, history)
+    return _PUBLISHED[key]
