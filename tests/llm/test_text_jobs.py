@@ -100,6 +100,31 @@ def test_repeated_strings(docs, texts):
         assert got[k].n_spans == sum(n - 1 not in gone for n in gone)
 
 
+def test_repeated_strings_of_long_and_periodic_texts(spark):
+    """All texts are made up: one longer than the parts that are read at once, rows of few characters."""
+    long = invented(5, 60_000, 60_000)
+    rows = ["=" * 900 + long[:150], "=" * 700 + "ab" * 300, long, "x" + long[262_000:262_500], "y" + long[-200:], "y" + long[:199]]
+    docs = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(rows)], SCHEMA)
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_strings.remove_repeated_strings(docs).collect()}
+    assert got == {0: (900, 1), 1: (1300, 1), 2: (700, 2), 3: (500, 1), 4: (200, 1), 5: (0, 0)}
+
+
+def test_repeated_strings_store_little_of_texts_without_repeats(spark, scratch):
+    rows = [(k, invented(1000 + k, 3000), "", "") for k in range(40)]
+    before = spark.conf.get("copperline.warehouse.dir", None)
+    spark.conf.set("copperline.warehouse.dir", scratch)
+    try:
+        got = repeated_strings.remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        if before is None:
+            spark.conf.unset("copperline.warehouse.dir")
+        else:
+            spark.conf.set("copperline.warehouse.dir", before)
+    assert [r.n_removed for r in got] == [0] * len(rows)
+    stored = sum(os.path.getsize(f"{folder}/{f}") for folder, _, files in os.walk(scratch) for f in files)
+    assert stored < sum(len(text) for _, text, *_ in rows) / 10
+
+
 def test_line_dedup_keeps_the_first_of_each_passage(docs, texts):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert len(got) == len(texts)
