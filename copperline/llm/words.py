@@ -54,7 +54,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `limit` bytes of `column`, or a single row."""
+    """Cut batches so that each holds at most `limit` bytes of `column`, or a single row.
+
+    Python workers live on from one step to the next, so at the end they give unused memory back.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -66,6 +69,7 @@ def slices(
             stop = max(start + 1, int(np.searchsorted(ends, most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from copperline.llm import (
     pieces,
     repeated_strings,
     token_counts,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -87,6 +88,18 @@ def test_near_duplicates_of_nothing(nothing):
     assert near_duplicates.near_duplicate_groups(nothing).collect() == []
 
 
+def test_slices_give_memory_back_at_the_end(monkeypatch):
+    released = []
+    pool = type("Pool", (), {"release_unused": lambda self: released.append(True)})()
+    monkeypatch.setattr(words.pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", "cd", "efghi"]})
+    got = []
+    for part in words.slices([batch], limit=4):
+        assert not released
+        got.append(part["text"].to_pylist())
+    assert got == [["ab", "cd"], ["efghi"]] and released == [True]
+
+
 def test_repeated_strings(docs, texts):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[k : k + 200] for d in data for k in range(len(d) - 199))
