@@ -81,15 +81,17 @@ def read_volumes(volumes: DataFrame, snapshot: date, first_file_id: int = 1) ->
     spark = volumes.sparkSession
     built = Warehouse.fresh(spark, "zip")
     packed = volumes.select("volume", "content").repartition(max(1, volumes.count()))
-    members = built.write(packed.mapInArrow(_members, MEMBERS), "members")
+    # Members go by a number of their own: volumes may repeat a path, or each other's number.
+    unpacked = packed.mapInArrow(_members, MEMBERS).withColumn("member", F.monotonically_increasing_id())
+    members = built.write(unpacked, "members")
     damage = members.agg(F.min("damage"), F.sum("size_bytes")).first()
     if damage[0] is not None:
         raise DamagedArchive(damage[0])
-    entries = built.write(number_members(members.select("volume", "path", "size_bytes"), first_file_id), "entries")
-    texts = members.where("content is not null").select("volume", "path", F.col("content").cast("string").alias("text"))
-    texts = texts.repartition(1 + (damage[1] or 0) // TASK_BYTES, "volume", "path")
-    cut = texts.select("volume", "path", F.posexplode(records(F.col("text"))).alias("place", "record"))
-    lines = cut.join(entries.select("volume", "path", "file_id"), ["volume", "path"]).select(
+    entries = built.write(number_members(members.select("member", "volume", "path", "size_bytes"), first_file_id), "entries")
+    texts = members.where("content is not null").select("member", F.col("content").cast("string").alias("text"))
+    texts = texts.repartition(1 + (damage[1] or 0) // TASK_BYTES, "member")
+    cut = texts.select("member", F.posexplode(records(F.col("text"))).alias("place", "record"))
+    lines = cut.join(entries.select("member", "file_id"), "member").select(
         "file_id", (F.col("place") + 1).cast("int").alias("line_no"), fields(F.col("record")).alias("fields")
     )
     return bind_by_header(entries, built.write(lines, "lines"), snapshot, F.col("volume"))

@@ -58,6 +58,16 @@ def test_records_and_fields_match_a_csv_reader(spark, text):
     assert rows == want
 
 
+def test_each_line_loads_once_where_volumes_repeat_number_and_path(spark, scratch):
+    path = _member("2026-01", "testshire-police", "street")
+    volumes = [(FIRST, 0, _zip({path: f"{STREET}\n{_crime(i)}\n{_crime(i + i)}\n"})) for i in "abc"]
+    store = _store(spark, scratch)
+    refresh.refresh_from_publications(spark, _volumes(spark, volumes), store)
+    rows = store.table("street").select("id", "crime_id").collect()
+    assert sorted(r["crime_id"] for r in rows) == ["a", "aa", "b", "bb", "c", "cc"]
+    assert len({r["id"] for r in rows}) == 6
+
+
 def test_two_volumes_make_one_archive(spark, scratch):
     wide = STREET + "".join(f",Extra {k}" for k in range(30))
     first = _zip({
