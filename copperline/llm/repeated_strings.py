@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +122,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             if len(firsts) < len(hashes):
                 known = np.unique(starts[_twice(hashes)])
                 first, many = _runs(known, np.zeros(len(known)))
-                out += [(a, key, a, m, b"") for a, m in zip(known[first].tolist(), many.tolist())]
+                # These meet no others: their names only spread them evenly.
+                out += [(key ^ a, key, a, m, b"") for a, m in zip(known[first].tolist(), many.tolist())]
                 fresh = np.unique(np.repeat(np.arange(len(n)), n)[firsts])
                 names, at, n = names[fresh], at[fresh], n[fresh]
             rows = zip(names.tolist(), at.tolist(), n.tolist())
@@ -138,18 +140,13 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         keys, at, n = (batch[c].to_numpy() for c in ("text_key", "at", "n"))
         pieces = batch["bytes"].to_pylist()
         sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        sent = sizes > 0
-        begins = (np.cumsum(sizes) - sizes)[sent]
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        hashes = np.zeros(n.sum(), dtype=np.uint64)
-        full = np.repeat(sent, n)
-        hashes[full] = string_hashes(data, _starts_of(begins, n[sent]), length)
-        return np.repeat(keys, n), _starts_of(at, n), hashes, ~full
+        hashes = string_hashes(data, _starts_of(np.cumsum(sizes) - sizes, n), length)
+        return np.repeat(keys, n), _starts_of(at, n), hashes
 
     def repeated(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, starts, hashes, known = (np.concatenate(c) for c in zip(*parts))
-        found = known.copy()
-        found[~known] = _twice(hashes[~known])
+        keys, starts, hashes = (np.concatenate(c) for c in zip(*parts))
+        found = _twice(hashes)
         keys, starts = keys[found], starts[found]
         first, n = _runs(starts, keys)
         columns = [keys[first], starts[first].astype(np.int32), n.astype(np.int32)]
@@ -157,6 +154,15 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
     held, last = [], None
     for batch in slices(batches, "bytes"):
+        # Rows without bytes are known to occur twice. They stay runs: start by start, the runs
+        # of a few long texts would outgrow a worker's memory.
+        sent = pc.greater(pc.binary_length(batch["bytes"]), 0)
+        known = batch.filter(pc.invert(sent)).select(["text_key", "at", "n"])
+        if known.num_rows:
+            yield known
+        batch = batch.filter(sent)
+        if not batch.num_rows:
+            continue
         names = batch["name"].to_numpy()
         if held and names[-1] == last:
             held.append(hashed(batch))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -138,6 +139,19 @@ def test_repeated_strings_store_little_of_texts_without_repeats(spark, scratch):
     assert stored < sum(len(text) for _, text, *_ in rows) / 10
 
 
+def test_known_repeats_of_long_texts_take_little_memory():
+    rows = [{"name": k, "text_key": k, "at": 7, "n": 100_000, "bytes": b""} for k in range(100)]
+    kinds = {"name": pa.int64(), "text_key": pa.int64(), "at": pa.int32(), "n": pa.int32(), "bytes": pa.binary()}
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+    tracemalloc.start()
+    try:
+        got = [r for b in repeated_strings._compared(iter([batch]), 200) for r in b.to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+    assert got == [{"text_key": k, "at": 7, "n": 100_000} for k in range(100)]
+
+
 def test_line_dedup_keeps_the_first_of_each_passage(docs, texts):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert len(got) == len(texts)
